@@ -1,0 +1,108 @@
+"""Regression trees on the rows of one task, grown a level at a time and used as they grow.
+
+No tree is kept. Rows to be predicted move down along with the training rows and add up the changes of the
+mean on their way, so one growth also answers for every shallower depth limit.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+# Trees are grown together until their samples hold this many rows, which keeps the work in the processor's cache.
+_BATCH_ROWS = 8_192
+_LEAST_GAIN = 1e-9
+
+
+class Level(NamedTuple):
+    """The nodes at one depth. The next level has the lower children of those that split, then the upper ones."""
+
+    depth: int
+    trees: np.ndarray
+    shifts: np.ndarray
+    splits: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
+    gains: np.ndarray
+
+
+def grow(
+    points: np.ndarray, labels: np.ndarray, n_trees: int, min_leaf: int, max_depth: float, random: np.random.Generator
+) -> Iterator[Level]:
+    """The levels of ``n_trees`` trees, each on its own bootstrap sample. A level at depth 0 starts further trees.
+
+    ``shifts`` holds each node's mean label less that of its parent.
+    """
+    columns = np.ascontiguousarray(points.T, dtype=np.float32)
+    ranking = np.argsort(columns, kind="stable")
+    together = max(1, _BATCH_ROWS // len(labels))
+    for first in range(0, n_trees, together):
+        trees = np.arange(first, min(first + together, n_trees))
+        starts = np.arange(len(trees))[:, None] * len(labels)
+        drawn = random.integers(len(labels), size=(len(trees), len(labels))) + starts
+        copies = np.bincount(drawn.ravel(), minlength=drawn.size)
+        slots = (ranking[:, None, :] + starts).ravel()
+        order = np.repeat(slots, copies[slots]).reshape(len(columns), -1)
+        yield from _levels(np.tile(columns, len(trees)), np.tile(labels, len(trees)), order, trees, min_leaf, max_depth)
+
+
+def _levels(
+    columns: np.ndarray, residuals: np.ndarray, order: np.ndarray, trees: np.ndarray, min_leaf: int, max_depth: float
+) -> Iterator[Level]:
+    """``order`` lists the sampled rows once per feature: node after node, and by that feature within a node."""
+    sizes = np.full(len(trees), order.shape[1] // len(trees))
+    column_starts = np.arange(len(columns))[:, None] * columns.shape[1]
+    sides = np.empty(len(residuals), dtype=np.int8)
+    depth = 0
+    while len(sizes):
+        starts, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+        places = np.arange(len(node))
+        shifts = np.add.reduceat(residuals[order[0]], starts) / sizes
+        residuals[order[0]] -= shifts[node]
+
+        # Residuals add up to zero in every node, so one running sum serves all of them.
+        n_lower = places - starts[node] + 1
+        n_upper = sizes[node] - n_lower
+        weights = (np.minimum(n_lower, n_upper) >= min_leaf) * sizes[node] / np.maximum(n_lower * n_upper, 1)
+        values = columns.take(order + column_starts)
+        contrasts = np.abs(np.cumsum(residuals.take(order), axis=1))
+        contrasts[:, :-1] *= values[:, :-1] < values[:, 1:]
+        gain_at = np.square(contrasts.max(axis=0)) * weights
+        gains = np.maximum.reduceat(gain_at, starts)
+        cuts = np.minimum.reduceat(np.where(gain_at == gains[node], places, len(places)), starts)
+        splits = (gains > _LEAST_GAIN) & (depth < max_depth)
+        features = contrasts[:, cuts].argmax(axis=0)
+        chosen, cut = features[splits], cuts[splits]
+        thresholds = (values[chosen, cut].astype(float) + values[chosen, cut + 1]) / 2
+        yield Level(depth, trees, shifts, splits, chosen, thresholds, gains[splits])
+
+        sides[order[features[node], places]] = splits[node] * np.where(places <= cuts[node], -1, 1)
+        side = sides.take(order).ravel()
+        order = np.hstack([order.ravel().compress(side == way).reshape(len(columns), -1) for way in (-1, 1)])
+        sizes, trees, depth = np.concatenate([n_lower[cut], n_upper[cut]]), np.tile(trees[splits], 2), depth + 1
+
+
+def predict(levels: Iterator[Level], queries: np.ndarray, depth_limits: np.ndarray) -> np.ndarray:
+    """For each depth limit and query, the sum of all trees' predictions."""
+    queries = queries.astype(np.float32)
+    totals = np.zeros((len(depth_limits), len(queries)))
+    for level in levels:
+        if level.depth == 0:
+            node, query = np.divmod(np.arange(len(level.trees) * len(queries)), len(queries))
+        totals[level.depth <= depth_limits] += np.bincount(query, level.shifts[node], len(queries))
+        going_on = level.splits[node]
+        query, split = query[going_on], (np.cumsum(level.splits) - 1)[node[going_on]]
+        node = split + len(level.features) * (queries[query, level.features[split]] > level.thresholds[split])
+    return totals
+
+
+def summarize(levels: Iterator[Level], n_trees: int, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each tree's mean label, and the squared error that its splits on each feature remove."""
+    means, gains = np.zeros(n_trees), np.zeros((n_trees, n_features))
+    for level in levels:
+        if level.depth == 0:
+            means[level.trees] = level.shifts
+        np.add.at(gains, (level.trees[level.splits], level.features), level.gains)
+    return means, gains

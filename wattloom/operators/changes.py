@@ -104,7 +104,11 @@ def net_changes(outcomes: DataFrame, target: Target) -> DataFrame:
 
 def apply_outcomes(stored: DataFrame, outcomes: DataFrame, target: Target) -> DataFrame:
     """The table after all requests."""
-    changes = net_changes(outcomes, target)
+    return apply_changes(stored, net_changes(outcomes, target), target)
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, target: Target) -> DataFrame:
+    """The table with the ``net_changes`` of some requests laid over it."""
     untouched = stored.select(*target.columns).join(changes, list(target.key), "left_anti")
     return untouched.unionByName(changes.where("is_present").drop("is_present"))
 

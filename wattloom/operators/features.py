@@ -103,14 +103,12 @@ def experiment_feature_frame(
     return complete.select(SEQ, ZONE, TS, LOAD, *EXPERIMENT_FEATURES, _split_name(holdout_start).alias(SPLIT))
 
 
-def with_history(
-    frame: DataFrame, signals: Sequence[str] = SEQUENCE_SIGNALS, length: int = SEQUENCE_LENGTH
-) -> DataFrame:
-    """The rows that have ``length`` earlier rows in their zone, with those rows' signals as ``history``."""
+def with_history(frame: DataFrame, signals: Column, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The rows that have ``length`` earlier rows in their zone, with those rows' arrays of signals as ``history``."""
 
     def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
         steps = [F.lag("_signals", back).over(window) for back in range(length, 0, -1)]
-        return rows.withColumn("_signals", F.array(*signals)).withColumn("history", F.array(*steps)).drop("_signals")
+        return rows.withColumn("_signals", signals).withColumn("history", F.array(*steps)).drop("_signals")
 
     rows = look_back(Series.of(frame, [ZONE], [TS, SEQ]), length, derive).to_frame()
     return rows.where(F.get("history", 0).isNotNull())

@@ -12,7 +12,7 @@ from wattloom.functions.numbers import known, round_half_even
 from wattloom.functions.text import any_of
 from wattloom.operators.cleaning import energy_readings, weather_readings
 from wattloom.operators.quantiles import QUARTILES, box_stats, summarize, value_counts
-from wattloom.operators.rows import cast_by_type, drop_null, stack_labelled
+from wattloom.operators.rows import cast_by_type, drop_null, first_per_key, stack_labelled
 from wattloom.schema import CITY, PLAUSIBLE_WEATHER, SEQ, TS, ZONE
 
 # Sketches are sized for half the promised rank error of 0.001.
@@ -102,8 +102,7 @@ def city_means(weather_feed: DataFrame, measures: Sequence[str]) -> DataFrame:
 def weather_box_stats(weather_feed: DataFrame) -> DataFrame:
     """Box-plot figures per zone for pressure and wind speed, both ``raw`` and ``bounded`` to plausible values."""
     measures = list(PLAUSIBLE_WEATHER)
-    readings = drop_null(weather_readings(weather_feed, measures), [CITY, TS])
-    first = readings.groupBy(ZONE, CITY, TS).agg(*[F.min_by(name, SEQ).alias(name) for name in measures])
+    first = first_per_key(drop_null(weather_readings(weather_feed, measures), [CITY, TS]), [ZONE, CITY, TS], SEQ)
     counts = value_counts(first.unpivot(ZONE, measures, "measure_name", "value"), [ZONE, "measure_name"])
     plausible = any_of(
         (F.col("measure_name") == name) & F.col("value").between(*bounds) for name, bounds in PLAUSIBLE_WEATHER.items()

@@ -25,6 +25,7 @@ DEFAULT_PAGE_SIZE = 100
 MAX_PAGE_SIZE = 1000
 _CHUNK_ROWS = 64
 
+STORE_TABLES = {"records": "energy_demand", "documents": "hourly_records"}
 _COLUMNS = {"records": tuple(TABLES["energy_demand"].names), "documents": DOCUMENT_COLUMNS}
 _ORDER = {"records": (TS,), "documents": DOCUMENT_ORDER}
 
@@ -106,7 +107,7 @@ def _runs_of_ranges(requests: DataFrame, table: DataFrame) -> DataFrame:
     ends = requests.where("start_ts <= end_ts").selectExpr(
         REQUEST, ZONE, f"stack(2, start_ts, {opens}, end_ts, {closes}) AS ({TS}, _kind)"
     )
-    times = table.where(F.col(TS).isNotNull()).select(ZONE, TS, F.lit(row).alias("_kind"))
+    times = table.select(ZONE, TS, F.lit(row).alias("_kind"))
     kind = F.col("_kind")
     merged = ends.unionByName(times, allowMissingColumns=True).withColumn("_rows", (kind == row).cast("long"))
     counted = running_total(Series.of(merged, [ZONE], [TS, "_kind", REQUEST]), "_rows", "_preceding").rows

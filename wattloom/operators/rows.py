@@ -59,6 +59,12 @@ def top_per_group(
     return ranked.where(F.col(name) <= limit).drop("_rank")
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
+    """Each key's whole row with the lowest value of the unique ``arrival``. Copies are merged before the shuffle."""
+    others = [F.min_by(name, arrival).alias(name) for name in df.columns if name not in (*keys, arrival)]
+    return df.groupBy(*keys).agg(F.min(arrival).alias(arrival), *others)
+
+
 def time_range(df: DataFrame, start: str, end: str) -> DataFrame:
     """The rows from ``start`` to ``end``, both included. Skips the other years' folders of a stored table."""
     first, last = instant(start), instant(end)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -12,30 +12,38 @@ MIN_BLOCK_SETTING = "spark.wattloom.minBlockRows"
 BROADCAST_SETTING = "spark.wattloom.maxBroadcastRows"
 LANE = "_lane"
 
-BLOCKS_PER_PARTITION = 8
 SAMPLES_PER_BLOCK = 64
+_BLOCKS_PER_PARTITION = 8
 _DEFAULT_MIN_BLOCK_ROWS = 50_000
+_LARGE_BLOCK_ROWS = 1_000_000
+_MANY_BLOCKS = 100_000
 _DEFAULT_BROADCAST_ROWS = 200_000
 _MAX_BROADCAST_BYTES = 32 << 20
 _SEED = 7
 
 
-def block_budget(spark: SparkSession) -> int:
-    """The number of even shares that a table's rows are measured in. It follows the cluster, not the data."""
-    return BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _fair_share(spark: SparkSession, total_rows: float) -> float:
+    """An eighth of a shuffle partition, or less where that would strain a task's memory.
+
+    However large the table, it has at most ``_MANY_BLOCKS`` such shares, or eight per partition if that is more.
+    """
+    n_blocks = _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return total_rows / max(n_blocks, min(total_rows / _LARGE_BLOCK_ROWS, _MANY_BLOCKS))
 
 
-def sample_if_skewed(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def sample_if_skewed(
+    df: DataFrame, keys: Sequence[str], min_block_rows: int = _DEFAULT_MIN_BLOCK_ROWS
+) -> DataFrame | None:
     """About ``SAMPLES_PER_BLOCK`` rows per block of the table, or None if no key fills two blocks.
 
-    The sample only decides how work is divided, never a result, and its size is set by ``block_budget``.
+    The sample only decides how work is divided, never a result.
     """
     spark = df.sparkSession
-    min_block_rows = int(spark.conf.get(MIN_BLOCK_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
+    min_block_rows = int(spark.conf.get(MIN_BLOCK_SETTING, str(min_block_rows)))
     fraction = min(1.0, SAMPLES_PER_BLOCK / min_block_rows)
     sizes = df.select(*keys).sample(fraction, _SEED).groupBy(*keys).agg((F.count("*") / fraction).alias("size"))
     total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
-    block_rows = max(min_block_rows, (total or 0) / block_budget(spark))
+    block_rows = max(min_block_rows, _fair_share(spark, total or 0))
     if (largest or 0) < 2 * block_rows:
         return None
     return df.sample(min(1.0, SAMPLES_PER_BLOCK / block_rows), _SEED).withColumn(
@@ -71,6 +79,18 @@ def balanced_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str =
     return many.join(few, keys, how).drop(LANE)
 
 
+def by_group(df: DataFrame, keys: Sequence[str], min_tasks: int = 1) -> GroupedData:
+    """Group rows for work that is heavy per byte. A stated task count keeps Spark from merging small partitions."""
+    n_tasks = max(min_tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n_tasks, *keys).groupBy(*keys)
+
+
+def balanced_cogroup(many: DataFrame, few: DataFrame, on: Sequence[str], min_tasks: int = 1) -> PandasCogroupedOps:
+    """Bring each key's rows of ``few`` together with its rows of ``many``, or with a lane of them if they are many."""
+    many, few, keys = spread(many, few, on)
+    return by_group(many, keys, min_tasks).cogroup(by_group(few.toDF(*few.columns), keys, min_tasks))
+
+
 def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts to a table that is usually small, such as one row per zone.
 

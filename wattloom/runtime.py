@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 import wattloom
 from wattloom.sources.files import create_temporary_folder
@@ -52,6 +56,18 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows made outside Spark, such as fitted parameters. Going through Arrow starts no Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
+    """How many tasks should share some rows: one per core, as far as the bounds on a task's rows allow."""
+    return max(1, min(spark.sparkContext.defaultParallelism, n_rows // fewest_rows), math.ceil(n_rows / most_rows))
+
+
 def ship_task_code() -> None:
     """Send this package's task functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(wattloom)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wattloom.operators.rows import stack
 from wattloom.operators.skew import attach
+from wattloom.runtime import small_frame
 from wattloom.schema import GENERATION_SOURCES, PUBLISHED_FORECASTS, SEQ, TABLES, ZONE
 from wattloom.sources.files import literal_path
 
@@ -66,7 +67,7 @@ def _read_feed(
     if not layouts:
         raise FileNotFoundError(f"There are no CSV files with a header in {path}")
     ordered_files = sorted(file for group in layouts.values() for file in group)
-    file_numbers = spark.createDataFrame(list(enumerate(ordered_files)), "_file_no long, _file string")
+    file_numbers = small_frame(spark, enumerate(ordered_files), "_file_no long, _file string")
 
     def read_layout(header: tuple[str, ...], paths: list[str]) -> DataFrame:
         cells = {name: _find_cell(header, headers.get(name, name), name) for name in types}
