@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -28,11 +29,15 @@ def rows_of(result: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     return plain(table.to_pylist() if isinstance(table, pa.Table) else list(table))
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def read_rows(folder: str | Path, table: str) -> list[dict]:
+    return rows_of(pq.read_table(f"{folder}/{table}.parquet"))
+
+
+def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            connection.read_parquet(f"{path}/**/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -17,8 +17,13 @@ WHITE_SPACE = (
 
 
 def strip_name(name: Column) -> Column:
-    """The name without surrounding Unicode white space, or null if nothing is left."""
-    return F.nullif(F.btrim(name, F.lit(WHITE_SPACE)), F.lit(""))
+    """The name without surrounding Unicode white space, or null if nothing is left.
+
+    Trimming by a list of characters is slow, so names that begin and end in visible ASCII skip it.
+    """
+    last_byte = F.substring(name.cast("binary"), -1, 1)
+    is_bare = name.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, name).otherwise(F.nullif(F.btrim(name, F.lit(WHITE_SPACE)), F.lit("")))
 
 
 def is_object_id(key: Column) -> Column:

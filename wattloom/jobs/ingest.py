@@ -19,20 +19,24 @@ from wattloom.sources.tables import publish_tables, read_table
 
 
 def ingest_energy_csv(
-    spark: SparkSession, source: str, output: str, source_headers: Mapping[str, str] | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    source_headers: Mapping[str, str] | None = None,
+    zone_id: int | None = None,
 ) -> DataFrame:
     """Turn headed energy CSV files into typed ``readings`` with UTC times, and a ``quarantine`` of the rest."""
-    feed = materialize(read_energy_csv(spark, source, source_headers), "energy-lines")
+    feed = materialize(read_energy_csv(spark, source, source_headers, zone_id), "energy-lines")
     tables = {"readings": drop_null(energy_readings(feed), [TS]), "quarantine": unreadable_rows(feed, "energy_feed")}
     return publish_tables(tables, output)["readings"]
 
 
-def ingest_weather_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
+def ingest_weather_csv(spark: SparkSession, source: str, output: str, zone_id: int | None = None) -> DataFrame:
     """Turn headed weather CSV files into typed ``readings``, and a ``quarantine`` of those without a time.
 
     ``record_no`` is a record's place among all of its zone in file order, which later decides between duplicates.
     """
-    feed = materialize(read_weather_csv(spark, source), "weather-lines")
+    feed = materialize(read_weather_csv(spark, source, zone_id), "weather-lines")
     measures = [*RAW_WEATHER_MEASURES, "wind_deg"]
     numbered = number_rows(Series.of(weather_readings(feed, measures), [ZONE], [SEQ]), "record_no").rows
     readings = numbered.where(F.col(TS).isNotNull()).select(ZONE, "record_no", TS, CITY, *measures)
