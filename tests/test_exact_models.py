@@ -30,8 +30,12 @@ def as_experiment(session, rows: pd.DataFrame) -> Experiment:
 
 @pytest.fixture(scope="module")
 def rows(awkward_folder) -> pd.DataFrame:
-    """The awkward features, and two hundred hours that differ from one another in nothing but their load."""
-    frame = run_sql(statement("experiment_feature_frame"), awkward_folder).to_pandas().sort_values(["ts", "ingest_seq"])
+    """The awkward features, and two hundred hours that differ from one another in nothing but their load.
+
+    Without March, training sees only two months, so that the month's sine and cosine are collinear.
+    """
+    frame = run_sql(statement("experiment_feature_frame"), awkward_folder).to_pandas()
+    frame = frame[frame.ts.dt.month != 3].sort_values(["ts", "ingest_seq"])
     copies = frame.query("zone_id == 1").iloc[::-6][:200].copy()
     copies[FEATURES] = copies[FEATURES].iloc[-1].to_numpy()
     return pd.concat([frame, copies.assign(ingest_seq=-copies.ingest_seq - 1)]).sort_values(["ts", "ingest_seq"])
