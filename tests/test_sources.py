@@ -10,7 +10,7 @@ import pytest
 from tests import awkward
 from tests.comparison import assert_same_rows, read_rows, rows_of
 from tests.one_by_one import instant, parse_json
-from wattloom.jobs import exports, ingest
+from wattloom.jobs import exports, ingest, stores
 from wattloom.operators import features, relational
 from wattloom.plans.features import response_next_hour_features
 from wattloom.plans.feeds import clean_demand
@@ -21,6 +21,7 @@ from wattloom.sources.tables import publish_tables, read_table
 
 ENERGY_HEADERS = ["time", "total load actual", "price actual", "price day ahead"]
 ENERGY_HEADERS += [source.csv_header for source in GENERATION_SOURCES]
+WEATHER_HEADERS = ["dt_iso", "weather_main", "city_name", "temp", "pressure", "humidity", "wind_speed", "clouds_all"]
 
 
 def write_lines(path, *lines: list) -> None:
@@ -44,10 +45,9 @@ def test_energy_columns_are_found_by_header_in_each_file(spark, tmp_path):
 
 
 def test_weather_order_is_that_of_file_names_and_lines(spark, tmp_path):
-    headers = ["dt_iso", "weather_description", "city_name", "temp", "pressure", "humidity", "wind_speed", "clouds_all"]
     tangled = '"rain, ""heavy""\\\n2015-01-01,x,Ghost,1,1,1,1,1\r\nends\\"'
-    write_lines(tmp_path / "in/2.csv", headers, *[["2015-01-01", tangled, " Bilbao\t", 280 + n, 1, 2, 3, 4] for n in (3, 4)])
-    write_lines(tmp_path / "in/1.csv", headers, ["never", "", "x", 281, 1, 2, 3, 4], ["2015-01-01", "", '""', 282, 1, 2, 3, 4])
+    write_lines(tmp_path / "in/2.csv", WEATHER_HEADERS, *[["2015-01-01", tangled, " Bilbao\t", 280 + n, 1, 2, 3, 4] for n in (3, 4)])
+    write_lines(tmp_path / "in/1.csv", WEATHER_HEADERS, ["never", "", "x", 281, 1, 2, 3, 4], ["2015-01-01", "", '""', 282, 1, 2, 3, 4])
 
     readings = ingest.ingest_weather_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out", zone_id=34)
     assert sorted(map(tuple, readings.select("zone_id", "record_no", "city_name", "temp_k").collect())) == [
@@ -70,6 +70,19 @@ def test_a_feed_may_be_a_csv_file_in_place_of_a_table(spark, tmp_path):
     assert [row[LOAD] for row in clean_demand(spark, str(tmp_path)).orderBy("ts").collect()] == [10, 20, 50]
 
 
+def test_the_two_files_of_a_single_grid_can_be_imported_and_loaded(spark, tmp_path):
+    time = "2015-01-01 00:00:00+01:00"
+    write_lines(tmp_path / "energy.csv", ENERGY_HEADERS, [time, *range(17)])
+    write_lines(tmp_path / "weather.csv", WEATHER_HEADERS, [time, "", " Barcelona", 280.15, 1000, 2, 3, 4])
+    ingest.import_deliveries(spark, f"{tmp_path}/energy.csv", f"{tmp_path}/weather.csv", f"{tmp_path}/in", zone_id=1)
+    loaded = stores.load_relational_store(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert {row.table_name: (row.n_rows, row.measure_sum) for row in loaded.collect()} == {
+        "energy_demand": (1, 3),
+        "energy_generation": (14, sum(range(3, 17))),
+        "weather_observations": (1, 1016),
+    }
+
+
 def test_an_absent_table_or_column_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table cities"):
         read_table(spark, str(tmp_path), "cities")

@@ -62,6 +62,7 @@ def _stream(
 
 
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
+    "import": ingest.import_deliveries,
     "ingest-energy": ingest.ingest_energy_csv,
     "ingest-weather": ingest.ingest_weather_csv,
     "ingest-history": ingest.ingest_history,
@@ -92,6 +93,7 @@ _ARGUMENTS = {
     "models": {"choices": experiments.MODELS, "nargs": "+"},
     "grid": {"type": json.loads, "help": "JSON: the values to try for each parameter"},
     "source_headers": {"type": json.loads, "help": "JSON: the header of each generation source"},
+    "cities": {"type": json.loads, "help": "JSON: the latitude and longitude of each city"},
     "zone_id": {"type": int, "help": "the zone of files that have no such column"},
 }
 

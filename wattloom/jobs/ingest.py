@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from wattloom.operators.cleaning import energy_readings, energy_series, weather_readings
 from wattloom.operators.quarantine import accepted, unreadable_rows
-from wattloom.operators.rows import drop_null
+from wattloom.operators.relational import city_dimension, source_dimension
+from wattloom.operators.rows import drop_null, stack_labelled
 from wattloom.operators.series import Series, number_rows
 from wattloom.runtime import materialize
-from wattloom.schema import CITY, ENERGY_MEASURES, RAW_WEATHER_MEASURES, REASON, SEQ, TS, ZONE
+from wattloom.schema import CITY, ENERGY_MEASURES, RAW_WEATHER_MEASURES, REASON, SEQ, SPANISH_CITIES, TS, ZONE
 from wattloom.sources.feed_files import read_energy_csv, read_weather_csv
 from wattloom.sources.history import parse_history
 from wattloom.sources.tables import publish_tables, read_table
@@ -43,6 +44,28 @@ def ingest_weather_csv(spark: SparkSession, source: str, output: str, zone_id: i
     return publish_tables({"readings": readings, "quarantine": unreadable_rows(feed, "weather_feed")}, output)["readings"]
 
 
+def import_deliveries(
+    spark: SparkSession,
+    energy_source: str,
+    weather_source: str,
+    output: str,
+    zone_id: int | None = None,
+    cities: Mapping[str, tuple[float, float]] = SPANISH_CITIES,
+) -> DataFrame:
+    """Turn delivered CSV files into a folder with both feeds and both dimensions, which all other jobs can read.
+
+    Returns each table's number of rows.
+    """
+    tables = {
+        "energy_feed": read_energy_csv(spark, energy_source, zone_id=zone_id),
+        "weather_feed": read_weather_csv(spark, weather_source, zone_id),
+        "cities": city_dimension(spark, cities),
+        "generation_sources": source_dimension(spark),
+    }
+    sizes = {name: table.agg(F.count("*").alias("n_rows")) for name, table in publish_tables(tables, output).items()}
+    return stack_labelled(sizes, "table_name")
+
+
 def ingest_history(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Turn ``history_responses`` into typed ``records``, and a ``quarantine`` of unusable payloads and elements."""
     parsed = materialize(parse_history(read_table(spark, source, "history_responses")), "history")

@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Trees are grown together until their samples hold this many rows, which keeps the work in the processor's cache.
-_BATCH_ROWS = 8_192
+# Trees are grown together until their samples hold this many rows.
+_BATCH_ROWS = 24_000
 _LEAST_GAIN = 1e-9
 
 
@@ -48,6 +48,11 @@ def grow(
         yield from _levels(np.tile(columns, len(trees)), np.tile(labels, len(trees)), order, trees, min_leaf, max_depth)
 
 
+def _pick(values: np.ndarray, flat_indexes: np.ndarray) -> np.ndarray:
+    """The indexes are all in range. Wrapping them is twice as fast as having them checked."""
+    return values.take(flat_indexes, mode="wrap")
+
+
 def _levels(
     columns: np.ndarray, residuals: np.ndarray, order: np.ndarray, trees: np.ndarray, min_leaf: int, max_depth: float
 ) -> Iterator[Level]:
@@ -66,8 +71,8 @@ def _levels(
         n_lower = places - starts[node] + 1
         n_upper = sizes[node] - n_lower
         weights = (np.minimum(n_lower, n_upper) >= min_leaf) * sizes[node] / np.maximum(n_lower * n_upper, 1)
-        values = columns.take(order + column_starts)
-        contrasts = np.abs(np.cumsum(residuals.take(order), axis=1))
+        values = _pick(columns, order + column_starts)
+        contrasts = np.abs(np.cumsum(_pick(residuals, order), axis=1))
         contrasts[:, :-1] *= values[:, :-1] < values[:, 1:]
         gain_at = np.square(contrasts.max(axis=0)) * weights
         gains = np.maximum.reduceat(gain_at, starts)
@@ -79,8 +84,8 @@ def _levels(
         yield Level(depth, trees, shifts, splits, chosen, thresholds, gains[splits])
 
         sides[order[features[node], places]] = splits[node] * np.where(places <= cuts[node], -1, 1)
-        side = sides.take(order).ravel()
-        order = np.hstack([order.ravel().compress(side == way).reshape(len(columns), -1) for way in (-1, 1)])
+        side = _pick(sides, order)
+        order = np.hstack([_pick(order, np.flatnonzero(side == way)).reshape(len(columns), -1) for way in (-1, 1)])
         sizes, trees, depth = np.concatenate([n_lower[cut], n_upper[cut]]), np.tile(trees[splits], 2), depth + 1
 
 

@@ -60,7 +60,8 @@ def _outcomes(validated: DataFrame, stored: DataFrame, target: Target) -> DataFr
     origins = stored.join(requests.select(*key).distinct(), key, "left_semi").select(
         F.lit(_BEFORE_ALL_REQUESTS).alias(REQUEST), F.lit("POST").alias("verb"), *target.columns
     )
-    history = _with_status(Series.of(requests.unionByName(origins, allowMissingColumns=True), key, [REQUEST]))
+    events = requests.unionByName(origins, allowMissingColumns=True)
+    history = _with_status(Series.of(events, key, [REQUEST], bulk=requests))
     answered = _with_values(history, target.fields).where(F.col("set_fields").isNotNull())
 
     refusal = F.when(F.col(REASON).isNull(), "not_found").otherwise("invalid")

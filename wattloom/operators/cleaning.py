@@ -16,7 +16,7 @@ from wattloom.functions.text import strip_name
 from wattloom.functions.timestamps import parse_utc
 from wattloom.operators.gaps import interpolate_by_position, interpolate_by_time
 from wattloom.operators.rows import drop_null
-from wattloom.operators.series import Series, first_arrivals
+from wattloom.operators.series import IS_REPEAT, Series, first_arrivals
 from wattloom.operators.skew import balanced_join
 from wattloom.schema import (
     CITY,
@@ -63,10 +63,18 @@ def in_celsius(weather: DataFrame, places: int | None = None) -> DataFrame:
     return converted.withColumnRenamed("temp_k", "temp_c")
 
 
-def clean_energy(feed: DataFrame, measures: Sequence[str] = ENERGY_MEASURES) -> DataFrame:
-    """The first row delivered for each zone and time, its missing values filled in elapsed time."""
-    kept = first_arrivals(energy_readings(feed, measures), [ZONE], TS, SEQ)
-    return interpolate_by_time(kept, measures).rows.select(ZONE, TS, *measures)
+def clean_energy(feed: DataFrame, measures: Sequence[str] = ENERGY_MEASURES, keep_repeats: bool = False) -> DataFrame:
+    """The first row delivered for each zone and time, its missing values filled in elapsed time.
+
+    ``keep_repeats`` lets a load account for the later rows without a second pass: they stay, never
+    influence a value, and are told apart by ``is_repeat`` and ``ingest_seq``.
+    """
+    kept = first_arrivals(energy_readings(feed, measures), [ZONE], TS, SEQ, keep_repeats)
+    return interpolate_by_time(kept, measures).rows.select(ZONE, TS, *measures, *_repeat_marks(keep_repeats))
+
+
+def _repeat_marks(keep_repeats: bool) -> list[str]:
+    return [SEQ, IS_REPEAT] if keep_repeats else []
 
 
 def unpivot_generation(wide: DataFrame) -> DataFrame:
@@ -76,11 +84,11 @@ def unpivot_generation(wide: DataFrame) -> DataFrame:
     return by_source.unpivot(others, list(SOURCE_NAMES), "source_name", "generation_mw")
 
 
-def clean_weather(feed: DataFrame) -> DataFrame:
+def clean_weather(feed: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """The first row delivered for each zone, stripped city and time, outliers and gaps filled, in Celsius."""
-    kept = first_arrivals(weather_readings(feed, strip_names=True), [ZONE, CITY], TS, SEQ)
+    kept = first_arrivals(weather_readings(feed, strip_names=True), [ZONE, CITY], TS, SEQ, keep_repeats)
     filled = interpolate_by_time(kept.transform(blank_outliers), RAW_WEATHER_MEASURES)
-    return in_celsius(filled.rows.select(ZONE, CITY, TS, *RAW_WEATHER_MEASURES), places=2)
+    return in_celsius(filled.rows.select(ZONE, CITY, TS, *RAW_WEATHER_MEASURES, *_repeat_marks(keep_repeats)), places=2)
 
 
 def zone_weather(feed: DataFrame, measures: Sequence[str] = RAW_WEATHER_MEASURES) -> DataFrame:

@@ -13,6 +13,7 @@ from wattloom.functions.text import any_of
 from wattloom.operators.cleaning import energy_readings, weather_readings
 from wattloom.operators.quantiles import QUARTILES, box_stats, summarize, value_counts
 from wattloom.operators.rows import cast_by_type, drop_null, first_per_key, stack_labelled
+from wattloom.runtime import cluster_width
 from wattloom.schema import CITY, PLAUSIBLE_WEATHER, SEQ, TS, ZONE
 
 # Sketches are sized for half the promised rank error of 0.001.
@@ -80,7 +81,9 @@ def approximate_quartiles(table: DataFrame, measures: Sequence[str]) -> DataFram
             F.max(name).alias("max_value"),
         )
 
-    sketched = _missing_as_null(table.select(*measures)).agg(F.array(*map(figures, measures)).alias("measures"))
+    # One task merges all sketches, so their number should follow the cluster and not the number of files.
+    values = _missing_as_null(table.select(*measures)).coalesce(cluster_width(table.sparkSession))
+    sketched = values.agg(F.array(*map(figures, measures)).alias("measures"))
     return sketched.select(F.inline("measures"))
 
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.text import first_label, strip_name
 from wattloom.functions.timestamps import parse_utc
-from wattloom.operators.cleaning import energy_readings, weather_readings
 from wattloom.operators.rows import compute_once
-from wattloom.operators.series import IS_REPEAT, flag_repeats
-from wattloom.schema import CITY, REASON, SEQ, TIME_TEXT, TS, ZONE
+from wattloom.operators.series import IS_REPEAT
+from wattloom.schema import CITY, REASON, SEQ, TIME_TEXT, ZONE
 
 
 def set_aside(judged: DataFrame, table: str) -> DataFrame:
@@ -36,12 +37,6 @@ def unplaced_weather(feed: DataFrame) -> DataFrame:
     return unreadable_rows(feed, "weather_feed", strip_name(F.col(CITY)))
 
 
-def repeated_rows(energy_feed: DataFrame, weather_feed: DataFrame) -> DataFrame:
-    """The key and ``ingest_seq`` of every feed row that lost to an earlier row with the same key."""
-    energy = flag_repeats(energy_readings(energy_feed, []), [ZONE], TS, SEQ)
-    weather = flag_repeats(weather_readings(weather_feed, [], strip_names=True), [ZONE, CITY], TS, SEQ)
-
-    def repeats(flagged: DataFrame, table: str) -> DataFrame:
-        return set_aside(flagged.where(IS_REPEAT).drop(IS_REPEAT).withColumn(REASON, F.lit("duplicate_key")), table)
-
-    return repeats(energy.to_frame(), "energy_feed").unionByName(repeats(weather.to_frame(), "weather_feed"))
+def repeated_rows(cleaned: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
+    """From a feed cleaned with its repeats, the key and ``ingest_seq`` of each row that lost to an earlier one."""
+    return set_aside(cleaned.where(IS_REPEAT).select(SEQ, *key, F.lit("duplicate_key").alias(REASON)), table)

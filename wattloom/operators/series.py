@@ -39,9 +39,12 @@ class Series:
     cut_filter: Column | None = None
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Measure the series on a sample and cut the long ones."""
-        return _cut(df, keys, order).transform(lambda rows: rows.drop(_PREVIOUS_END))
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], bulk: DataFrame | None = None) -> Series:
+        """Measure the series on a sample and cut the long ones.
+
+        ``bulk`` is measured instead if given: the part of the rows that makes series long, and is cheaper to read.
+        """
+        return _cut(df, keys, order, df if bulk is None else bulk).transform(lambda rows: rows.drop(_PREVIOUS_END))
 
     @classmethod
     def whole(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
@@ -75,10 +78,10 @@ class Series:
         return self.rows.drop(BLOCK)
 
 
-def _cut(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+def _cut(df: DataFrame, keys: Sequence[str], order: Sequence[str], measured: DataFrame) -> Series:
     """Number the blocks, and give each row the position of the sampled row that ends the block before."""
     position = F.struct(*order)
-    sample = sample_if_skewed(df.select(*keys, *order), keys)
+    sample = sample_if_skewed(measured.select(*keys, *order), keys)
     ends = None if sample is None else _block_ends(sample, keys, order)
     table = None if ends is None else ends.toArrow()
     if not table:
@@ -184,18 +187,18 @@ def look_back(series: Series, reach: int, derive: Callable[[DataFrame, WindowSpe
     return series.with_rows(derive(with_borrowed_rows(series, reach), series.window).where(IS_OWN).drop(IS_OWN))
 
 
-def flag_repeats(df: DataFrame, keys: Sequence[str], time: str, arrival: str) -> Series:
-    """The rows that have all keys and a time, ``is_repeat`` marking all but the first arrival at a time.
+def first_arrivals(df: DataFrame, keys: Sequence[str], time: str, arrival: str, keep_repeats: bool = False) -> Series:
+    """The first whole row to arrive for each non-null key and time. Later windows reuse its shuffle and sort.
+
+    With ``keep_repeats`` the later rows stay too, marked by ``is_repeat`` and with their values blanked.
 
     Even the copies of a single reading may be cut into blocks. A block's first row is then a repeat exactly
     if the block before ends at the same time.
     """
-    series = _cut(df, keys, [time, arrival])
+    series = _cut(df, keys, [time, arrival], df)
     previous_time = F.coalesce(F.lag(time).over(series.window), F.col(_PREVIOUS_END)[time])
-    placed = drop_null(series.rows, [*keys, time])
-    return series.with_rows(placed.withColumn(IS_REPEAT, F.col(time).eqNullSafe(previous_time)).drop(_PREVIOUS_END))
-
-
-def first_arrivals(df: DataFrame, keys: Sequence[str], time: str, arrival: str) -> Series:
-    """The first whole row to arrive for each key and time. Later windows reuse its shuffle and sort."""
-    return flag_repeats(df, keys, time, arrival).transform(lambda rows: rows.where(~F.col(IS_REPEAT)).drop(IS_REPEAT))
+    flagged = drop_null(series.rows, [*keys, time]).withColumn(IS_REPEAT, F.col(time).eqNullSafe(previous_time))
+    if not keep_repeats:
+        return series.with_rows(flagged.where(~F.col(IS_REPEAT)).drop(IS_REPEAT, _PREVIOUS_END))
+    blanked = [f"if({IS_REPEAT}, NULL, {name}) AS {name}" for name in df.columns if name not in (*keys, time, arrival)]
+    return series.with_rows(flagged.selectExpr(*series.block_keys, time, arrival, IS_REPEAT, *blanked))

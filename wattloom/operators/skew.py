@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from wattloom.runtime import cluster_width
+
 MIN_BLOCK_SETTING = "spark.wattloom.minBlockRows"
 BROADCAST_SETTING = "spark.wattloom.maxBroadcastRows"
 LANE = "_lane"
@@ -81,8 +83,7 @@ def balanced_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str =
 
 def by_group(df: DataFrame, keys: Sequence[str], min_tasks: int = 1) -> GroupedData:
     """Group rows for work that is heavy per byte. A stated task count keeps Spark from merging small partitions."""
-    n_tasks = max(min_tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n_tasks, *keys).groupBy(*keys)
+    return df.repartition(max(min_tasks, cluster_width(df.sparkSession)), *keys).groupBy(*keys)
 
 
 def balanced_cogroup(many: DataFrame, few: DataFrame, on: Sequence[str], min_tasks: int = 1) -> PandasCogroupedOps:

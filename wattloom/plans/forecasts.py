@@ -38,6 +38,11 @@ def linear_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return _holdout_predictions(spark, folder, "linear")
 
 
+def ridge_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout predictions of the ridge model with the best penalty."""
+    return _holdout_predictions(spark, folder, "ridge")
+
+
 def ridge_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Fold and holdout errors of each ridge penalty. The best model, refitted, is written as ``model``."""
     experiment = _experiment(spark, folder)

@@ -1,4 +1,4 @@
-"""The ten standard reports: five on the relational tables and five on the documents."""
+"""Reports on the relational tables and on the documents."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from wattloom.schema import FACT_TABLES
 from wattloom.sources.tables import read_table, read_tables
 
 
+def latest_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's newest record, and how many records it has."""
+    return reports.latest_records(read_table(spark, folder, "energy_demand"))
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's newest record with its mean temperature and total generation."""
     return reports.latest_snapshot(*read_tables(spark, folder, *FACT_TABLES))

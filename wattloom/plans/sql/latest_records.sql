@@ -1,4 +1,3 @@
--- Each zone's newest record and number of records, as the latest record stream keeps them.
 -- uses: stored_records
 SELECT *, count(*) OVER (PARTITION BY zone_id) AS n_records
 FROM stored_records

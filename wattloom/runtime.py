@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -63,6 +64,20 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost ones are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+def cluster_width(spark: SparkSession) -> int:
+    """A number of tasks that keeps every core busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
     """How many tasks should share some rows: one per core, as far as the bounds on a task's rows allow."""
     return max(1, min(spark.sparkContext.defaultParallelism, n_rows // fewest_rows), math.ceil(n_rows / most_rows))

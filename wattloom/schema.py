@@ -56,6 +56,15 @@ GENERATION_SOURCES = (
 )
 SOURCE_NAMES = tuple(source.name for source in GENERATION_SOURCES)
 
+# The cities of the Spanish grid's weather files in id order, with latitude and longitude.
+SPANISH_CITIES = {
+    "Madrid": (40.4168, -3.7038),
+    "Barcelona": (41.3874, 2.1686),
+    "Valencia": (39.4699, -0.3763),
+    "Seville": (37.3891, -5.9845),
+    "Bilbao": (43.2630, -2.9350),
+}
+
 # The weather-driven sources whose output is compared with prices.
 SOLAR_AND_WIND = ("solar", "wind_onshore")
 
