@@ -25,24 +25,31 @@ OBJECT_ID = "0123456789abcdefABCDEF00"
 CITIES = ["Ávila", "avila", "L'Alcora, Nord", "𝒵ala"]
 UNREADABLE = [
     None, "", "2018", " 2018-01-01", "2018-01-01\n", "2018-02-30", "2018-01-01 24:00:00", "2018-01-01 10:00",
-    "2018-01-01 10:00:60", "2018-01-01T10:00:00+18:01", "2018-01-01T10:00:00.1234567", "2018-01-01t10:00:00", "2018-01-01Z",
+    "2018-01-01 10:00:60", "2018-01-01T10:00:00+18:01", "2018-01-01T10:00:00.1234567", "2018-01-01t10:00:00",
+    "2018-01-01Z",
 ]
 _MISSING = [None, None, math.nan, math.inf, -math.inf]
 _FORECASTS = ["total_load_forecast", "forecast_solar_day_ahead", "forecast_wind_onshore_day_ahead"]
-_DESCRIPTIONS = ["weather_main", "weather_description", "weather_icon"]
+_DESCRIPTIONS = [(name, pa.string()) for name in ("weather_main", "weather_description", "weather_icon")]
 _EXTRA_FIELDS = {
     "energy_feed": [(name, pa.float64()) for name in _FORECASTS],
-    "weather_feed": [("wind_deg", pa.int64()), ("weather_id", pa.int32()), *[(name, pa.string()) for name in _DESCRIPTIONS]],
+    "weather_feed": [("wind_deg", pa.int64()), ("weather_id", pa.int32()), *_DESCRIPTIONS],
 }
 
 # Deliberately malformed or ill-typed JSON.
-_BROKEN = [None, "", "[]", "7", "null", '{"a": 1', '{"a": 1} x', '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 01}', "{}{}"]
-_ODD_NUMBERS = ["null", '"12"', "true", "[1]", "1e8", "99999999.995", "-99999999.994", "1.005", "-2.675", "25e-3", "9" * 45]
+_BROKEN = [
+    None, "", "[]", "7", "null", '{"a": 1', '{"a": 1} x', '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 01}', "{}{}",
+]
+_ODD_NUMBERS = [
+    "null", '"12"', "true", "[1]", "1e8", "99999999.995", "-99999999.994", "1.005", "-2.675", "25e-3", "9" * 45,
+]
 _ODD_PARTS = {
     "timestamp": ["null", "20180101", '"soon"'],
     "demand": ["null", "{}", "[]", '{"total_load_actual": "1"}', '{"Price_actual": "x", "price_actual": null}'],
     "generation": ["null", "{}", "[]", '{"b": null, "B": 1, "é": 2, "b": 3}', '{"solar": false}', '"{}"'],
-    "weather": ["null", "[]", "[null]", "[{}]", '[{"city": 3}]', '[{"temp_c": "3"}]', '[{"city": null, "x": []}]', "{}"],
+    "weather": [
+        "null", "[]", "[null]", "[{}]", '[{"city": 3}]', '[{"temp_c": "3"}]', '[{"city": null, "x": []}]', "{}",
+    ],
 }
 
 
@@ -85,7 +92,8 @@ class _Maker(Random):
         return self.mostly(text.removesuffix("T00:00:00"), UNREADABLE, 0.04)
 
     def load(self, zone: int, ts: datetime) -> float:
-        return 1234.1 if zone == 3 else round(1000 * zone + 300 * math.sin(ts.hour * math.tau / 24) + self.gauss(0, 9), 1)
+        daily_cycle = 300 * math.sin(ts.hour * math.tau / 24)
+        return 1234.1 if zone == 3 else round(1000 * zone + daily_cycle + self.gauss(0, 9), 1)
 
     def amount(self, top: int, places: int = 2) -> Decimal | None:
         return self.mostly(Decimal(self.randrange(-top // 10, top) * 25).scaleb(-places), [None])
@@ -101,7 +109,8 @@ class _Maker(Random):
         rows = []
         for zone, ts in self.keys + self.keys[::11] + [(1, BUSY_TIME)] * 300:
             row = {name: self.randrange(900) / 8 for name in (*schema.ENERGY_MEASURES, *_FORECASTS)}
-            row |= {name: self.mostly(row[name], [999999999.0, 99999999.995, -0.0], 0.02) for name in ("price_day_ahead", "generation_waste")}
+            for name in ("price_day_ahead", "generation_waste"):
+                row[name] = self.mostly(row[name], [999999999.0, 99999999.995, -0.0], 0.02)
             row |= {LOAD: None if zone == 4 else self.load(zone, ts)}
             row |= {"price_actual": None, "generation_solar": None} if 22 <= ts.day <= 26 else {}
             rows.append({name: self.mostly(value, _MISSING) for name, value in row.items()})
@@ -112,7 +121,8 @@ class _Maker(Random):
         rows = []
         for zone, ts in self.keys[::2] + self.keys[::14] + [(1, BUSY_TIME)] * 200 + [(8, BUSY_TIME)]:
             for city in CITIES[: 1 + zone % 4]:
-                misspelled = [f" {city}\t", f"\xa0{city}", f"{city}\u3000", f"\x1f{city}", city.upper(), " ", "", None, "é" * 51]
+                misspelled = [f" {city}\t", f"\xa0{city}", f"{city}\u3000", f"\x1f{city}", city.upper()]
+                misspelled += [" ", "", None, "é" * 51]
                 values = {
                     "temp_k": self.randrange(27_000_0, 30_000_0, 5) / 1000,
                     "pressure": self.mostly(self.randrange(990, 1030), [0, 930.9, 931, 1051, 1051.1, 101325]),
@@ -122,7 +132,8 @@ class _Maker(Random):
                 }
                 row = {name: self.mostly(value, _MISSING) for name, value in values.items()}
                 row |= {"zone_id": zone, "dt_iso": self.spelled(ts), "city_name": self.mostly(city, misspelled)}
-                row |= {"wind_deg": self.mostly(90, [None, 0]), "weather_description": self.mostly("", [None, 'a,"b"\\\r\nc'])}
+                row |= {"wind_deg": self.mostly(90, [None, 0])}
+                row |= {"weather_description": self.mostly("", [None, 'a,"b"\\\r\nc'])}
                 rows.append(row)
         return self.numbered(rows + rows[::40], "ingest_seq")
 
@@ -141,20 +152,24 @@ class _Maker(Random):
     def energy_generation(self):
         for zone, ts in self.keys[::3]:
             for source in self.sample([100, 98, 89, 87, 1], 4):
-                yield {"zone_id": zone, "ts": ts, "source_id": source, "generation_mw": self.amount(9000) if zone != 4 else 0}
+                output = self.amount(9000) if zone != 4 else 0
+                yield {"zone_id": zone, "ts": ts, "source_id": source, "generation_mw": output}
 
     def weather_observations(self):
+        kinds = schema.stored_measures("weather_observations")
         for zone, ts in self.keys[::3]:
             for city in self.sample([1, 2, 3], self.randrange(4)):
-                values = {name: self.amount(90, kind.scale) for name, kind in schema.stored_measures("weather_observations").items()}
-                yield {"zone_id": zone, "ts": ts, "city_id": city} | values | ({"temp_c": Decimal("7.1")} if zone == 3 else {})
+                values = {name: self.amount(90, kind.scale) for name, kind in kinds.items()}
+                values |= {"temp_c": Decimal("7.1")} if zone == 3 else {}
+                yield {"zone_id": zone, "ts": ts, "city_id": city} | values
 
     def document_parts(self, gaps: list) -> dict:
         def numbers(names) -> dict:
             return {name: self.mostly(self.randrange(4000) / 200, gaps) for name in names}
 
         weather = [{"city": self.mostly(city, [None, "avila"]), **numbers(WEATHER_MEASURES)} for city in CITIES]
-        return {"demand": numbers(DEMAND_MEASURES), "generation": numbers(self.sample(SOURCE_NAMES, 3)), "weather": weather}
+        generation = numbers(self.sample(SOURCE_NAMES, 3))
+        return {"demand": numbers(DEMAND_MEASURES), "generation": generation, "weather": weather}
 
     def hourly_records(self):
         for zone, ts in dict.fromkeys([*self.keys[::4], (1, BUSY_TIME), (9, BUSY_TIME)]):
@@ -211,12 +226,14 @@ class _Maker(Random):
         return self.shipped(rows, "request_id")
 
     def history_responses(self):
-        rows = [{"zone_id": 1, "payload": payload} for payload in (*_BROKEN, '[{"ts": "2018-01-01"}', '{"detail": "gone"}')]
+        unusable = [*_BROKEN, '[{"ts": "2018-01-01"}', '{"detail": "gone"}']
+        rows = [{"zone_id": 1, "payload": payload} for payload in unusable]
         for zone in (2, 2, 3, 4, 5):
             elements = [
                 {"ts": self.spelled(ts), LOAD: self.mostly(self.load(zone, ts), [None, "7", True]), "price_actual": 5}
                 for owner, ts in self.keys
                 if owner == zone
             ]
-            rows.append({"zone_id": zone, "payload": json.dumps([self.mostly(e, [None, 3, [], {"TS": "2018-01-01"}]) for e in elements])})
+            elements = [self.mostly(element, [None, 3, [], {"TS": "2018-01-01"}]) for element in elements]
+            rows.append({"zone_id": zone, "payload": json.dumps(elements)})
         return self.shipped(rows, "response_id")

@@ -46,7 +46,8 @@ def _agrees(actual, expected, tolerance: float) -> bool:
         both_nan = math.isnan(actual) and math.isnan(expected)
         return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(actual, dict) and isinstance(expected, dict):
-        return actual.keys() == expected.keys() and all(_agrees(actual[name], expected[name], tolerance) for name in actual)
+        same_names = actual.keys() == expected.keys()
+        return same_names and all(_agrees(actual[name], expected[name], tolerance) for name in actual)
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(_agrees(*pair, tolerance) for pair in zip(actual, expected))
     return actual == expected
@@ -55,7 +56,7 @@ def _agrees(actual, expected, tolerance: float) -> bool:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Rows are paired by the columns that hold neither doubles nor nested values, then by the rest."""
     actual, expected = rows_of(actual), rows_of(expected)
-    inexact = {name for row in actual + expected for name, value in row.items() if isinstance(value, float | dict | list)}
+    inexact = {name for row in actual + expected for name in row if isinstance(row[name], float | dict | list)}
 
     def order(row: dict) -> list[str]:
         return [str(row[name]) for name in sorted(row, key=lambda name: (name in inexact, name))]

@@ -62,7 +62,8 @@ def _parse_record(request: dict) -> tuple[datetime, dict]:
 
 
 def _numbers(value, names) -> dict:
-    _require(isinstance(value, dict) and all(isinstance(value.get(name), Decimal | None) for name in names), "bad_value")
+    _require(isinstance(value, dict), "bad_value")
+    _require(all(isinstance(value.get(name), Decimal | None) for name in names), "bad_value")
     return {name: None if value.get(name) is None else float(value[name]) for name in names}
 
 

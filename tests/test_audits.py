@@ -28,7 +28,7 @@ def test_approximate_quartiles_keep_their_rank_error(spark, request, tables):
 def test_every_kind_of_broken_rule_is_counted(spark, tmp_path):
     key, stray = {"zone_id": 1, "ts": BUSY_TIME}, {"zone_id": 2, "ts": BUSY_TIME}
     tables = {
-        "cities": [{"city_id": 1, "city_name": "x" * 51}, {"city_id": 2, "city_name": "a"}, {"city_id": 3, "city_name": "a"}],
+        "cities": [{"city_id": number, "city_name": name} for number, name in enumerate(["x" * 51, "a", "a"])],
         "generation_sources": [{"source_id": 1, "source_name": "solar", "is_renewable": True}],
         "energy_demand": [key | {"total_load_actual": 5}, key, key],
         "energy_generation": [key | {"source_id": 1}, stray | {"source_id": 1}],

@@ -77,7 +77,8 @@ def nearest(train: pd.DataFrame, test: pd.DataFrame, k: int, same_zone: bool) ->
     points, found = scaled(train, train), []
     for zone, asking in zip(test.zone_id, scaled(test, train)):
         allowed = np.flatnonzero((train.zone_id == zone) | (not same_zone))
-        found.append(train.iloc[allowed[np.argsort(np.square(points[allowed] - asking).sum(axis=1), kind="stable")[:k]]])
+        distances = np.square(points[allowed] - asking).sum(axis=1)
+        found.append(train.iloc[allowed[np.argsort(distances, kind="stable")[:k]]])
     return found
 
 
@@ -89,14 +90,15 @@ def assert_forecast(result, test: pd.DataFrame, **outputs) -> None:
 def test_least_squares_takes_the_shortest_solution_when_features_are_collinear(experiment, rows):
     train, test = holdout(rows)
     assert np.linalg.matrix_rank(scaled(train, train), rtol=1e-10) < len(FEATURES)
-    assert_forecast(linear.linear_forecast(experiment, linear.fit_linear(experiment)), test, predicted=ridge(train, test, 0))
+    model = linear.fit_linear(experiment)
+    assert_forecast(linear.linear_forecast(experiment, model), test, predicted=ridge(train, test, 0))
 
 
 def test_ridge_is_scaled_and_fitted_within_each_fold(experiment, rows):
-    tuned = linear.tune_ridge(experiment)
+    tuned, splits = linear.tune_ridge(experiment), [*folds(rows), holdout(rows)]
     for trial in tuned.search.trials:
         alpha = trial.parameters["alpha"]
-        errors = [np.abs(ridge(train, test, alpha) - test[LOAD]).mean() for train, test in [*folds(rows), holdout(rows)]]
+        errors = [np.abs(ridge(train, test, alpha) - test[LOAD]).mean() for train, test in splits]
         assert [*trial.fold_errors, tuned.test_errors[alpha]] == pytest.approx(errors, rel=1e-7)
     assert tuned.search.best.cv_mae == min(trial.cv_mae for trial in tuned.search.trials)
 
@@ -130,15 +132,16 @@ def test_numbers_of_neighbours_are_judged_on_the_rows_that_have_any(experiment,
 
 def test_the_latest_tenth_lies_after_all_other_rows(experiment):
     parts = experiment.train.groupBy(among_latest(experiment.train, 0.1).alias("late"))
-    (_, _, last_early, _), (_, first_late, _, n_late) = sorted(parts.agg(F.min("ts"), F.max("ts"), F.count("*")).collect())
-    assert last_early < first_late
-    assert n_late == pytest.approx(experiment.n_train / 10, abs=5)
+    early, late = sorted(parts.agg(F.min("ts"), F.max("ts"), F.count("ts")).collect())
+    assert early["max(ts)"] < late["min(ts)"]
+    assert late["count(ts)"] == pytest.approx(experiment.n_train / 10, abs=5)
 
 
 def test_without_training_rows_there_are_no_folds_and_no_predictions(spark, rows):
     _, test = holdout(rows)
     untrained = as_experiment(spark, test)
-    assert linear.tune_ridge(untrained).search.to_frame(spark).count() == neighbours.tune_knn(untrained).to_frame(spark).count() == 0
+    assert linear.tune_ridge(untrained).search.to_frame(spark).count() == 0
+    assert neighbours.tune_knn(untrained).to_frame(spark).count() == 0
     assert_forecast(linear.linear_forecast(untrained, linear.fit_linear(untrained)), test, predicted=None)
     assert_forecast(neighbours.pooled_knn_forecast(untrained), test, neighbours=[[]] * len(test), predicted=None)
     with pytest.raises(ValueError, match="different times"):

@@ -23,7 +23,8 @@ def evaluate(spark, kind: str, values: list, expression) -> list:
 
 
 def test_only_strict_iso_text_is_a_time(spark):
-    readable = ["2015-01-01 00:00:00+01:00", "2014-12-31T23:00:00", "2014-12-31T05:00:00.000-18:00", "2014-12-31T23:00:00Z"]
+    readable = ["2015-01-01 00:00:00+01:00", "2014-12-31T23:00:00", "2014-12-31T23:00:00Z"]
+    readable.append("2014-12-31T05:00:00.000-18:00")
     assert evaluate(spark, "string", readable, timestamps.parse_utc) == [datetime(2014, 12, 31, 23)] * 4
     assert evaluate(spark, "string", UNREADABLE, timestamps.parse_utc) == [None] * len(UNREADABLE)
 
@@ -37,7 +38,9 @@ def test_times_with_one_character_changed_are_read_as_python_reads_them(spark):
         for place in range(len(original) + 1)
         for character in [*"012369 -+:.TZ\n٣", ""]
     ]
+    texts += UNREADABLE
     assert evaluate(spark, "string", texts, timestamps.parse_utc) == [instant(value) for value in texts]
+    assert evaluate(spark, "string", texts, timestamps.is_time_text) == [bool(instant(value)) for value in texts]
 
 
 def test_calendar_parts_and_labels_are_those_of_utc(spark):
@@ -79,7 +82,8 @@ def test_ties_are_decided_after_settling_to_eight_places(spark):
         return [Decimal(repr(value)).quantize(Decimal("1e-8")).quantize(Decimal("0.01"), mode) for value in values]
 
     assert evaluate(spark, "double", values, lambda x: numbers.to_decimal(x, AMOUNT)) == rounded(ROUND_HALF_UP)
-    assert evaluate(spark, "double", values, lambda x: numbers.round_half_even(x, 2)) == [*map(float, rounded(ROUND_HALF_EVEN))]
+    to_even = evaluate(spark, "double", values, lambda x: numbers.round_half_even(x, 2))
+    assert to_even == list(map(float, rounded(ROUND_HALF_EVEN)))
 
 
 def test_a_value_that_rounds_out_of_range_does_not_fit(spark):
@@ -89,19 +93,21 @@ def test_a_value_that_rounds_out_of_range_does_not_fit(spark):
 
 
 def test_a_decimal_mean_is_rounded_only_once(spark):
-    just_under_half = spark.range(1_000_001).select(F.when(F.col("id") % 2 == 1, 0.01).otherwise(0).cast(AMOUNT).alias("x"))
+    just_under_half = spark.range(1_000_001).select((F.col("id") % 2 / 100).cast(AMOUNT).alias("x"))
     assert just_under_half.agg(aggregates.exact_mean(F.col("x"), AMOUNT)).first()[0] == Decimal("0.00")
 
 
 def test_statistics_agree_with_pandas_and_are_null_where_undefined(spark):
     table = pd.DataFrame({"x": [1.0, 2, 3, 4, 10], "y": [2.0, None, 1, 7, 5], "flat": 0.1})
     x, y, flat = map(F.col, table)
-    figures = [aggregates.sample_skewness(x), aggregates.pearson(x, y), aggregates.sample_skewness(flat), aggregates.pearson(x, flat)]
+    figures = [aggregates.sample_skewness(x), aggregates.pearson(x, y)]
+    figures += [aggregates.sample_skewness(flat), aggregates.pearson(x, flat)]
     result = spark.createDataFrame(table).withColumn("y", numbers.known(y)).agg(*figures).first()
     assert list(result) == pytest.approx([table.x.skew(), table.x.corr(table.y), None, None])
 
 
 def test_zero_actuals_are_left_out_of_the_percentage_error_only(spark):
-    rows = small_frame(spark, [(100.0, 110.0), (200.0, 180.0), (0.0, 30.0), (5.0, None)], "actual double, predicted double")
+    pairs = [(100.0, 110.0), (200.0, 180.0), (0.0, 30.0), (5.0, None)]
+    rows = small_frame(spark, pairs, "actual double, predicted double")
     scores = rows.agg(*aggregates.error_scores(F.col("actual"), F.col("predicted"))).first().asDict()
     assert scores == {"mae": 20.0, "rmse": 21.6, "mape_pct": 10.0, "r2": 0.93}

@@ -11,9 +11,9 @@ from tests.comparison import assert_same_rows, read_rows, run_sql
 from wattloom import cli
 from wattloom.jobs import reads, stores
 from wattloom.plans.statements import statement
-from wattloom.schema import DIMENSION_TABLES, FACT_TABLES
+from wattloom.schema import DIMENSION_TABLES, FACT_TABLES, FEEDS
 from wattloom.sources.tables import read_table
-from wattloom.sources.versions import current_version, published_versions
+from wattloom.sources.versions import current_version, find_version
 
 
 def test_a_refresh_that_was_stopped_ends_like_an_unbroken_one(spark, small_folder, tmp_path, monkeypatch):
@@ -24,7 +24,7 @@ def test_a_refresh_that_was_stopped_ends_like_an_unbroken_one(spark, small_folde
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(stores.documents, "build_documents", stop)
         stores.refresh_stores_and_reports(spark, small_folder, output)
-    assert not published_versions(spark, f"{output}/reports")
+    assert not find_version(spark, f"{output}/reports")
 
     sizes = stores.refresh_stores_and_reports(spark, small_folder, output).collect()
     loaded = tmp_path / "loaded"
@@ -41,7 +41,7 @@ def test_a_refresh_that_was_stopped_ends_like_an_unbroken_one(spark, small_folde
 def test_every_feed_row_is_either_stored_or_set_aside_with_a_reason(spark, awkward_folder, tmp_path):
     output = str(tmp_path)
     stores.load_relational_store(spark, awkward_folder, output)
-    refused = Counter(tuple(row) for row in read_table(spark, output, "quarantine").select("table_name", "reason").collect())
+    refused = Counter((row.table_name, row.reason) for row in read_table(spark, output, "quarantine").collect())
     assert {reason for _, reason in refused} == {
         "bad_time", "missing_city", "duplicate_key", "missing_load", "overflow", "unknown_city", "no_parent",
     }
@@ -50,21 +50,26 @@ def test_every_feed_row_is_either_stored_or_set_aside_with_a_reason(spark, awkwa
         assert read_table(spark, output, table).count() + set_aside == len(read_rows(awkward_folder, feed))
 
 
+def copy_inputs_but_cities(folder: str, target) -> None:
+    target.mkdir()
+    for name in (*FEEDS, "generation_sources"):
+        shutil.copyfile(f"{folder}/{name}.parquet", target / f"{name}.parquet")
+
+
 def test_nothing_is_written_if_an_input_is_absent(spark, small_folder, tmp_path):
-    shutil.copytree(small_folder, tmp_path / "in", ignore=shutil.ignore_patterns("cities*"), copy_function=shutil.copyfile)
+    copy_inputs_but_cities(small_folder, tmp_path / "in")
     with pytest.raises(FileNotFoundError, match="cities"):
         stores.refresh_stores_and_reports(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
 
 
 def test_a_store_that_breaks_a_rule_is_not_published(spark, small_folder, tmp_path):
-    shutil.copytree(small_folder, tmp_path / "in", ignore=shutil.ignore_patterns("cities*"), copy_function=shutil.copyfile)
-    (tmp_path / "in").chmod(0o755)
+    copy_inputs_but_cities(small_folder, tmp_path / "in")
     cities = read_table(spark, small_folder, "cities")
     cities.union(cities.limit(1)).write.parquet(f"{tmp_path}/in/cities.parquet")
     with pytest.raises(ValueError, match="cities.duplicate_key"):
         stores.load_relational_store(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert not published_versions(spark, f"{tmp_path}/out")
+    assert not find_version(spark, f"{tmp_path}/out")
 
 
 def test_all_reads_are_served_and_the_invalid_ones_set_aside(spark, awkward_folder, tmp_path):
@@ -77,7 +82,8 @@ def test_all_reads_are_served_and_the_invalid_ones_set_aside(spark, awkward_fold
 def test_the_command_line_runs_a_plan_and_keeps_its_result(spark, small_folder, tmp_path, capsys):
     cli.main(["query", "yearly_mean_load", small_folder, "--output", str(tmp_path)])
     assert "mean_load" in capsys.readouterr().out
-    assert_same_rows(read_table(spark, str(tmp_path), "yearly_mean_load"), run_sql(statement("yearly_mean_load"), small_folder))
+    kept = read_table(spark, str(tmp_path), "yearly_mean_load")
+    assert_same_rows(kept, run_sql(statement("yearly_mean_load"), small_folder))
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)

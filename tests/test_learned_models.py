@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.test_streams import run_with_a_stop
+from tests.stopping import run_with_a_stop
 from wattloom.jobs import experiments, forecasting
 from wattloom.models import boosting, forest, neural
 from wattloom.models.experiment import Experiment
@@ -35,7 +36,8 @@ def test_all_eight_models_are_compared_with_their_full_grids(spark, sample_folde
     assert scores["persistence"].mae == round((test[LOAD] - test.load_lag1).abs().mean(), 1)
     assert all(row.mae <= row.rmse and 0.8 < row.r2 <= 1 for row in scores.values())
     assert all(scores[model].n_test == len(test) for model in scores.keys() - {"knn", "lstm"})
-    assert all(scores[model].mae < scores["persistence"].mae for model in ("linear", "ridge", "forest", "boosted", "lstm"))
+    for model in ("linear", "ridge", "forest", "boosted", "lstm"):
+        assert scores[model].mae < scores["persistence"].mae
     for model, n_candidates in {"ridge": 4, "knn": 3, "forest": 4, "boosted": 8}.items():
         trials = read_table(spark, f"{current_version(spark, str(tmp_path))}/{model}", "tuning").collect()
         assert len(trials) == n_candidates
@@ -49,7 +51,7 @@ def experiment(spark, awkward_folder) -> Experiment:
 
 def small_forest(experiment: Experiment, max_depth: int | None = None) -> forest.Forest:
     option = {"max_depth": max_depth, "min_leaf_rows": 2}
-    return forest.Forest(experiment.train, experiment.n_train, experiment.features, [option], n_trees=6)
+    return forest.Forest(experiment.train, experiment.features, [option], n_trees=6)
 
 
 @pytest.mark.parametrize(
@@ -69,7 +71,7 @@ def test_holdout_loads_never_influence_a_model(experiment, predict):
 
 def test_a_depth_limit_counts_crown_and_subtree_together(experiment):
     option = {"max_depth": 4, "min_leaf_rows": 1}
-    single = forest.Forest(experiment.train, experiment.n_train, experiment.features, [option], n_trees=1)
+    single = forest.Forest(experiment.train, experiment.features, [option], n_trees=1)
     assert 8 < single.predict(experiment.train).select("predictions").distinct().count() <= 16
 
 
@@ -77,9 +79,9 @@ def test_a_region_that_no_split_can_divide_is_dealt_into_parts(spark):
     session = spark.newSession()
     session.conf.set(forest.MAX_REGION_SETTING, "200")
     level = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50).cast("double")
-    columns = {"ingest_seq": F.col("id"), "zone_id": F.lit(1), "ts": F.timestamp_seconds("id"), "x": level, LOAD: level * 2}
-    rows = session.range(3000).withColumns(columns | {"flat": F.lit(1.0)})
-    grown = forest.Forest(rows, 3000, ["x", "flat"], [{"max_depth": None, "min_leaf_rows": 2}], n_trees=6)
+    columns = {"ingest_seq": F.col("id"), "zone_id": F.lit(1), "ts": F.timestamp_seconds("id")}
+    rows = session.range(3000).withColumns(columns | {"x": level, "flat": F.lit(1.0), LOAD: level * 2})
+    grown = forest.Forest(rows, ["x", "flat"], [{"max_depth": None, "min_leaf_rows": 2}], n_trees=6)
     misses = [abs(row.predictions[0] - row[LOAD]) for row in grown.predict(rows).collect()]
     assert len(misses) == 3000 and np.mean(misses) < 0.1
     assert grown.importances() == pytest.approx({"x": 1, "flat": 0})
@@ -99,7 +101,8 @@ def test_training_stops_early_and_keeps_the_best_weights(spark):
     columns = {"ingest_seq": F.col("id"), "inputs": F.array(x), "target": F.when(held_back, -9 * x).otherwise(9 * x)}
     examples = spark.range(2000).withColumns(columns | {"held_back": held_back})
     trained = train_network(DenseNetwork(1, (8,)), examples, 2000, replace(neural.DENSE_SCHEDULE, patience=2))
-    loss = examples.where("held_back").agg(F.avg((trained.prediction(F.col("inputs")) - F.col("target")) ** 2)).first()[0]
+    miss = trained.prediction(F.col("inputs")) - F.col("target")
+    loss = examples.where("held_back").agg(F.avg(miss * miss)).first()[0]
     assert len(trained.losses) == 3
     assert loss == pytest.approx(trained.losses[0], rel=1e-5) and loss < min(trained.losses[1:])
 
@@ -153,8 +156,7 @@ def test_an_absent_model_fails_clearly(spark, small_folder, tmp_path):
 
 
 def test_the_forecast_stream_ends_at_the_batch_forecast(spark, awkward_folder, saved, tmp_path):
-    model, output = saved[0], f"{tmp_path}/out"
-    run_with_a_stop(
-        spark, awkward_folder, ["energy_demand"], lambda rows: records.start_next_hour_forecast(rows, model, output), tmp_path
-    )
-    assert_same_rows(records.read_next_hour_forecast(spark, output), forecasting.forecast_next_hour(spark, awkward_folder, model))
+    start = partial(records.start_next_hour_forecast, model=saved[0])
+    output = run_with_a_stop(spark, awkward_folder, ["energy_demand"], start, tmp_path)
+    expected = forecasting.forecast_next_hour(spark, awkward_folder, saved[0])
+    assert_same_rows(records.read_next_hour_forecast(spark, output), expected)

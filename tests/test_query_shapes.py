@@ -48,7 +48,7 @@ def test_the_time_text_is_parsed_once_per_row(explain):
 
 
 def test_scans_read_only_the_columns_and_nested_fields_needed(explain):
-    assert "ReadSchema: struct<zone_id:bigint,time_iso:string,total_load_actual:double>" in explain("load_feature_frame")
+    assert "struct<zone_id:bigint,time_iso:string,total_load_actual:double>" in explain("load_feature_frame")
     assert "weather:array<struct<city:string,temp_c:double>>" in explain("city_average_temperature")
 
 

@@ -35,7 +35,9 @@ def assert_equals(series: Series, expected: pd.DataFrame) -> None:
     assert_same_rows(series.to_frame(), pa.Table.from_pandas(expected, preserve_index=False))
 
 
-@pytest.mark.parametrize(("fill", "method"), [(gaps.interpolate_by_time, "time"), (gaps.interpolate_by_position, "linear")])
+@pytest.mark.parametrize(
+    ("fill", "method"), [(gaps.interpolate_by_time, "time"), (gaps.interpolate_by_position, "linear")]
+)
 def test_gaps_are_filled_across_blocks(cramped, readings, fill, method):
     by_zone = readings.set_index("ts").groupby("zone_id").x
     filled = by_zone.transform(lambda values: values.interpolate(method, limit_direction="both"))
@@ -49,14 +51,16 @@ def test_windows_longer_than_a_block_reach_through_several(cramped, readings):
 
 
 def test_rows_are_numbered_through_all_blocks(cramped, readings):
-    assert_equals(number_rows(as_series(cramped, readings)), readings.assign(row_no=readings.groupby("zone_id").cumcount() + 1))
+    numbered = readings.assign(row_no=readings.groupby("zone_id").cumcount() + 1)
+    assert_equals(number_rows(as_series(cramped, readings)), numbered)
 
 
 def test_autocorrelation_uses_the_means_of_each_overlap(cramped, readings):
     known = readings.dropna().query("zone_id == 1")
     result = rolling.autocorrelation(as_series(cramped, known), "x", [1, 24, 192])
     expected = [
-        {"zone_id": 1, "lag_rows": lag, "n_pairs": len(known) - lag, "autocorr": known.x.autocorr(lag)} for lag in (1, 24, 192)
+        {"zone_id": 1, "lag_rows": lag, "n_pairs": len(known) - lag, "autocorr": known.x.autocorr(lag)}
+        for lag in (1, 24, 192)
     ]
     assert_same_rows(result, expected)
 

@@ -31,8 +31,10 @@ def write_lines(path, *lines: list) -> None:
 
 def test_energy_columns_are_found_by_header_in_each_file(spark, tmp_path):
     headers = ["ingest_seq", "zone_id", *ENERGY_HEADERS]
-    write_lines(tmp_path / "in/a.csv", headers, [1, 7, "2015-01-01 00:00:00+01:00", *range(17)], [2, 7, "soon", *range(17)])
-    write_lines(tmp_path / "in/b [2].csv", ["note", *headers[::-1]], ["x", *[3, 7, "2015-01-02", "NaN", "", *range(2, 17)][::-1]])
+    complete, untimed = [1, 7, "2015-01-01 00:00:00+01:00", *range(17)], [2, 7, "soon", *range(17)]
+    with_gaps = [3, 7, "2015-01-02", "NaN", "", *range(2, 17)]
+    write_lines(tmp_path / "in/a.csv", headers, complete, untimed)
+    write_lines(tmp_path / "in/b [2].csv", ["note", *headers[::-1]], ["x", *with_gaps[::-1]])
     (tmp_path / "in/empty.csv").touch()
 
     readings = rows_of(ingest.ingest_energy_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out").orderBy("ingest_seq"))
@@ -45,9 +47,12 @@ def test_energy_columns_are_found_by_header_in_each_file(spark, tmp_path):
 
 
 def test_weather_order_is_that_of_file_names_and_lines(spark, tmp_path):
+    # Made up to look like a second record inside quoted text.
     tangled = '"rain, ""heavy""\\\n2015-01-01,x,Ghost,1,1,1,1,1\r\nends\\"'
-    write_lines(tmp_path / "in/2.csv", WEATHER_HEADERS, *[["2015-01-01", tangled, " Bilbao\t", 280 + n, 1, 2, 3, 4] for n in (3, 4)])
-    write_lines(tmp_path / "in/1.csv", WEATHER_HEADERS, ["never", "", "x", 281, 1, 2, 3, 4], ["2015-01-01", "", '""', 282, 1, 2, 3, 4])
+    starts = [["never", "", "x"], ["2015-01-01", "", '""'], *[["2015-01-01", tangled, " Bilbao\t"]] * 2]
+    lines = [[*start, temperature, 1, 2, 3, 4] for temperature, start in enumerate(starts, start=281)]
+    write_lines(tmp_path / "in/2.csv", WEATHER_HEADERS, *lines[2:])
+    write_lines(tmp_path / "in/1.csv", WEATHER_HEADERS, *lines[:2])
 
     readings = ingest.ingest_weather_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out", zone_id=34)
     assert sorted(map(tuple, readings.select("zone_id", "record_no", "city_name", "temp_k").collect())) == [
@@ -58,7 +63,7 @@ def test_weather_order_is_that_of_file_names_and_lines(spark, tmp_path):
 
 
 def test_a_file_without_a_required_header_is_refused(spark, tmp_path):
-    write_lines(tmp_path / "in/a.csv", ["zone_id", "dt_iso", "city_name", "temp", "humidity", "wind_speed", "clouds_all"])
+    write_lines(tmp_path / "in/a.csv", ["zone_id", *[name for name in WEATHER_HEADERS if name != "pressure"]])
     with pytest.raises(ValueError, match="a.csv lacks the headers pressure"):
         read_weather_csv(spark, f"{tmp_path}/in")
 
@@ -94,8 +99,9 @@ def test_an_absent_table_or_column_is_named(spark, tmp_path):
 def test_tables_are_replaced_together_or_not_at_all(spark, tmp_path):
     folder = str(tmp_path)
     publish_tables({"a": spark.range(1), "b": spark.range(1)}, folder)
+    failing = spark.range(2).selectExpr("id + raise_error('stopped') AS id")
     with pytest.raises(Exception, match="stopped"):
-        publish_tables({"a": spark.range(2), "b": spark.range(2).selectExpr("id + raise_error('stopped') AS id")}, folder)
+        publish_tables({"a": spark.range(2), "b": failing}, folder)
     assert [read_table(spark, folder, name).count() for name in "ab"] == [1, 1]
     publish_tables({"a": spark.range(3), "b": spark.range(3)}, folder)
     assert [read_table(spark, folder, name).count() for name in "ab"] == [3, 3]
@@ -120,9 +126,10 @@ def answered_records(folder: str) -> tuple[list[dict], int]:
         elements = parse_json(response["payload"])
         for number, element in enumerate(elements if isinstance(elements, list) and elements else [None], start=1):
             if isinstance(element, dict) and instant(element.get("ts")):
-                values = {name: float(element[name]) for name in DEMAND_MEASURES if isinstance(element.get(name), Decimal)}
-                identity = {"response_id": response["response_id"], "element_no": number, "zone_id": response["zone_id"]}
-                records.append(identity | {"ts": instant(element["ts"])} | dict.fromkeys(DEMAND_MEASURES) | values)
+                numbers = {name: float(value) for name, value in element.items() if isinstance(value, Decimal)}
+                values = {name: numbers.get(name) for name in DEMAND_MEASURES}
+                identity = {name: response[name] for name in ("response_id", "zone_id")}
+                records.append(identity | {"element_no": number, "ts": instant(element["ts"])} | values)
             else:
                 unusable += 1
     return records, unusable
@@ -139,7 +146,8 @@ def test_history_responses_are_parsed_strictly(spark, request, tables, tmp_path)
 def test_the_last_response_decides_the_history_of_a_forecast(spark, awkward_folder):
     records = sorted(answered_records(awkward_folder)[0], key=lambda row: (row["response_id"], row["element_no"]))
     last = {(row["zone_id"], row["ts"]): row[LOAD] for row in records if row[LOAD] is not None}
-    history = small_frame(spark, [(*key, load) for key, load in last.items()], f"zone_id long, ts timestamp, {LOAD} double")
+    loads = [(*key, load) for key, load in last.items()]
+    history = small_frame(spark, loads, f"zone_id long, ts timestamp, {LOAD} double")
     expected = rows_of(features.next_hour_features(history))
     assert {row["status"] for row in expected} == {"ok", "short_history"}
     assert_same_rows(response_next_hour_features(spark, awkward_folder), expected)

@@ -79,6 +79,8 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "publish": _publish,
     "analysis-frame": study.build_analysis_frame,
     "study": study.study_demand,
+    "experiment": experiments.run_model,
+    "zone-models": experiments.fit_zone_models,
     "compare": experiments.compare_models,
     "train": forecasting.train_forecaster,
     "forecast": _forecast,

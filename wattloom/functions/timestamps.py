@@ -30,6 +30,11 @@ def parse_utc(text: Column) -> Column:
     return F.when(text.rlike(_TIME_TEXT), F.concat(text, missing_part).try_cast("timestamp"))
 
 
+def is_time_text(text: Column) -> Column:
+    """Whether ``parse_utc`` can read the text, at half its cost."""
+    return text.try_cast("date").isNotNull() & text.rlike(_TIME_TEXT)
+
+
 def instant(text: str) -> Column:
     """A constant instant from ISO text. Unreadable text fails the query instead of matching nothing."""
     return F.coalesce(parse_utc(F.lit(text)), F.raise_error(f"Not an ISO date or date-time: {text!r}"))

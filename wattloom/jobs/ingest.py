@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.operators.cleaning import energy_readings, energy_series, weather_readings
+from wattloom.operators.cleaning import energy_readings, energy_series, weather_readings, with_parsed_time
 from wattloom.operators.quarantine import accepted, unreadable_rows
 from wattloom.operators.relational import city_dimension, source_dimension
 from wattloom.operators.rows import drop_null, stack_labelled
@@ -27,7 +27,8 @@ def ingest_energy_csv(
     zone_id: int | None = None,
 ) -> DataFrame:
     """Turn headed energy CSV files into typed ``readings`` with UTC times, and a ``quarantine`` of the rest."""
-    feed = materialize(read_energy_csv(spark, source, source_headers, zone_id), "energy-lines")
+    lines = read_energy_csv(spark, source, source_headers, zone_id)
+    feed = materialize(with_parsed_time(lines, "energy_feed"), "energy-lines")
     tables = {"readings": drop_null(energy_readings(feed), [TS]), "quarantine": unreadable_rows(feed, "energy_feed")}
     return publish_tables(tables, output)["readings"]
 
@@ -37,11 +38,12 @@ def ingest_weather_csv(spark: SparkSession, source: str, output: str, zone_id: i
 
     ``record_no`` is a record's place among all of its zone in file order, which later decides between duplicates.
     """
-    feed = materialize(read_weather_csv(spark, source, zone_id), "weather-lines")
+    feed = materialize(with_parsed_time(read_weather_csv(spark, source, zone_id), "weather_feed"), "weather-lines")
     measures = [*RAW_WEATHER_MEASURES, "wind_deg"]
     numbered = number_rows(Series.of(weather_readings(feed, measures), [ZONE], [SEQ]), "record_no").rows
     readings = numbered.where(F.col(TS).isNotNull()).select(ZONE, "record_no", TS, CITY, *measures)
-    return publish_tables({"readings": readings, "quarantine": unreadable_rows(feed, "weather_feed")}, output)["readings"]
+    tables = {"readings": readings, "quarantine": unreadable_rows(feed, "weather_feed")}
+    return publish_tables(tables, output)["readings"]
 
 
 def import_deliveries(

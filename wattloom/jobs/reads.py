@@ -12,6 +12,22 @@ from wattloom.schema import REQUEST
 from wattloom.sources.tables import publish_tables, read_tables
 
 
+def answer_ranges(spark: SparkSession, source: str, output: str, store: str) -> DataFrame:
+    """The rows for a store's range reads. Invalid requests are published as ``quarantine``."""
+    log, table = read_tables(spark, source, "read_requests", reads.STORE_TABLES[store])
+    requests = reads.range_requests(log, store)
+    publish_tables({"quarantine": set_aside(requests, "read_requests")}, output)
+    return reads.answer_ranges(requests, table, store)
+
+
+def answer_pages(spark: SparkSession, source: str, output: str, store: str) -> DataFrame:
+    """The rows for a store's listing reads. Invalid requests are published as ``quarantine``."""
+    log, table = read_tables(spark, source, "read_requests", reads.STORE_TABLES[store])
+    requests = reads.page_requests(log, store)
+    publish_tables({"quarantine": set_aside(requests, "read_requests")}, output)
+    return reads.answer_pages(requests, table, store)
+
+
 def serve_reads(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Publish the answers to all ``read_requests``, a table per store and kind of read, and the ``quarantine``.
 

@@ -37,7 +37,8 @@ class Experiment:
     @classmethod
     def on_hourly_load(cls, energy_feed: DataFrame, holdout_start: str = features.HOLDOUT_START) -> Experiment:
         """The twelve features that need no weather, of every hour."""
-        return cls(features.load_feature_frame(features.hourly_load(energy_feed), holdout_start), features.LOAD_FEATURES)
+        frame = features.load_feature_frame(features.hourly_load(energy_feed), holdout_start)
+        return cls(frame, features.LOAD_FEATURES)
 
     @cached_property
     def n_train(self) -> int:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import kelvin_to_celsius, known, round_half_even, within
@@ -26,15 +26,27 @@ from wattloom.schema import (
     RAW_WEATHER_MEASURES,
     SEQ,
     SOURCE_NAMES,
+    TIME_TEXT,
     TS,
     ZONE,
 )
 
+PARSED_TIME = "_parsed_time"
+
+
+def _time(feed: DataFrame, table: str) -> Column:
+    return F.col(PARSED_TIME) if PARSED_TIME in feed.columns else parse_utc(F.col(TIME_TEXT[table]))
+
+
+def with_parsed_time(feed: DataFrame, table: str) -> DataFrame:
+    """For a feed that is cached or materialized and then read several times: parse its time text up front."""
+    return feed.withColumn(PARSED_TIME, _time(feed, table))
+
 
 def energy_readings(feed: DataFrame, measures: Sequence[str] = ENERGY_MEASURES) -> DataFrame:
     """Every feed row with its UTC ``ts``, null if unreadable, and with NaN and infinities as null."""
     values = [known(F.col(name)).alias(name) for name in measures]
-    return feed.select(SEQ, ZONE, parse_utc(F.col("time_iso")).alias(TS), *values)
+    return feed.select(SEQ, ZONE, _time(feed, "energy_feed").alias(TS), *values)
 
 
 def weather_readings(
@@ -43,7 +55,7 @@ def weather_readings(
     """As ``energy_readings``, with the city name either as written or stripped, a blank one then being null."""
     city = strip_name(F.col(CITY)) if strip_names else F.col(CITY)
     values = [known(F.col(name)).alias(name) for name in measures]
-    return feed.select(SEQ, ZONE, city.alias(CITY), parse_utc(F.col("dt_iso")).alias(TS), *values)
+    return feed.select(SEQ, ZONE, city.alias(CITY), _time(feed, "weather_feed").alias(TS), *values)
 
 
 def energy_series(feed: DataFrame, measures: Sequence[str] = ENERGY_MEASURES) -> Series:

@@ -53,11 +53,12 @@ def hourly_grid(readings: DataFrame, value: str = LOAD, keys: Sequence[str] = (Z
     start = F.unix_micros(TS)
     last_empty = F.coalesce(F.lead(start).over(series.window) - MICROS_PER_HOUR, start)
     day, until = F.col("_day"), F.col("_until")
+    hours_of_day = F.sequence(day, F.least(day + MICROS_PER_DAY - 1, until), F.lit(MICROS_PER_HOUR))
     # A gap is expanded day by day, so that no array grows with its length.
     expanded = (
         series.rows.withColumn("_until", last_empty)
         .withColumn("_day", F.explode(F.sequence(start, until, F.lit(MICROS_PER_DAY))))
-        .withColumn("_hour", F.explode(F.sequence(day, F.least(day + MICROS_PER_DAY - 1, until), F.lit(MICROS_PER_HOUR))))
+        .withColumn("_hour", F.explode(hours_of_day))
     )
     observed = F.col("_hour") == start
     grid = expanded.select(

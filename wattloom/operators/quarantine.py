@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.text import first_label, strip_name
-from wattloom.functions.timestamps import parse_utc
+from wattloom.functions.timestamps import is_time_text
+from wattloom.operators.cleaning import PARSED_TIME
 from wattloom.operators.rows import compute_once
 from wattloom.operators.series import IS_REPEAT
 from wattloom.schema import CITY, REASON, SEQ, TIME_TEXT, ZONE
@@ -17,7 +18,8 @@ from wattloom.schema import CITY, REASON, SEQ, TIME_TEXT, ZONE
 def set_aside(judged: DataFrame, table: str) -> DataFrame:
     """The rows that have a ``reason``, in the quarantine's shape."""
     row = F.to_json(F.struct(*judged.drop(REASON).columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
-    return judged.where(F.col(REASON).isNotNull()).select(F.lit(table).alias("table_name"), REASON, ZONE, row.alias("row"))
+    refused = judged.where(F.col(REASON).isNotNull())
+    return refused.select(F.lit(table).alias("table_name"), REASON, ZONE, row.alias("row"))
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -26,10 +28,11 @@ def accepted(judged: DataFrame) -> DataFrame:
 
 def unreadable_rows(feed: DataFrame, table: str, city: Column | None = None) -> DataFrame:
     """The raw rows of a feed without a readable time or, if a city is asked for, with a null one."""
-    faults = {"bad_time": parse_utc(F.col(TIME_TEXT[table])).isNull()}
+    is_parsed = PARSED_TIME in feed.columns
+    faults = {"bad_time": F.col(PARSED_TIME).isNull() if is_parsed else ~is_time_text(F.col(TIME_TEXT[table]))}
     if city is not None:
         faults["missing_city"] = city.isNull()
-    return set_aside(compute_once(feed, {REASON: first_label(faults)}), table)
+    return set_aside(compute_once(feed, {REASON: first_label(faults)}).drop(PARSED_TIME), table)
 
 
 def unplaced_weather(feed: DataFrame) -> DataFrame:

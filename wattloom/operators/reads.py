@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.text import first_label, is_object_id
+from wattloom.functions.text import any_of, first_label, is_object_id
 from wattloom.functions.timestamps import parse_utc
 from wattloom.operators.documents import DOCUMENT_COLUMNS, DOCUMENT_ORDER
 from wattloom.operators.requests import once_each
@@ -77,7 +77,8 @@ def page_requests(log: DataFrame, store: str) -> DataFrame:
     faults = {"bad_limit": ~F.col("page_limit").between(1, MAX_PAGE_SIZE), "bad_skip": F.col("page_skip") < 0}
     if store == "records":
         requests = _with_period(requests)
-        faults["bad_date"] = F.expr("start_date IS NOT NULL AND start_ts IS NULL OR end_date IS NOT NULL AND end_ts IS NULL")
+        unreadable = [F.col(f"{side}_date").isNotNull() & F.col(f"{side}_ts").isNull() for side in ("start", "end")]
+        faults["bad_date"] = any_of(unreadable)
     return requests.withColumn(REASON, first_label(faults))
 
 

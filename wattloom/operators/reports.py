@@ -76,10 +76,14 @@ def generation_mix(generation: DataFrame, sources: DataFrame) -> DataFrame:
 
 def peak_hours_with_weather(demand: DataFrame, weather: DataFrame, limit: int = 5) -> DataFrame:
     """Each zone's highest loads among the times that have weather; ties go to the earlier time."""
+    means = {"avg_temp_c": ("temp_c", _TEMPERATURE), "avg_humidity": ("humidity", DecimalType(5, 0))}
     conditions = weather.groupBy(ZONE, TS).agg(
-        exact_mean(F.col("temp_c"), _TEMPERATURE).alias("avg_temp_c"),
-        exact_mean(F.col("humidity"), DecimalType(5, 0)).alias("avg_humidity"),
+        *[F.sum(name).alias(f"sum_{name}") for name, _ in means.values()],
+        *[F.count(name).alias(f"n_{name}") for name, _ in means.values()],
     )
     observed = demand.select(ZONE, TS, LOAD).join(conditions, [ZONE, TS])
     peaks = top_per_group(observed, [ZONE], [F.desc(LOAD), TS], limit, "peak_rank")
-    return peaks.select(ZONE, "peak_rank", TS, LOAD, "avg_temp_c", "avg_humidity")
+    # Exact division is slow, so it is left until only the peaks remain.
+    for mean, (name, kind) in means.items():
+        peaks = peaks.withColumn(mean, exact_ratio(F.col(f"sum_{name}"), F.col(f"n_{name}"), kind))
+    return peaks.select(ZONE, "peak_rank", TS, LOAD, *means)

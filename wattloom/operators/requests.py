@@ -7,7 +7,7 @@ explicit null differ only there.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +44,10 @@ def once_each(log: DataFrame, key: str = REQUEST) -> DataFrame:
 
 
 def _with_body(log: DataFrame) -> DataFrame:
-    """Each request once, with its payload parsed as ``body``. A DELETE's payload is ignored."""
+    """Each request once, with its payload as ``body``, null unless it is an object. A DELETE's payload is ignored."""
     json.allow_repeated_names(log.sparkSession)
     payload = F.when(F.col("verb") == "DELETE", "{}").otherwise(F.col("payload"))
-    return compute_once(once_each(log.select(*RAW_COLUMNS)), {"body": json.parse_strict(payload)})
+    return compute_once(once_each(log.select(*RAW_COLUMNS)), {"body": json.as_object(json.parse_strict(payload))})
 
 
 def _verdicts(requests: DataFrame, faults: dict[str, Column], values: dict[str, Column]) -> DataFrame:
@@ -59,14 +59,14 @@ def _verdicts(requests: DataFrame, faults: dict[str, Column], values: dict[str,
 def validate_record_requests(log: DataFrame) -> DataFrame:
     """Judge writes to demand records. A POST names its key in the payload, as ``timestamp`` or else ``ts``."""
     body, is_post = F.col("body"), F.col("verb") == "POST"
-    posted_key = json.convert(F.coalesce(json.member(body, "timestamp"), json.member(body, TS)), "string")
-    sent = {name: json.member(body, name) for name in DEMAND_MEASURES}
+    posted_key = json.convert(F.coalesce(body["timestamp"], body[TS]), "string")
+    sent = {name: body[name] for name in DEMAND_MEASURES}
     typed = {name: json.as_number(value, AMOUNT.simpleString()) for name, value in sent.items()}
     key = parse_utc(F.when(is_post, posted_key).otherwise(F.col("record_key")))
     requests = _with_body(log).withColumns({TS: key} | typed)
     faults = {
         "bad_verb": ~F.col("verb").isin(*VERBS),
-        "bad_json": ~json.is_object(body),
+        "bad_json": body.isNull(),
         "bad_time": F.col(TS).isNull(),
         "missing_load": F.is_variant_null(sent[LOAD]) | (is_post & sent[LOAD].isNull()),
         "bad_value": any_of(~json.is_empty(value) & F.col(name).isNull() for name, value in sent.items()),
@@ -79,32 +79,39 @@ def _is_number_or_empty(value: Column) -> Column:
     return json.is_empty(value) | json.is_number(value)
 
 
-def _holds_numbers(value: Column, names: Iterable[str]) -> Column:
-    return json.is_object(value) & all_of(_is_number_or_empty(json.member(value, name)) for name in names)
+def _holds_numbers(members: Column, names: Iterable[str]) -> Column:
+    return members.isNotNull() & all_of(_is_number_or_empty(members[name]) for name in names)
 
 
-def _is_observation(value: Column) -> Column:
-    city = json.member(value, "city")
-    return _holds_numbers(value, WEATHER_MEASURES) & (json.is_empty(city) | json.is_text(city))
+def _is_observation(members: Column) -> Column:
+    return _holds_numbers(members, WEATHER_MEASURES) & (json.is_empty(members["city"]) | json.is_text(members["city"]))
+
+
+def _all(elements: Column, fits: Callable[[Column], Column]) -> Column:
+    """Whether there is an array and every element of it fits."""
+    return F.coalesce(F.forall(elements, fits), F.lit(False))
 
 
 def validate_document_requests(log: DataFrame) -> DataFrame:
     """Judge writes to documents. A hexadecimal id is well-formed but names no document: its key is null."""
     body, is_post = F.col("body"), F.col("verb") == "POST"
-    sent = {name: json.member(body, name) for name in DOCUMENT_FIELDS}
-    times = {TS: json.as_instant(sent["timestamp"]), "_addressed": parse_utc(F.col("record_key"))}
-    outputs = F.map_values(json.convert(sent["generation"], "map<string,variant>"))
-    observations = json.convert(sent["weather"], "array<variant>")
+    sent = {name: body[name] for name in DOCUMENT_FIELDS}
+    parts = {
+        TS: json.as_instant(sent["timestamp"]),
+        "_addressed": parse_utc(F.col("record_key")),
+        "_demand": json.as_object(sent["demand"]),
+    }
+    outputs = F.map_values(json.as_object(sent["generation"]))
     fits = {
         "timestamp": F.col(TS).isNotNull(),
-        "demand": _holds_numbers(sent["demand"], DEMAND_MEASURES),
-        "generation": json.is_empty(sent["generation"]) | (outputs.isNotNull() & F.forall(outputs, _is_number_or_empty)),
-        "weather": observations.isNotNull() & F.forall(observations, _is_observation),
+        "demand": _holds_numbers(F.col("_demand"), DEMAND_MEASURES),
+        "generation": json.is_empty(sent["generation"]) | _all(outputs, _is_number_or_empty),
+        "weather": _all(F.transform(json.as_array(sent["weather"]), json.as_object), _is_observation),
     }
     faults = {
         "bad_verb": ~F.col("verb").isin(*VERBS),
         "bad_id": ~is_post & F.col("_addressed").isNull() & ~is_object_id(F.col("record_key")),
-        "bad_json": ~json.is_object(body),
+        "bad_json": body.isNull(),
         "missing_field": is_post & (sent["timestamp"].isNull() | sent["demand"].isNull()),
         "bad_value": any_of(sent[name].isNotNull() & ~fit for name, fit in fits.items()),
     }
@@ -114,7 +121,7 @@ def validate_document_requests(log: DataFrame) -> DataFrame:
         TS: F.col(TS),
         **{name: json.convert(sent[name], kind.simpleString()) for name, kind in _NESTED_TYPES.items()},
     }
-    return _verdicts(_with_body(log).withColumns(times), faults, values)
+    return _verdicts(_with_body(log).withColumns(parts), faults, values)
 
 
 def invalid_requests(validated: DataFrame) -> DataFrame:

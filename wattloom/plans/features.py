@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wattloom.jobs import features as jobs
 from wattloom.models import folds, neural
 from wattloom.models.experiment import Experiment
 from wattloom.operators import features
@@ -12,7 +12,7 @@ from wattloom.operators.features import SPLIT
 from wattloom.runtime import materialize, scratch_folder
 from wattloom.schema import FEEDS, LOAD, SEQ, TS, ZONE
 from wattloom.sources.history import newest_answers, parse_history
-from wattloom.sources.tables import publish_tables, read_table, read_tables
+from wattloom.sources.tables import read_table, read_tables
 
 
 def load_feature_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,10 +26,8 @@ def experiment_feature_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Load and features as z-scores of the training rows. The figures for scaling back are written as ``scaler``."""
-    experiment = Experiment.on_feeds(*read_tables(spark, folder, *FEEDS))
-    publish_tables({"scaler": experiment.scaler.to_frame(spark)}, scratch_folder(spark, "scaler"))
-    return experiment.scaler.transform(experiment.frame).select(SEQ, ZONE, TS, SPLIT, LOAD, *experiment.features)
+    """Load and features as z-scores of the training rows."""
+    return jobs.standardize(spark, folder, scratch_folder(spark, "scaler"))
 
 
 def sequence_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,11 +44,8 @@ def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trailing_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each zone's last nine days by the hour. Zones with too few records are written as ``refused_zones``."""
-    hours = materialize(features.recent_hours(read_table(spark, folder, "energy_demand")), "recent-hours")
-    refused = hours.where("is_short").groupBy(ZONE).agg(F.sum("n_records").alias("n_records"))
-    publish_tables({"refused_zones": refused}, scratch_folder(spark, "refused-zones"))
-    return hours.where(~F.col("is_short")).select(ZONE, TS, "n_records", LOAD)
+    """The last nine days, by the hour, of each zone that has more than a week of records in them."""
+    return jobs.trailing_history(spark, folder, scratch_folder(spark, "history"))
 
 
 def next_hour_features(spark: SparkSession, folder: str) -> DataFrame:

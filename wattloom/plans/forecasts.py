@@ -12,7 +12,7 @@ from wattloom.operators import scores
 from wattloom.plans.features import load_feature_frame
 from wattloom.runtime import scratch_folder
 from wattloom.schema import FEEDS
-from wattloom.sources.tables import publish_tables, read_table, read_tables
+from wattloom.sources.tables import read_table, read_tables
 
 
 def _experiment(spark: SparkSession, folder: str) -> Experiment:
@@ -44,14 +44,9 @@ def ridge_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ridge_grid_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold and holdout errors of each ridge penalty. The best model, refitted, is written as ``model``."""
-    experiment = _experiment(spark, folder)
-    ridge = linear.tune_ridge(experiment)
-    publish_tables({"model": linear.model_table(experiment, ridge.best_model)}, scratch_folder(spark, "ridge"))
-    alpha, trials = F.col("alpha"), ridge.search.to_frame(spark)
-    test_mae = F.coalesce(*[F.when(alpha == value, error) for value, error in ridge.test_errors.items()], F.lit(None))
-    errors = trials.drop("alpha", "is_best").columns
-    return trials.select(alpha.cast("decimal(4,1)"), *errors, test_mae.cast("double").alias("test_mae"), "is_best")
+    """Fold and holdout errors of each ridge penalty."""
+    trials = experiments.search_ridge(spark, folder, scratch_folder(spark, "ridge"))
+    return trials.withColumn("alpha", F.col("alpha").cast("decimal(4,1)"))
 
 
 def knn_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,8 +98,7 @@ def compare_forecast_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_ridge_models(spark: SparkSession, folder: str) -> DataFrame:
     """A small linear model for every zone, as a table of coefficients."""
-    models = linear.zone_models(load_feature_frame(spark, folder))
-    return publish_tables({"zone_models": models}, scratch_folder(spark, "zone-models"))["zone_models"]
+    return experiments.fit_zone_models(spark, folder, scratch_folder(spark, "zone-models"))
 
 
 def day_ahead_rollout(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.jobs import changes as jobs
+from wattloom.jobs.reads import answer_pages, answer_ranges
 from wattloom.operators import changes, reads
 from wattloom.operators.documents import with_generation_entries
-from wattloom.operators.quarantine import set_aside
 from wattloom.runtime import scratch_folder
 from wattloom.schema import DEMAND_MEASURES, REASON, REQUEST, TS, ZONE
-from wattloom.sources.tables import publish_tables, read_table, read_tables
+from wattloom.sources.tables import read_table, read_tables
 
 
 def _validated(spark: SparkSession, folder: str, log: str) -> DataFrame:
@@ -19,7 +19,8 @@ def _validated(spark: SparkSession, folder: str, log: str) -> DataFrame:
 
 def validate_record_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Each write to a demand record, parsed, or with the reason why it is invalid."""
-    return _validated(spark, folder, "record_requests").select(REQUEST, ZONE, REASON, TS, *DEMAND_MEASURES, "set_fields")
+    validated = _validated(spark, folder, "record_requests")
+    return validated.select(REQUEST, ZONE, REASON, TS, *DEMAND_MEASURES, "set_fields")
 
 
 def validate_document_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +30,8 @@ def validate_document_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to each write to a demand record: its status and the record as it then stood."""
-    return changes.record_outcomes(_validated(spark, folder, "record_requests"), read_table(spark, folder, "energy_demand"))
+    validated = _validated(spark, folder, "record_requests")
+    return changes.record_outcomes(validated, read_table(spark, folder, "energy_demand"))
 
 
 def document_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,34 +42,18 @@ def document_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_record_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The demand table after all writes, with the generation and weather rows that each record has left."""
-    return jobs.apply_record_requests(spark, folder, scratch_folder(spark, "changed-tables"))
+    return jobs.apply_record_requests(spark, folder, scratch_folder(spark, "tables"))
 
 
 def apply_document_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The documents after all writes."""
-    return with_generation_entries(jobs.apply_document_requests(spark, folder, scratch_folder(spark, "changed-documents")))
+    return with_generation_entries(jobs.apply_document_requests(spark, folder, scratch_folder(spark, "documents")))
 
 
 def _log_and_table(spark: SparkSession, folder: str, store: str) -> list[DataFrame]:
     return read_tables(spark, folder, "read_requests", reads.STORE_TABLES[store])
 
 
-def _quarantined(requests: DataFrame) -> DataFrame:
-    refused = set_aside(requests, "read_requests")
-    publish_tables({"quarantine": refused}, scratch_folder(requests.sparkSession, "refused-reads"))
-    return requests
-
-
-def _ranges(spark: SparkSession, folder: str, store: str) -> DataFrame:
-    log, table = _log_and_table(spark, folder, store)
-    return reads.answer_ranges(_quarantined(reads.range_requests(log, store)), table, store)
-
-
-def _pages(spark: SparkSession, folder: str, store: str) -> DataFrame:
-    log, table = _log_and_table(spark, folder, store)
-    return reads.answer_pages(_quarantined(reads.page_requests(log, store)), table, store)
-
-
 def lookup_records(spark: SparkSession, folder: str) -> DataFrame:
     """The answers to all reads of one demand record, by key or as the newest."""
     return reads.lookup(*_log_and_table(spark, folder, "records"), "records")
@@ -80,19 +66,19 @@ def lookup_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def range_records(spark: SparkSession, folder: str) -> DataFrame:
     """The demand records inside each requested time range."""
-    return _ranges(spark, folder, "records")
+    return answer_ranges(spark, folder, scratch_folder(spark, "ranges"), "records")
 
 
 def range_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents inside each requested time range."""
-    return with_generation_entries(_ranges(spark, folder, "documents"))
+    return with_generation_entries(answer_ranges(spark, folder, scratch_folder(spark, "ranges"), "documents"))
 
 
 def page_records(spark: SparkSession, folder: str) -> DataFrame:
     """The demand records on each requested page."""
-    return _pages(spark, folder, "records")
+    return answer_pages(spark, folder, scratch_folder(spark, "pages"), "records")
 
 
 def page_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents on each requested page."""
-    return with_generation_entries(_pages(spark, folder, "documents"))
+    return with_generation_entries(answer_pages(spark, folder, scratch_folder(spark, "pages"), "documents"))

@@ -32,7 +32,8 @@ WITH frame AS (
     FROM frame
 ), correlations AS (
     SELECT zone_id, list(r ORDER BY pair_no) AS r
-    FROM (SELECT zone_id, pair_no, if(regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0, corr(x, y), NULL) AS r FROM pairs GROUP BY ALL)
+    FROM (SELECT zone_id, pair_no, if(regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0, corr(x, y), NULL) AS r
+        FROM pairs GROUP BY ALL)
     GROUP BY zone_id
 )
 SELECT shape.*, low_hour, peak_hour, trend_mw_per_year, r[1] AS autocorr_1, r[2] AS autocorr_24, r[3] AS autocorr_168,

@@ -9,6 +9,7 @@ FROM energy
 GROUP BY zone_id
 UNION ALL
 SELECT 'weather_feed', zone_id, count(*),
-    count(*) - count(DISTINCT (readings, city_name, wind_deg, weather_id, weather_main, weather_description, weather_icon))
+    count(*) - count(DISTINCT (readings, city_name, wind_deg,
+        weather_id, weather_main, weather_description, weather_icon))
 FROM weather JOIN weather_feed USING (ingest_seq)
 GROUP BY zone_id

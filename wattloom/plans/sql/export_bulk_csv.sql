@@ -10,6 +10,7 @@ WITH facts AS (
     FROM weather_observations
 )
 SELECT table_name, concat(
-    zone_id, ',', replace(strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%d %H:%M:%S.%f'), '.000000', ''), '+00:00,', rest
+    zone_id, ',', replace(strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%d %H:%M:%S.%f'), '.000000', ''),
+    '+00:00,', rest
 ) AS csv_line
 FROM facts

@@ -5,7 +5,8 @@ WITH outputs AS (
     GROUP BY ALL
 ), observations AS (
     SELECT zone_id, ts,
-        list(struct_pack(city := city_name, temp_c, pressure, humidity, wind_speed, clouds_all) ORDER BY city_name) AS seen
+        list(struct_pack(city := city_name, temp_c, pressure, humidity, wind_speed, clouds_all) ORDER BY city_name)
+            AS seen
     FROM clean_weather
     GROUP BY ALL
 )

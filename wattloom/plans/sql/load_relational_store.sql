@@ -13,7 +13,8 @@ WITH offered AS (
     FROM clean_weather
 ), rounded AS (
     SELECT *, if(place = 2, round(cell, 2), round(cell, 1)::DECIMAL(38, 2)) AS amount
-    FROM (SELECT *, unnest(cells)::DECIMAL(38, 8) AS cell, unnest(places) AS place, unnest(limits) AS bound FROM offered)
+    FROM (SELECT *, unnest(cells)::DECIMAL(38, 8) AS cell, unnest(places) AS place, unnest(limits) AS bound
+        FROM offered)
 ), sound AS (
     SELECT table_name, zone_id, ts, sum(amount) AS total,
         bool_and(is_whole AND coalesce(abs(amount) < bound, true)) AS is_sound

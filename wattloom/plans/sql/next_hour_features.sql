@@ -9,7 +9,8 @@ WITH zones AS (
     GROUP BY zone_id
     HAVING count(*) >= 168
 )
-SELECT zones.*, CASE WHEN n_records <= 168 THEN 'short_history' WHEN t IS NULL THEN 'incomplete' ELSE 'ok' END AS status,
+SELECT zones.*,
+    CASE WHEN n_records <= 168 THEN 'short_history' WHEN t IS NULL THEN 'incomplete' ELSE 'ok' END AS status,
     loads[1] AS load_lag1, loads[24] AS load_lag24, loads[168] AS load_lag168,
     list_avg(loads[:24]) AS load_ma24, list_avg(loads[:168]) AS load_ma168, (isodow(t) > 5)::INT AS is_weekend,
     sin(2 * pi() * hour(t) / 24) AS hour_sin, cos(2 * pi() * hour(t) / 24) AS hour_cos,

@@ -1,9 +1,11 @@
 WITH cells AS (
     SELECT 'energy_feed' AS table_name, *
-    FROM (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM energy_feed) UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM energy_feed)
+        UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'weather_feed', *
-    FROM (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM weather_feed) UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM weather_feed)
+        UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
 ), counted AS (
     SELECT table_name, column_name,
         CASE cell[1] WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(cell[1]) END AS column_type,

@@ -4,7 +4,8 @@ WITH kept AS (
     QUALIFY ingest_seq = min(ingest_seq) OVER (PARTITION BY zone_id, ts)
 ), pairs AS (
     SELECT zone_id, unnest(['load', 'solar', 'wind', 'price']) AS quantity,
-        unnest([total_load_forecast, forecast_solar_day_ahead, forecast_wind_onshore_day_ahead, price_day_ahead]) AS told,
+        unnest([total_load_forecast, forecast_solar_day_ahead, forecast_wind_onshore_day_ahead, price_day_ahead])
+            AS told,
         unnest([total_load_actual, generation_solar, generation_wind_onshore, price_actual]) AS actual
     FROM kept
 )

@@ -11,7 +11,8 @@ WITH spans AS (
             FOR x IN [demand.total_load_actual, demand.price_actual, demand.price_day_ahead]] AS d
     FROM stored_documents doc
 )
-SELECT zone_id, ts, CASE WHEN d IS NULL THEN 'only_record' WHEN r IS NULL THEN 'only_document' ELSE 'differs' END AS kind,
+SELECT zone_id, ts,
+    CASE WHEN d IS NULL THEN 'only_record' WHEN r IS NULL THEN 'only_document' ELSE 'differs' END AS kind,
     [field FOR field IN [
         if(moved, 'ts', NULL),
         if(r[1] IS DISTINCT FROM d[1], 'total_load_actual', NULL),

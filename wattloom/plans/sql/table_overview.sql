@@ -3,7 +3,8 @@ WITH sizes(table_name, n_rows, n_columns, earliest, latest) AS (
     SELECT 'energy_feed', count(*), (SELECT count(*) FROM (DESCRIBE energy_feed)), epoch_us(min(ts)), epoch_us(max(ts))
     FROM energy_feed LEFT JOIN readable_times ON time_iso = time_text
     UNION ALL
-    SELECT 'weather_feed', count(*), (SELECT count(*) FROM (DESCRIBE weather_feed)), epoch_us(min(ts)), epoch_us(max(ts))
+    SELECT 'weather_feed', count(*), (SELECT count(*) FROM (DESCRIBE weather_feed)),
+        epoch_us(min(ts)), epoch_us(max(ts))
     FROM weather_feed LEFT JOIN readable_times ON dt_iso = time_text
     UNION ALL
     SELECT 'cities', count(*), (SELECT count(*) FROM (DESCRIBE cities)), NULL, NULL FROM cities

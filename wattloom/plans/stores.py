@@ -17,7 +17,8 @@ def load_relational_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_document_store(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feeds into nested documents, one per zone and time; gives the documents."""
-    return documents.with_generation_entries(stores.load_document_store(spark, folder, scratch_folder(spark, "documents")))
+    stored = stores.load_document_store(spark, folder, scratch_folder(spark, "documents"))
+    return documents.with_generation_entries(stored)
 
 
 def refresh_stores_and_reports(spark: SparkSession, folder: str) -> DataFrame:

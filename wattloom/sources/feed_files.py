@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,9 +80,10 @@ def _read_feed(
             raise ValueError(f"{paths[0]} lacks the headers {', '.join(absent)}")
         needs_order = cells[SEQ] is None
         text = spark.read.schema(", ".join(f"c{index} string" for index in range(len(header)))).csv(
-            [literal_path(file) for file in paths], multiLine=multi_line or needs_order, **CSV_DIALECT
+            [literal_path(unquote(file)) for file in paths], multiLine=multi_line or needs_order, **CSV_DIALECT
         )
-        typed = [(stand_ins[name] if cell is None else cell).try_cast(types[name]).alias(name) for name, cell in cells.items()]
+        found = stand_ins | {name: cell for name, cell in cells.items() if cell is not None}
+        typed = [found[name].try_cast(kind).alias(name) for name, kind in types.items()]
         return _in_file_order(text, typed, file_numbers).select(*types) if needs_order else text.select(*typed)
 
     feed = stack(read_layout(header, paths) for header, paths in layouts.items())
@@ -93,7 +95,7 @@ def _read_feed(
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The files under a path, grouped by the names in their first line. Empty files are left out."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    numbered = lines.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("id"))
+    numbered = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS id")
     layouts: dict[tuple[str, ...], list[str]] = {}
     for file, line in sorted(numbered.groupBy("file").agg(F.min_by("value", "id")).collect()):
         layouts.setdefault(tuple(next(csv.reader([line]))), []).append(file)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,9 +13,9 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def literal_path(uri: str) -> str:
-    """A file's URI as a path that Spark's readers take literally, not as a pattern."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+def literal_path(path: str) -> str:
+    """A pattern that matches only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,12 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted; none if there is no such folder."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def last_name(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The greatest name in a folder that starts with the prefix. Hadoop sorts the matches, however many they are."""
+    system, pattern = _locate(spark, f"{literal_path(folder)}/{prefix}*")
+    matches = system.globStatus(pattern)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def create_empty(spark: SparkSession, path: str) -> None:

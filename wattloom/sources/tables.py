@@ -56,7 +56,7 @@ def write_table(df: DataFrame, version: str, name: str) -> DataFrame:
         return spark.read.schema(df.schema).parquet(path)
     by_year = df.withColumn(YEAR, utc_year(F.col(TS)))
     write_parquet(by_year.sortWithinPartitions(YEAR, *PRIMARY_KEYS[name]), path, [YEAR])
-    if not any(entry.startswith(YEAR) for entry in files.list_names(spark, path)):
+    if files.last_name(spark, path, YEAR) is None:
         # A partitioned write of no rows leaves no file, and so no schema for later readers.
         write_parquet(spark.createDataFrame([], df.drop(YEAR).schema), f"{path}/{YEAR}=0")
     return spark.read.schema(by_year.schema).parquet(path)

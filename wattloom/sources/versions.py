@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -18,23 +19,33 @@ from wattloom.sources import files
 MARKERS = "_published"
 
 
-def published_versions(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The path of every completed version, by number."""
-    names = files.list_names(spark, f"{folder}/{MARKERS}")
-    return {int(name[1:].partition("-")[0]): f"{folder}/{name}" for name in names if name.startswith("v")}
+class Version(NamedTuple):
+    number: int
+    path: str
+
+
+def _prefix(number: int | None) -> str:
+    return "v" if number is None else f"v{number:010d}-"
+
+
+def find_version(spark: SparkSession, folder: str, number: int | None = None) -> Version | None:
+    """The completed version with a number, by default the newest; None if there is none."""
+    name = files.last_name(spark, f"{folder}/{MARKERS}", _prefix(number))
+    return None if name is None else Version(int(name[1:].partition("-")[0]), f"{folder}/{name}")
 
 
 def current_version(spark: SparkSession, folder: str) -> str:
     """Where a folder's contents lie: its newest completed version, or the folder itself if it has none."""
-    versions = published_versions(spark, folder)
-    return versions[max(versions)] if versions else folder
+    newest = find_version(spark, folder)
+    return newest.path if newest else folder
 
 
 @contextmanager
 def publish(spark: SparkSession, folder: str, number: int | None = None) -> Iterator[str]:
     """Give a fresh path to write into, and make it a version of the folder if the block completes."""
     if number is None:
-        number = max(published_versions(spark, folder), default=0) + 1
-    name = f"v{number:010d}-{uuid.uuid4().hex[:12]}"
+        newest = find_version(spark, folder)
+        number = newest.number + 1 if newest else 1
+    name = _prefix(number) + uuid.uuid4().hex[:12]
     yield f"{folder}/{name}"
     files.create_empty(spark, f"{folder}/{MARKERS}/{name}")

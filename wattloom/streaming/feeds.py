@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.functions.timestamps import hour_start
-from wattloom.operators.cleaning import blank_outliers, energy_readings, in_celsius, weather_readings
+from wattloom.operators.cleaning import (
+    PARSED_TIME,
+    blank_outliers,
+    energy_readings,
+    in_celsius,
+    weather_readings,
+    with_parsed_time,
+)
 from wattloom.operators.quarantine import unplaced_weather, unreadable_rows
 from wattloom.operators.rows import drop_null, first_per_key
-from wattloom.schema import CITY, LOAD, RECORD_KEY, SEQ, TS, WEATHER_MEASURES, ZONE
+from wattloom.schema import CITY, LOAD, RECORD_KEY, SEQ, TIME_TEXT, TS, WEATHER_MEASURES, ZONE
 from wattloom.streaming.deliveries import start
 from wattloom.streaming.tables import BATCH, QUARANTINE, StreamTable, latest_revision, sharing_keys
 
@@ -19,9 +26,13 @@ def _add_up(hours: DataFrame) -> DataFrame:
     return hours.groupBy(ZONE, TS).agg(F.sum("n_readings").alias("n_readings"), F.sum("total").alias("total"))
 
 
+def _first_numbered(readings: DataFrame) -> DataFrame:
+    return first_per_key(readings, [ZONE, CITY, TS], SEQ)
+
+
 _HOURS = StreamTable("hourly_load", _add_up)
-_LOADS = StreamTable("loads", lambda rows: first_per_key(rows, RECORD_KEY, SEQ))
-_WEATHER = StreamTable("weather", lambda rows: first_per_key(rows, [ZONE, CITY, TS], SEQ))
+_WEATHER = StreamTable("weather", _first_numbered)
+_READINGS = StreamTable("readings", _first_numbered)
 _MATCHED = StreamTable("load_with_weather", latest_revision(RECORD_KEY))
 
 
@@ -30,11 +41,11 @@ def start_hourly_load(energy_feed: DataFrame, output: str, every: str | None = N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         readings = drop_null(energy_readings(batch, [LOAD]), [TS, LOAD])
-        hour = hour_start(F.col(TS)).alias(TS)
-        _HOURS.add(readings.select(ZONE, hour, F.lit(1).alias("n_readings"), F.col(LOAD).alias("total")), output, batch_id)
+        parts = {TS: hour_start(F.col(TS)), "n_readings": F.lit(1), "total": F.col(LOAD)}
+        _HOURS.add(readings.withColumns(parts).select(ZONE, *parts), output, batch_id)
         QUARANTINE.add(unreadable_rows(batch, "energy_feed"), output, batch_id)
 
-    return start(energy_feed, handle, output, every)
+    return start(with_parsed_time(energy_feed, "energy_feed"), handle, output, every)
 
 
 def read_hourly_load(spark: SparkSession, output: str) -> DataFrame:
@@ -54,7 +65,7 @@ def start_weather_intake(weather_feed: DataFrame, output: str, every: str | None
         _WEATHER.add(_observations(batch), output, batch_id)
         QUARANTINE.add(unplaced_weather(batch), output, batch_id)
 
-    return start(weather_feed, handle, output, every)
+    return start(with_parsed_time(weather_feed, "weather_feed"), handle, output, every)
 
 
 def read_weather_intake(spark: SparkSession, output: str) -> DataFrame:
@@ -67,30 +78,35 @@ def start_load_with_weather(
     """Keep each load reading matched with its zone's mean weather, whichever of them arrives first.
 
     Spark's own join of two streams could emit a reading without weather only by declaring later weather too
-    late. Here both sides are kept as tables, and each batch matches anew the times that it touches.
+    late. Here both sides go into one table, a load being the reading without a city, and each batch matches
+    anew the times that it touches.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        energy, weather = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("energy", "weather"))
+        energy, weather = (batch.where(F.col("feed") == name).select(side.columns) for name, side in sides.items())
         loads = drop_null(energy_readings(energy, [LOAD]), [TS])
         observations = _observations(weather).select(ZONE, CITY, TS, SEQ, "temp_c", "humidity")
-        _LOADS.add(loads, output, batch_id)
-        _WEATHER.add(observations, output, batch_id)
+        _READINGS.add(observations.unionByName(loads, allowMissingColumns=True), output, batch_id)
         QUARANTINE.add(unreadable_rows(energy, "energy_feed").unionByName(unplaced_weather(weather)), output, batch_id)
-        touched = sharing_keys(loads.select(ZONE, TS).union(observations.select(ZONE, TS)), RECORD_KEY)
-        matched = _match(_LOADS.read(spark, output, touched), _WEATHER.read(spark, output, touched))
+        touched = sharing_keys(batch.select(ZONE, F.col(PARSED_TIME).alias(TS)), RECORD_KEY)
+        matched = _match(_READINGS.read(batch.sparkSession, output, touched))
         _MATCHED.add(matched.withColumn(BATCH, F.lit(batch_id)), output, batch_id)
 
-    sides = energy_feed.select(F.struct("*").alias("energy")), weather_feed.select(F.struct("*").alias("weather"))
-    return start(sides[0].unionByName(sides[1], allowMissingColumns=True), handle, output, every)
+    feeds = {"energy_feed": energy_feed.select(SEQ, ZONE, TIME_TEXT["energy_feed"], LOAD), "weather_feed": weather_feed}
+    sides = {name: with_parsed_time(feed, name) for name, feed in feeds.items()}
+    first, second = (side.withColumn("feed", F.lit(name)) for name, side in sides.items())
+    return start(first.unionByName(second, allowMissingColumns=True), handle, output, every)
 
 
-def _match(loads: DataFrame, observations: DataFrame) -> DataFrame:
-    means = observations.groupBy(ZONE, TS).agg(
-        F.count("*").alias("n_cities"), F.avg("temp_c").alias("avg_temp_c"), F.avg("humidity").alias("avg_humidity")
+def _match(readings: DataFrame) -> DataFrame:
+    times = readings.groupBy(ZONE, TS).agg(
+        F.bool_or(F.col(CITY).isNull()).alias("has_reading"),
+        F.max(LOAD).alias(LOAD),
+        F.count(CITY).alias("n_cities"),
+        F.avg("temp_c").alias("avg_temp_c"),
+        F.avg("humidity").alias("avg_humidity"),
     )
-    return loads.select(ZONE, TS, LOAD).join(means, [ZONE, TS], "left").fillna(0, ["n_cities"])
+    return times.where("has_reading").drop("has_reading")
 
 
 def read_load_with_weather(spark: SparkSession, output: str) -> DataFrame:
