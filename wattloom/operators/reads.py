@@ -17,7 +17,7 @@ from wattloom.operators.documents import DOCUMENT_COLUMNS, DOCUMENT_ORDER
 from wattloom.operators.requests import once_each
 from wattloom.operators.rows import compute_once, top_per_group
 from wattloom.operators.series import Series, number_rows, running_total
-from wattloom.operators.skew import attach, balanced_join
+from wattloom.operators.skew import attach, balanced_join, broadcast_if_small
 from wattloom.runtime import materialize
 from wattloom.schema import REASON, REQUEST, TABLES, TS, ZONE
 
@@ -52,8 +52,9 @@ def lookup(log: DataFrame, table: DataFrame, store: str) -> DataFrame:
     )
     # Requests without a key would otherwise all be shuffled to one task.
     keyed, keyless = wanted.where("_key IS NOT NULL"), wanted.where("_key IS NULL")
-    rows = table.select(*_COLUMNS[store], F.col(key).alias("_key"))
-    found = balanced_join(keyed, rows, [ZONE, "_key"], "left").unionByName(keyless, allowMissingColumns=True)
+    on = [ZONE, "_key"]
+    rows = table.select(*_COLUMNS[store], F.col(key).alias("_key")).join(keyed.select(*on).distinct(), on, "left_semi")
+    found = balanced_join(keyed, rows, on, "left").unionByName(keyless, allowMissingColumns=True)
     status = first_label({"invalid": ~F.col("_well_formed"), "not_found": F.col(key).isNull(), "ok": F.lit(True)})
     return found.select(REQUEST, ZONE, status.alias("status"), *_COLUMNS[store][1:])
 
@@ -84,7 +85,7 @@ def page_requests(log: DataFrame, store: str) -> DataFrame:
 
 def answer_ranges(requests: DataFrame, table: DataFrame, store: str) -> DataFrame:
     """Every row between the two times of each valid request, both included, with ``row_no`` from 1."""
-    return _fetch(_runs_of_ranges(requests.where(F.col(REASON).isNull()), table), table, store)
+    return _fetch(_runs_of_ranges(requests.where(F.col(REASON).isNull()), table, store), table, store)
 
 
 def answer_pages(requests: DataFrame, table: DataFrame, store: str) -> DataFrame:
@@ -93,7 +94,7 @@ def answer_pages(requests: DataFrame, table: DataFrame, store: str) -> DataFrame
     if store == "documents":
         return _fetch(_runs_of_pages(valid), table, store)
     is_range = F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
-    runs = _runs_of_pages(valid.where(~is_range)).unionByName(_runs_of_ranges(valid.where(is_range), table))
+    runs = _runs_of_pages(valid.where(~is_range)).unionByName(_runs_of_ranges(valid.where(is_range), table, store))
     return _fetch(runs, table, store)
 
 
@@ -102,16 +103,17 @@ def _runs_of_pages(requests: DataFrame) -> DataFrame:
     return requests.select(REQUEST, ZONE, skipped.alias("_skipped"), (skipped + F.col("page_limit")).alias("_last"))
 
 
-def _runs_of_ranges(requests: DataFrame, table: DataFrame) -> DataFrame:
+def _runs_of_ranges(requests: DataFrame, table: DataFrame, store: str) -> DataFrame:
     """Sort both ends of every range in among the table's times, and count the rows that precede each end."""
     opens, row, closes = 0, 1, 2
     ends = requests.where("start_ts <= end_ts").selectExpr(
         REQUEST, ZONE, f"stack(2, start_ts, {opens}, end_ts, {closes}) AS ({TS}, _kind)"
     )
-    times = table.select(ZONE, TS, F.lit(row).alias("_kind"))
+    times = table.select(ZONE, *_ORDER[store], F.lit(row).alias("_kind"))
     kind = F.col("_kind")
     merged = ends.unionByName(times, allowMissingColumns=True).withColumn("_rows", (kind == row).cast("long"))
-    counted = running_total(Series.of(merged, [ZONE], [TS, "_kind", REQUEST]), "_rows", "_preceding").rows
+    order = [TS, "_kind", REQUEST, *_ORDER[store][1:]]
+    counted = running_total(Series.of(merged, [ZONE], order), "_rows", "_preceding").rows
     runs = counted.where(kind != row).groupBy(REQUEST, ZONE).agg(
         F.min("_preceding").alias("_skipped"), F.max("_preceding").alias("_last")
     )
@@ -127,6 +129,9 @@ def _fetch(runs: DataFrame, table: DataFrame, store: str) -> DataFrame:
     number, skipped, last = F.col("_number"), F.col("_skipped"), F.col("_last")
     rows = number_rows(Series.of(table.select(*_COLUMNS[store]), [ZONE], _ORDER[store]), "_number").to_frame()
     wanted = runs.withColumn("_chunk", F.explode(F.sequence(chunk(skipped), chunk(last - 1))))
-    met = balanced_join(wanted, rows.withColumn("_chunk", chunk(number - 1)), [ZONE, "_chunk"])
+    chunks, on = rows.withColumn("_chunk", chunk(number - 1)), [ZONE, "_chunk"]
+    # Spark's size estimate ignores the explosion, so it is not left to decide on a broadcast.
+    few = broadcast_if_small(wanted)
+    met = balanced_join(wanted, chunks.hint("merge"), on) if few is None else chunks.join(few, on)
     inside = met.where((number > skipped) & (number <= last))
     return inside.select(REQUEST, (number - skipped).alias("row_no"), *_COLUMNS[store])

@@ -92,15 +92,20 @@ def balanced_cogroup(many: DataFrame, few: DataFrame, on: Sequence[str], min_tas
     return by_group(many, keys, min_tasks).cogroup(by_group(few.toDF(*few.columns), keys, min_tasks))
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame | None:
+    """The rows, computed once and ready to be broadcast, or None if they turn out too many or too large."""
+    max_rows = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    head = df.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > _MAX_BROADCAST_BYTES:
+        return None
+    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+
+
 def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts to a table that is usually small, such as one row per zone.
 
     The lookup is broadcast if it is measured to be small, which spares the facts a shuffle.
     Beyond that the result is the same, from a balanced shuffle join.
     """
-    spark = facts.sparkSession
-    max_rows = int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > _MAX_BROADCAST_BYTES:
-        return balanced_join(facts, lookup, on, how)
-    return facts.join(F.broadcast(spark.createDataFrame(head, lookup.schema)), list(on), how)
+    small = broadcast_if_small(lookup)
+    return balanced_join(facts, lookup, on, how) if small is None else facts.join(small, list(on), how)
