@@ -65,7 +65,7 @@ def small_forest(experiment: Experiment, max_depth: int | None = None) -> forest
 )
 def test_holdout_loads_never_influence_a_model(experiment, predict):
     spoiled = F.when(F.col("split_name") == "test", -1e6).otherwise(F.col(LOAD))
-    other = Experiment(experiment.frame.withColumn(LOAD, spoiled), experiment.features)
+    other = Experiment(experiment.frame.withColumn(LOAD, spoiled).repartition(5), experiment.features)
     assert_same_rows(predict(other).drop("actual"), predict(experiment).drop("actual"), tolerance=1e-5)
 
 

@@ -58,6 +58,12 @@ class Experiment:
         return self.folds
 
 
+def in_fixed_order(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """The rows dealt evenly by their identity. MLlib's random draws then no longer depend on the file layout."""
+    identity = [name for name in (SEQ, ZONE, TS) if name in rows.columns]
+    return rows.repartition(n_tasks, *identity).sortWithinPartitions(*identity)
+
+
 def forecast_rows(rows: DataFrame, **outputs: Column) -> DataFrame:
     """Forecasts in their common shape: which reading, its ``actual`` load, and what the model made of it."""
     named = [value.alias(name) for name, value in outputs.items()]
