@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     """A session whose time zone is far from UTC and has daylight saving, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

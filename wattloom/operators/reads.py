@@ -44,11 +44,9 @@ def lookup(log: DataFrame, table: DataFrame, store: str) -> DataFrame:
     well_formed = is_latest | F.col("_named").isNotNull()
     if store == "documents":
         well_formed |= is_object_id(text)
-    wanted = attach(requests, newest.select(ZONE, F.col(key).alias("_newest")), [ZONE], "left").select(
-        REQUEST,
-        ZONE,
-        F.when(is_latest, F.col("_newest")).otherwise(F.col("_named")).alias("_key"),
-        well_formed.alias("_well_formed"),
+    parsed = materialize(requests.select(REQUEST, ZONE, "route", "_named", well_formed.alias("_well_formed")), "reads")
+    wanted = attach(parsed, newest.select(ZONE, F.col(key).alias("_newest")), [ZONE], "left").select(
+        REQUEST, ZONE, F.when(is_latest, F.col("_newest")).otherwise(F.col("_named")).alias("_key"), "_well_formed"
     )
     # Requests without a key would otherwise all be shuffled to one task.
     keyed, keyless = wanted.where("_key IS NOT NULL"), wanted.where("_key IS NULL")

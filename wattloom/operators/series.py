@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.text import all_of
 from wattloom.operators.rows import drop_null, top_per_group
 from wattloom.operators.skew import pin, sample_if_skewed
-from wattloom.runtime import materialize
+from wattloom.runtime import cluster_width, materialize
 
 BLOCK = "_block"
 IS_OWN = "_is_own"
@@ -63,6 +63,10 @@ class Series:
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.block_keys).orderBy(*self.order)
 
+    def by_block(self, rows: DataFrame) -> DataFrame:
+        """Shuffle for a window. Left to itself, Spark would merge blocks again that are few bytes but many rows."""
+        return rows.repartition(cluster_width(rows.sparkSession), *self.block_keys) if self.is_cut else rows
+
     def with_rows(self, rows: DataFrame) -> Series:
         """The same blocks with other rows, which must keep the key, order and block columns."""
         return replace(self, rows=rows)
@@ -124,7 +128,8 @@ def _across_blocks(series: Series, summaries: Sequence[str], handed_on: Sequence
         *[expression.format(**sides) for expression in handed_on],
         f"count(*) OVER (PARTITION BY {keys}) AS _blocks",
     )
-    return series.rows.join(pin(exchanged.where("_blocks > 1").drop("_blocks")), series.block_keys, "left")
+    learned = pin(exchanged.where("_blocks > 1").drop("_blocks"))
+    return series.by_block(series.rows).join(learned, series.block_keys, "left")
 
 
 def running_total(series: Series, amount: str, name: str) -> Series:
@@ -179,7 +184,7 @@ def with_borrowed_rows(series: Series, reach: int) -> DataFrame:
     within_reach = Window.partitionBy(*series.keys).orderBy(*series.order).rowsBetween(1, reach)
     borrowers = F.array_remove(F.collect_set(BLOCK).over(within_reach), F.col(BLOCK))
     borrowed = tails.withColumn("_borrowers", borrowers).withColumn(BLOCK, F.explode("_borrowers")).drop("_borrowers")
-    return own.unionByName(borrowed.withColumn(IS_OWN, F.lit(False)))
+    return series.by_block(own.unionByName(borrowed.withColumn(IS_OWN, F.lit(False))))
 
 
 def look_back(series: Series, reach: int, derive: Callable[[DataFrame, WindowSpec], DataFrame]) -> Series:
@@ -197,7 +202,8 @@ def first_arrivals(df: DataFrame, keys: Sequence[str], time: str, arrival: str,
     """
     series = _cut(df, keys, [time, arrival], df)
     previous_time = F.coalesce(F.lag(time).over(series.window), F.col(_PREVIOUS_END)[time])
-    flagged = drop_null(series.rows, [*keys, time]).withColumn(IS_REPEAT, F.col(time).eqNullSafe(previous_time))
+    placed = series.by_block(drop_null(series.rows, [*keys, time]))
+    flagged = placed.withColumn(IS_REPEAT, F.col(time).eqNullSafe(previous_time))
     if not keep_repeats:
         return series.with_rows(flagged.where(~F.col(IS_REPEAT)).drop(IS_REPEAT, _PREVIOUS_END))
     blanked = [f"if({IS_REPEAT}, NULL, {name}) AS {name}" for name in df.columns if name not in (*keys, time, arrival)]
