@@ -80,7 +80,11 @@ def test_all_reads_are_served_and_the_invalid_ones_set_aside(spark, awkward_fold
 
 
 def test_the_command_line_runs_a_plan_and_keeps_its_result(spark, small_folder, tmp_path, capsys):
-    cli.main(["query", "yearly_mean_load", small_folder, "--output", str(tmp_path)])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        cli.main(["query", "yearly_mean_load", small_folder, "--output", str(tmp_path)])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
     assert "mean_load" in capsys.readouterr().out
     kept = read_table(spark, str(tmp_path), "yearly_mean_load")
     assert_same_rows(kept, run_sql(statement("yearly_mean_load"), small_folder))

@@ -122,6 +122,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"wattloom {command}").getOrCreate()
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     result = COMMANDS[command](spark, **arguments)
     if result is not None:
-        result.show()
+        result.show(truncate=40)

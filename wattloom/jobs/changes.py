@@ -27,7 +27,7 @@ def validate_requests(spark: SparkSession, source: str, output: str, log: str =
     """Write every request of a log as ``validated``, and the invalid ones as ``quarantine``."""
     raw = read_table(spark, source, log)
     with publish(spark, output) as version:
-        validated = write_table(_VALIDATORS[log](raw), version, "validated")
+        validated = write_table(_VALIDATORS[log](requests.once_each(raw)), version, "validated")
         write_table(requests.invalid_requests(validated), version, "quarantine")
     return validated
 
@@ -38,7 +38,7 @@ def apply_record_requests(spark: SparkSession, source: str, output: str) -> Data
     Returns the final records, each with its remaining numbers of generation and weather rows.
     """
     raw, demand, generation, weather = read_tables(spark, source, "record_requests", *FACT_TABLES)
-    validated = materialize(requests.validate_record_requests(raw), "validated")
+    validated = materialize(requests.validate_record_requests(requests.once_each(raw)), "validated")
     with publish(spark, output) as version:
         outcomes = write_table(changes.record_outcomes(validated, demand), version, "outcomes")
         tables = {
@@ -59,7 +59,7 @@ def apply_record_requests(spark: SparkSession, source: str, output: str) -> Data
 def apply_document_requests(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Publish the documents after all ``document_requests``, with ``outcomes`` and ``quarantine``."""
     raw, documents = read_tables(spark, source, "document_requests", "hourly_records")
-    validated = materialize(requests.validate_document_requests(raw), "validated")
+    validated = materialize(requests.validate_document_requests(requests.once_each(raw)), "validated")
     with publish(spark, output) as version:
         outcomes = write_table(changes.document_outcomes(validated, documents), version, "outcomes")
         tables = {

@@ -17,7 +17,7 @@ from wattloom.operators.documents import DOCUMENT_COLUMNS, DOCUMENT_ORDER
 from wattloom.operators.requests import once_each
 from wattloom.operators.rows import compute_once, top_per_group
 from wattloom.operators.series import Series, number_rows, running_total
-from wattloom.operators.skew import attach, balanced_join, broadcast_if_small
+from wattloom.operators.skew import attach, broadcast_if_small, fanning_join
 from wattloom.runtime import materialize
 from wattloom.schema import REASON, REQUEST, TABLES, TS, ZONE
 
@@ -52,7 +52,7 @@ def lookup(log: DataFrame, table: DataFrame, store: str) -> DataFrame:
     keyed, keyless = wanted.where("_key IS NOT NULL"), wanted.where("_key IS NULL")
     on = [ZONE, "_key"]
     rows = table.select(*_COLUMNS[store], F.col(key).alias("_key")).join(keyed.select(*on).distinct(), on, "left_semi")
-    found = balanced_join(keyed, rows, on, "left").unionByName(keyless, allowMissingColumns=True)
+    found = fanning_join(keyed, rows, on, "left").unionByName(keyless, allowMissingColumns=True)
     status = first_label({"invalid": ~F.col("_well_formed"), "not_found": F.col(key).isNull(), "ok": F.lit(True)})
     return found.select(REQUEST, ZONE, status.alias("status"), *_COLUMNS[store][1:])
 
@@ -128,8 +128,7 @@ def _fetch(runs: DataFrame, table: DataFrame, store: str) -> DataFrame:
     rows = number_rows(Series.of(table.select(*_COLUMNS[store]), [ZONE], _ORDER[store]), "_number").to_frame()
     wanted = runs.withColumn("_chunk", F.explode(F.sequence(chunk(skipped), chunk(last - 1))))
     chunks, on = rows.withColumn("_chunk", chunk(number - 1)), [ZONE, "_chunk"]
-    # Spark's size estimate ignores the explosion, so it is not left to decide on a broadcast.
-    few = broadcast_if_small(wanted)
-    met = balanced_join(wanted, chunks.hint("merge"), on) if few is None else chunks.join(few, on)
+    needed = broadcast_if_small(wanted.select(*on).distinct())
+    met = fanning_join(wanted, chunks if needed is None else chunks.join(needed, on, "left_semi"), on)
     inside = met.where((number > skipped) & (number <= last))
     return inside.select(REQUEST, (number - skipped).alias("row_no"), *_COLUMNS[store])

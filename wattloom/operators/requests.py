@@ -2,7 +2,8 @@
 
 Both validators keep a request's raw columns and add ``reason``, which is null if it is valid. A valid request
 also has its key, its typed values and ``set_fields``, the fields it supplies. An omitted field and an
-explicit null differ only there.
+explicit null differ only there. Rows are judged one by one, so this also works on a stream; ``once_each``
+removes those that were shipped twice.
 """
 
 from __future__ import annotations
@@ -44,10 +45,10 @@ def once_each(log: DataFrame, key: str = REQUEST) -> DataFrame:
 
 
 def _with_body(log: DataFrame) -> DataFrame:
-    """Each request once, with its payload as ``body``, null unless it is an object. A DELETE's payload is ignored."""
+    """The requests with their payload as ``body``, null unless it is an object. A DELETE's payload is ignored."""
     json.allow_repeated_names(log.sparkSession)
     payload = F.when(F.col("verb") == "DELETE", "{}").otherwise(F.col("payload"))
-    return compute_once(once_each(log.select(*RAW_COLUMNS)), {"body": json.as_object(json.parse_strict(payload))})
+    return compute_once(log.select(*RAW_COLUMNS), {"body": json.as_object(json.parse_strict(payload))})
 
 
 def _verdicts(requests: DataFrame, faults: dict[str, Column], values: dict[str, Column]) -> DataFrame:

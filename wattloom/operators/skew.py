@@ -17,6 +17,7 @@ LANE = "_lane"
 SAMPLES_PER_BLOCK = 64
 _BLOCKS_PER_PARTITION = 8
 _DEFAULT_MIN_BLOCK_ROWS = 50_000
+_MIN_FANNING_ROWS = 500
 _LARGE_BLOCK_ROWS = 1_000_000
 _MANY_BLOCKS = 100_000
 _DEFAULT_BROADCAST_ROWS = 200_000
@@ -58,12 +59,14 @@ def pin(small: DataFrame) -> DataFrame:
     return F.broadcast(small.sparkSession.createDataFrame(small.toArrow(), small.schema))
 
 
-def spread(many: DataFrame, few: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def spread(
+    many: DataFrame, few: DataFrame, on: Sequence[str], min_block_rows: int = _DEFAULT_MIN_BLOCK_ROWS
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal the heavy keys of ``many`` into lanes and copy their rows of ``few`` into each lane.
 
     Returns both sides and the columns to match them on. Keys of ordinary size are not copied.
     """
-    sample = sample_if_skewed(many.select(*on), on)
+    sample = sample_if_skewed(many.select(*on), on, min_block_rows)
     if sample is None:
         return many, few, list(on)
     needed = F.floor(F.count("*") / F.max("_samples_per_block")).cast("int")
@@ -81,6 +84,15 @@ def balanced_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str =
     return many.join(few, keys, how).drop(LANE)
 
 
+def fanning_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``balanced_join`` whose result is far larger than its inputs, as when requests meet their answers.
+
+    A key is then heavy much sooner, and Spark must neither broadcast nor merge partitions by the inputs' size.
+    """
+    many, few, keys = spread(many, few, on, _MIN_FANNING_ROWS)
+    return many.repartition(cluster_width(many.sparkSession), *keys).join(few.hint("merge"), keys, how).drop(LANE)
+
+
 def by_group(df: DataFrame, keys: Sequence[str], min_tasks: int = 1) -> GroupedData:
     """Group rows for work that is heavy per byte. A stated task count keeps Spark from merging small partitions."""
     return df.repartition(max(min_tasks, cluster_width(df.sparkSession)), *keys).groupBy(*keys)
