@@ -89,7 +89,7 @@ def _parse_document(request: dict) -> tuple[datetime | None, dict]:
 
 
 class Replay:
-    """The ``verdicts`` and ``outcomes`` of a folder's log of writes, and the ``final_rows`` of its table."""
+    """The ``checks`` and ``outcomes`` of a folder's log of writes, and the ``final_rows`` of its table."""
 
     def __init__(self, folder: str, log: str) -> None:
         table, self.key, self.parse, self.blank = {
@@ -97,7 +97,7 @@ class Replay:
             "document_requests": ("hourly_records", "record_id", _parse_document, _BLANK_DOCUMENT),
         }[log]
         self.rows = {(row["zone_id"], row[self.key]): _with_entries(row) for row in read_rows(folder, table)}
-        self.verdicts, self.outcomes, self.deleted = [], [], set()
+        self.checks, self.outcomes, self.deleted = [], [], set()
         for _, request in sorted({row["request_id"]: row for row in read_rows(folder, log)}.items()):
             self._handle(request)
 
@@ -114,7 +114,7 @@ class Replay:
             key, values, reason, status = None, None, str(refusal), "invalid"
         identity = {"request_id": request["request_id"], "zone_id": request["zone_id"], self.key: key}
         shown = self.rows[request["zone_id"], key] if status in ("created", "updated") else dict.fromkeys(self.blank)
-        self.verdicts.append(identity | {"reason": reason, "values": values})
+        self.checks.append(identity | {"reason": reason, "values": values})
         self.outcomes.append(identity | shown | {"status": status})
 
     def _apply(self, verb: str, key: tuple, values: dict) -> str:

@@ -1,4 +1,4 @@
-"""Trees and networks are judged by their holdout accuracy, and by what may not influence them."""
+"""Trees and networks are tested by their holdout accuracy, and by what may not influence them."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Cutting training rows by time, so that a model is never judged on rows older than those it learned from.
+"""Cutting training rows by time, so that a model is never scored on rows older than those it learned from.
 
 MLlib's ``CrossValidator`` cannot do this: it trains on all other folds, later ones included.
 """

@@ -20,7 +20,7 @@ from wattloom.operators.series import Series
 from wattloom.operators.skew import attach
 from wattloom.schema import LOAD, SOLAR_AND_WIND, TS, ZONE
 
-# The period on which smoothing is judged unless told otherwise: January and February 2017.
+# The period on which smoothing is measured unless told otherwise: January and February 2017.
 SMOOTHING_START, SMOOTHING_END = "2017-01-01", "2017-02-28 23:59:59.999999"
 
 TEMPERATURE_BINS = 30

@@ -15,15 +15,15 @@ from wattloom.operators.series import IS_REPEAT
 from wattloom.schema import CITY, REASON, SEQ, TIME_TEXT, ZONE
 
 
-def set_aside(judged: DataFrame, table: str) -> DataFrame:
+def set_aside(checked: DataFrame, table: str) -> DataFrame:
     """The rows that have a ``reason``, in the quarantine's shape."""
-    row = F.to_json(F.struct(*judged.drop(REASON).columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
-    refused = judged.where(F.col(REASON).isNotNull())
+    row = F.to_json(F.struct(*checked.drop(REASON).columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
+    refused = checked.where(F.col(REASON).isNotNull())
     return refused.select(F.lit(table).alias("table_name"), REASON, ZONE, row.alias("row"))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col(REASON).isNull()).drop(REASON)
+def accepted(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col(REASON).isNull()).drop(REASON)
 
 
 def unreadable_rows(feed: DataFrame, table: str, city: Column | None = None) -> DataFrame:

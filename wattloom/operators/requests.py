@@ -2,7 +2,7 @@
 
 Both validators keep a request's raw columns and add ``reason``, which is null if it is valid. A valid request
 also has its key, its typed values and ``set_fields``, the fields it supplies. An omitted field and an
-explicit null differ only there. Rows are judged one by one, so this also works on a stream; ``once_each``
+explicit null differ only there. Rows are validated one by one, so this also works on a stream; ``once_each``
 removes those that were shipped twice.
 """
 
@@ -51,14 +51,14 @@ def _with_body(log: DataFrame) -> DataFrame:
     return compute_once(log.select(*RAW_COLUMNS), {"body": json.as_object(json.parse_strict(payload))})
 
 
-def _verdicts(requests: DataFrame, faults: dict[str, Column], values: dict[str, Column]) -> DataFrame:
-    judged = compute_once(requests, {REASON: first_label(faults)})
+def _with_reason(requests: DataFrame, faults: dict[str, Column], values: dict[str, Column]) -> DataFrame:
+    checked = compute_once(requests, {REASON: first_label(faults)})
     if_valid = {name: F.when(F.col(REASON).isNull(), value) for name, value in values.items()}
-    return compute_once(judged, if_valid).select(*RAW_COLUMNS, REASON, *values)
+    return compute_once(checked, if_valid).select(*RAW_COLUMNS, REASON, *values)
 
 
 def validate_record_requests(log: DataFrame) -> DataFrame:
-    """Judge writes to demand records. A POST names its key in the payload, as ``timestamp`` or else ``ts``."""
+    """Validate writes to demand records. A POST names its key in the payload, as ``timestamp`` or else ``ts``."""
     body, is_post = F.col("body"), F.col("verb") == "POST"
     posted_key = json.convert(F.coalesce(body["timestamp"], body[TS]), "string")
     sent = {name: body[name] for name in DEMAND_MEASURES}
@@ -73,7 +73,7 @@ def validate_record_requests(log: DataFrame) -> DataFrame:
         "bad_value": any_of(~json.is_empty(value) & F.col(name).isNull() for name, value in sent.items()),
     }
     set_fields = all_labels({name: value.isNotNull() for name, value in sent.items()})
-    return _verdicts(requests, faults, {name: F.col(name) for name in (TS, *sent)} | {"set_fields": set_fields})
+    return _with_reason(requests, faults, {name: F.col(name) for name in (TS, *sent)} | {"set_fields": set_fields})
 
 
 def _is_number_or_empty(value: Column) -> Column:
@@ -94,7 +94,7 @@ def _all(elements: Column, fits: Callable[[Column], Column]) -> Column:
 
 
 def validate_document_requests(log: DataFrame) -> DataFrame:
-    """Judge writes to documents. A hexadecimal id is well-formed but names no document: its key is null."""
+    """Validate writes to documents. A hexadecimal id is well-formed but names no document: its key is null."""
     body, is_post = F.col("body"), F.col("verb") == "POST"
     sent = {name: body[name] for name in DOCUMENT_FIELDS}
     parts = {
@@ -122,7 +122,7 @@ def validate_document_requests(log: DataFrame) -> DataFrame:
         TS: F.col(TS),
         **{name: json.convert(sent[name], kind.simpleString()) for name, kind in _NESTED_TYPES.items()},
     }
-    return _verdicts(_with_body(log).withColumns(parts), faults, values)
+    return _with_reason(_with_body(log).withColumns(parts), faults, values)
 
 
 def invalid_requests(validated: DataFrame) -> DataFrame:

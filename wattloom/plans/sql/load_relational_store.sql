@@ -20,12 +20,12 @@ WITH offered AS (
         bool_and(is_whole AND coalesce(abs(amount) < bound, true)) AS is_sound
     FROM rounded
     GROUP BY table_name, zone_id, ts, member
-), judged AS (
+), checked AS (
     SELECT *, is_sound AND bool_or(is_sound AND table_name = 'energy_demand') OVER (PARTITION BY zone_id, ts) AS ok
     FROM sound
 )
 SELECT table_name, zone_id, count(*) FILTER (ok) AS n_rows, count(*) FILTER (NOT ok) AS n_rejected,
     min(ts) FILTER (ok) AS first_ts, max(ts) FILTER (ok) AS last_ts,
     (sum(total) FILTER (ok))::DECIMAL(38, 2) AS measure_sum
-FROM judged
+FROM checked
 GROUP BY ALL
