@@ -17,11 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import wattloom
-from wattloom.sources.files import create_temporary_folder
+from wattloom.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,9 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in shared storage that lasts until the application ends."""
-    folder = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    create_temporary_folder(spark, folder)
-    return folder
+    return TemporaryFolder(spark, checkpoint_root(spark), label).path
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
@@ -50,13 +49,26 @@ def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
     df.write.partitionBy(*partition_by).parquet(path)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into shared storage, so that reusing them survives the loss of any executor."""
-    path = f"{scratch_folder(df.sparkSession, label)}/rows"
+def _written(df: DataFrame, path: str) -> DataFrame:
     write_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute rows once into shared storage, so that reusing them survives the loss of any executor."""
+    return _written(df, f"{scratch_folder(df.sparkSession, label)}/rows")
+
+
+@contextmanager
+def intermediates(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Give a ``materialize`` whose copies are removed when the block ends. No frame may read them after that."""
+    folder = TemporaryFolder(spark, checkpoint_root(spark), label)
+    try:
+        yield lambda df: _written(df, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        folder.release()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows made outside Spark, such as fitted parameters. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

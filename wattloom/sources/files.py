@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,10 +37,17 @@ def create_empty(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. Refuses a path that already exists."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A newly made folder with a random name. It lasts until ``release`` or the end of the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._system, self._made = _locate(spark, self.path)
+        if self._system.exists(self._made):
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def release(self) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)
