@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.chunk_dedup import remove_repeated_passages
 from wattloom.llm.decontamination import find_leaks, flag_leaks
+from wattloom.llm.jaccard_join import near_duplicate_groups
+from wattloom.llm.language_model import BloomLanguageModel
 from wattloom.llm.line_dedup import drop_boilerplate, host_of, html_lines
+from wattloom.llm.packing import pack_pieces
+from wattloom.llm.quality_classifier import QualityClassifier
 from wattloom.llm.quality_rules import apply_adaptive_rules
 from wattloom.llm.sharding import shard_by_bytes
+from wattloom.llm.tokens import token_pieces
 from wattloom.sources.tables import read_table, read_tables
 
+SEQUENCE_TOKENS = 1024
 N_SHARDS = 40
 
 
@@ -33,6 +39,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return flag_leaks(docs, find_leaks(docs, benchmark))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group under links of 85% Jaccard similarity between sets of four-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
+
+
+def weak_label_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score and verdict from a classifier trained on this corpus, without any given label."""
+    docs = read_table(spark, folder, "documents")
+    return QualityClassifier.fit(docs).score(docs)
+
+
+def packing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = token_pieces(read_table(spark, folder, "documents"), SEQUENCE_TOKENS)
+    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pack_pieces(digested, SEQUENCE_TOKENS)
+
+
 def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The text of every web page without the lines that its host repeats."""
     pages = read_table(spark, folder, "pages")
@@ -40,6 +64,17 @@ def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return drop_boilerplate(texts, "host")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model, from whose training a seventh is held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = BloomLanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.totals.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document lies in 40 shards of nearly equal bytes, with a checksum of the text that arrived there."""
     return shard_by_bytes(read_table(spark, folder, "documents"), N_SHARDS).select(

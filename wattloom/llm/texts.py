@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -161,16 +162,16 @@ class CountTable:
         self._keys = pd.Index(keys.view(np.int64))
         self._counts = np.append(counts, 0)
 
-    @classmethod
-    def collected(cls, bounded: DataFrame) -> CountTable:
-        """From distinct ``key`` and ``count`` rows, whose number the caller has bounded."""
-        rows = bounded.toArrow()
-        return cls(rows["key"].to_numpy(), rows["count"].to_numpy())
-
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         return self._counts[self._keys.get_indexer(keys.view(np.int64))]
 
 
+def broadcast_counts(bounded: DataFrame) -> Broadcast:
+    """The arguments of a ``CountTable``, from rows of ``key`` and ``count`` whose number the caller has bounded."""
+    rows = bounded.toArrow()
+    return bounded.sparkSession.sparkContext.broadcast((rows["key"].to_numpy(), rows["count"].to_numpy()))
+
+
 def tallies(keys: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Sorted distinct keys with their counts, for a few million keys at a time: aggregation before a shuffle."""
     held, n_held = [], 0
