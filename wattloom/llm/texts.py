@@ -105,12 +105,13 @@ class Ragged(NamedTuple):
 
 def utf8(texts: pa.Array, after: bytes = b"\n", lower: bool = False) -> Ragged:
     """The bytes of each text followed by ``after``. Null counts as empty, and ``lower`` affects only A to Z."""
-    filled = texts.cast(pa.large_string()).fill_null("")
-    encoded = (pc.ascii_lower(filled) if lower else filled).cast(pa.large_binary())
+    encoded = pa.concat_arrays([texts]).cast(pa.large_binary()).fill_null(b"")
     joined = pc.binary_join_element_wise(encoded, pa.scalar(b"", encoded.type), pa.scalar(after, encoded.type))
     _, offsets, data = joined.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(joined) + 1)
-    return Ragged(np.frombuffer(data, np.uint8, bounds[-1]), bounds)
+    values = np.frombuffer(data, np.uint8, bounds[-1])
+    # Arrow's own ascii_lower reads the wrong bytes from a slice that has been cast.
+    return Ragged(values | (values - np.uint8(ord("A")) < 26) * np.uint8(0x20) if lower else values, bounds)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
