@@ -9,8 +9,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wattloom.llm.corpus import documents
 from wattloom.llm.texts import Ragged, bounds_of, map_texts, positions_in, utf8
@@ -18,23 +20,44 @@ from wattloom.llm.texts import Ragged, bounds_of, map_texts, positions_in, utf8
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _SLICE_BYTES = 8 << 20
-_MAX_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 160
+_MAX_CACHE_BYTES = 32 << 20
+_WORDS_PER_RUN = 256
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _STARTS_A_WORD = np.array([byte > 0x20 and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
 
 
-def _splits_at_words(definition: dict) -> bool:
-    """Whether no token and no rule of the tokenizer can reach across the space before a word."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+def _token_sizes(definition: dict) -> np.ndarray | None:
+    """By id, how many bytes of text a token stands for.
+
+    None unless tokens spell out exactly the text's bytes, and none can reach across the space before a word.
+    """
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    is_plain = (
+        (definition["normalizer"], splitter.get("type"), model.get("type")) == (None, "ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in definition["added_tokens"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
     )
+    if not is_plain:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
+def _is_before_word(data: np.ndarray) -> np.ndarray:
+    """For each offset up to the end, whether a space and then a word begin there."""
+    spaces, marks = np.flatnonzero(data[:-1] == 0x20), np.zeros(len(data) + 1, bool)
+    marks[spaces] = _STARTS_A_WORD[data[spaces + 1]]
+    return marks
+
+
+def _pieces(kind: pa.DataType, values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
 class CachingEncoder:
@@ -46,34 +69,44 @@ class CachingEncoder:
         self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_words(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._cache_bytes = 0
+        self._token_sizes = _token_sizes(json.loads(definition))
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
+        if self._token_sizes is None:
+            return self._ask(texts.fill_null(""))
         data, bounds = utf8(texts, after=b"")
-        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut = _is_before_word(data)
         is_cut[bounds] = True
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == 0x20)
-            is_cut[spaces[_STARTS_A_WORD[data[spaces + 1]]]] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = words.dictionary_encode()
-        _, offsets, ids = self._ids_of(coded.dictionary.to_numpy(False).tolist()).take(coded.indices).buffers()
+        words = _pieces(pa.large_string(), data, cuts).dictionary_encode()
+        _, offsets, ids = self._ids_of(words.dictionary).take(words.indices).buffers()
         id_bounds = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, bounds)] // self._id_type.itemsize
         return Ragged(np.frombuffer(ids, self._id_type, id_bounds[-1]), id_bounds)
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if self._cache_bytes > _MAX_CACHE_BYTES:
-            self._known, self._cache_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), 1024):
-            some = new[first : first + 1024]
-            for word, encoding in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._known[word] = np.array(encoding.ids, self._id_type).tobytes()
-        self._cache_bytes += _CACHE_ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _ask(self, texts: pa.Array) -> Ragged:
+        encodings = (self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0] for text in texts)
+        ids = [np.array(encoding.ids, self._id_type) for encoding in encodings]
+        return Ragged(np.concatenate([np.zeros(0, self._id_type), *ids]), bounds_of(list(map(len, ids))))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The new ones are asked about in runs, whose ids are then divided by size."""
+        if self._words.nbytes + self._ids.nbytes > _MAX_CACHE_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        data, bounds = utf8(new, after=b"")
+        continues_run = _is_before_word(data)[bounds] & (np.diff(bounds, append=0) > 1)
+        continues_run[::_WORDS_PER_RUN] = False
+        ids = self._ask(_pieces(pa.large_string(), data, bounds[~continues_run])).values
+        by_word = _pieces(pa.large_binary(), ids, np.searchsorted(bounds_of(self._token_sizes[ids]), bounds))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, by_word])
+        return self._ids.take(places)
 
 
 def token_pieces(
@@ -99,13 +132,12 @@ def token_pieces(
             n_pieces = -(-doc_tokens // capacity)
             starts, totals = capacity * positions_in(n_pieces), np.repeat(doc_tokens, n_pieces)
             lengths = np.minimum(totals - starts, capacity)
-            buffers = [None, pa.py_buffer(id_bytes * bounds_of(lengths)), pa.py_buffer(ids)]
             yield {
                 "doc_id": np.repeat(rows["doc_id"].to_numpy(), n_pieces),
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": totals,
-                "ids": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary()),
+                "ids": _pieces(pa.large_binary(), ids, bounds_of(lengths)).cast(pa.binary()),
             }
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
