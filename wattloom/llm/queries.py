@@ -58,10 +58,13 @@ def packing_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of every web page without the lines that its host repeats."""
+    """The text of every web page without the lines that over 2% of its host's pages, and three at least, have.
+
+    The ratio is low because a site rotates its menus, advertisements and footers.
+    """
     pages = read_table(spark, folder, "pages")
     texts = pages.select("page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
-    return drop_boilerplate(texts, "host")
+    return drop_boilerplate(texts, "host", max_ratio=0.02, min_pages=3)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
