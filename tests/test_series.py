@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from wattloom.operators import gaps, quantiles, rolling, skew
-from wattloom.operators.series import Series, first_arrivals, number_rows
+from wattloom.operators.series import BLOCK, Series, first_arrivals, number_rows
+from wattloom.runtime import cluster_width
 
 
 @pytest.fixture(scope="module")
@@ -65,13 +68,30 @@ def test_autocorrelation_uses_the_means_of_each_overlap(cramped, readings):
     assert_same_rows(result, expected)
 
 
-def test_the_hourly_grid_averages_and_then_fills(spark, readings):
-    zone = readings.query("zone_id == 1")
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_the_hourly_grid_averages_and_then_fills(request, session, readings):
+    spark, zone = request.getfixturevalue(session), readings.query("zone_id == 1")
     hours = zone.set_index("ts").x.resample("h").agg(n_readings="count", x="mean")
     expected = hours.assign(zone_id=1, x=hours.x.interpolate("time", limit_direction="both")).reset_index()
     assert_equals(gaps.hourly_grid(spark.createDataFrame(pa.Table.from_pandas(zone)), "x"), expected)
 
 
+def test_the_gap_that_a_mistyped_year_opens_is_filled_by_all_tasks(spark):
+    ends = spark.range(2).select(F.lit(1).alias("zone_id"), F.timestamp_seconds(F.col("id") * -1_440_000_000).alias("ts"))
+    grid = gaps.hourly_grid(ends.withColumn("x", F.unix_seconds("ts") / 3600), "x").rows
+    assert grid.agg(F.count("*"), F.max(F.abs(F.col("x") - F.unix_seconds("ts") / 3600)) < 1e-6).first() == (400_001, True)
+    assert largest_group(grid.select(F.spark_partition_id().alias("task")), ["task"]) <= 50_001
+
+
+def test_the_blocks_of_a_long_series_are_dealt_evenly_in_one_shuffle(cramped, readings, capsys):
+    series = as_series(cramped, readings.query("zone_id == 1"))
+    numbered = series.by_block(series.rows).withColumn("place", F.row_number().over(series.window))
+    numbered.explain()
+    assert len(re.findall(r"\bExchange", capsys.readouterr().out)) == 1
+    tasks = numbered.select(F.spark_partition_id().alias("task"), BLOCK).distinct().groupBy("task").count().collect()
+    assert len(tasks) == cluster_width(cramped) and max(n for _, n in tasks) - min(n for _, n in tasks) <= 1
+
+
 def test_quartiles_are_exact_when_a_group_is_cut(cramped):
     values = np.random.default_rng(2).normal(size=1002).round(2)
     rows = cramped.createDataFrame(pa.table({"key": np.ones(len(values), int), "value": values}))
@@ -117,3 +137,17 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_join(cramped, how):
     facts = cramped.range(600).select(F.when(F.col("id") > 9, F.greatest(F.col("id") % 9, F.lit(5))).alias("key"), "id")
     lookup = cramped.range(4, 7).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
     assert_same_rows(skew.attach(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
+
+
+def test_a_lookup_is_computed_once_even_if_it_turns_out_too_large(cramped):
+    computed = cramped.sparkContext.accumulator(0)
+    lookup = cramped.range(50).mapInArrow(lambda batches: (computed.add(len(b)) or b for b in batches), "id long")
+    assert skew.attach(cramped.range(600), lookup, ["id"]).count() == computed.value == 50
+
+
+def test_few_rows_are_not_broadcast_if_they_hold_too_many_bytes(spark):
+    session = spark.newSession()
+    session.conf.set(skew.BROADCAST_BYTES_SETTING, "1000")
+    short, long = (session.range(3).select(F.array_repeat("id", length).alias("ids")) for length in (2, 2000))
+    assert skew.pin(short).inputFiles() == [] != skew.pin(long).inputFiles()
+    assert sorted(skew.pin(long).collect()) == long.collect()

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.aggregates import mean
 from wattloom.functions.timestamps import MICROS_PER_DAY, MICROS_PER_HOUR, hour_start
-from wattloom.operators.series import Series, nearest_known, number_rows
+from wattloom.operators.series import BLOCK, Series, nearest_known, number_rows
+from wattloom.operators.skew import min_block_rows
 from wattloom.schema import LOAD, TS, ZONE
 
 _AXIS = "_axis"
+_MIN_BLOCK_HOURS = 256
 
 
 def interpolate_by_time(series: Series, columns: Sequence[str], time: str = TS) -> Series:
@@ -25,12 +27,16 @@ def interpolate_by_position(series: Series, columns: Sequence[str]) -> Series:
     return _interpolate(number_rows(series, _AXIS), columns)
 
 
-def _interpolate(series: Series, columns: Sequence[str]) -> Series:
+def _with_neighbours(series: Series, columns: Sequence[str], others: Sequence[str] = ()) -> DataFrame:
+    """The nearest known values of each column on either side, and where on the axis they lie."""
     known_at = [f"if({name} IS NULL, NULL, {_AXIS}) AS {name}_at" for name in columns]
     marked = series.with_rows(series.rows.selectExpr("*", *known_at))
-    around = nearest_known(marked, [*columns, *[f"{name}_at" for name in columns]], _AXIS, look_ahead=True)
+    return nearest_known(marked, [*columns, *[f"{name}_at" for name in columns], *others], _AXIS, look_ahead=True).rows
+
+
+def _interpolate(series: Series, columns: Sequence[str]) -> Series:
     output = [_filled(name) if name in columns else name for name in series.rows.columns if name != _AXIS]
-    return series.with_rows(around.rows.selectExpr(*output))
+    return series.with_rows(_with_neighbours(series, columns).selectExpr(*output))
 
 
 def _filled(name: str) -> str:
@@ -39,32 +45,53 @@ def _filled(name: str) -> str:
     return f"coalesce({name}, {between}, {name}_before, {name}_after) AS {name}"
 
 
-def hourly_grid(readings: DataFrame, value: str = LOAD, keys: Sequence[str] = (ZONE,)) -> Series:
+def hourly_grid(
+    readings: DataFrame, value: str = LOAD, keys: Sequence[str] = (ZONE,), span_hours: int | None = None
+) -> Series:
     """One row per hour from each series' first reading to its last, with ``n_readings`` known values in it.
 
     The value is the hour's mean, or is interpolated in time. Readings are averaged before they are shuffled,
-    which leaves even the busiest series at most 8,784 rows a year.
+    which leaves even the busiest series at most 8,784 rows a year. If the readings span very many years, as one
+    mistyped date makes them, gaps are dealt to tasks in blocks of time before they are expanded. That span is
+    measured unless the caller knows a bound, ``span_hours``.
     """
+    block_hours = max(_MIN_BLOCK_HOURS, min_block_rows(readings.sparkSession))
+    if span_hours is None:
+        span_hours = readings.agg((F.max(F.unix_micros(TS)) - F.min(F.unix_micros(TS))) / MICROS_PER_HOUR).first()[0]
+    is_long = (span_hours or 0) > 2 * block_hours
     hours = readings.groupBy(*keys, hour_start(F.col(TS)).alias(TS)).agg(
         F.count(value).alias("n_readings"), mean(F.col(value)).alias(value)
     )
-    series = Series.whole(hours, keys, [TS])
-
-    start = F.unix_micros(TS)
-    last_empty = F.coalesce(F.lead(start).over(series.window) - MICROS_PER_HOUR, start)
-    day, until = F.col("_day"), F.col("_until")
-    hours_of_day = F.sequence(day, F.least(day + MICROS_PER_DAY - 1, until), F.lit(MICROS_PER_HOUR))
-    # A gap is expanded day by day, so that no array grows with its length.
-    expanded = (
-        series.rows.withColumn("_until", last_empty)
-        .withColumn("_day", F.explode(F.sequence(start, until, F.lit(MICROS_PER_DAY))))
-        .withColumn("_hour", F.explode(hours_of_day))
+    observed = (Series.of if is_long else Series.whole)(hours.withColumn(_AXIS, F.unix_micros(TS)), keys, [TS])
+    until = F.coalesce(F.col(f"{_AXIS}_after") - MICROS_PER_HOUR, F.col(_AXIS))
+    stretches = _with_neighbours(observed, [value], [_AXIS]).withColumns({"_from": F.col(_AXIS), "_until": until})
+    series = observed.with_rows(stretches)
+    if is_long:
+        series = Series(_divided(stretches, block_hours * MICROS_PER_HOUR, BLOCK), tuple(keys), (TS,), F.lit(True))
+
+    # A gap is expanded day by day, so that no array of hours grows with its length.
+    days = _divided(series.by_block(series.rows), MICROS_PER_DAY, "_day")
+    is_own = F.col("_hour") == F.col(_AXIS)
+    grid = days.withColumn("_hour", F.explode(F.sequence("_from", "_until", F.lit(MICROS_PER_HOUR)))).withColumns(
+        {
+            TS: F.timestamp_micros("_hour"),
+            _AXIS: F.col("_hour"),
+            "n_readings": F.when(is_own, F.col("n_readings")).otherwise(0),
+            value: F.when(is_own, F.col(value)),
+            f"{value}_before": F.coalesce(value, f"{value}_before"),
+            f"{value}_at_before": F.coalesce(f"{value}_at", f"{value}_at_before"),
+        }
     )
-    observed = F.col("_hour") == start
-    grid = expanded.select(
-        *series.block_keys,
-        F.timestamp_micros("_hour").alias(TS),
-        F.when(observed, F.col("n_readings")).otherwise(0).alias("n_readings"),
-        F.when(observed, F.col(value)).alias(value),
+    return series.with_rows(grid.selectExpr(*series.block_keys, TS, "n_readings", _filled(value)))
+
+
+def _divided(stretches: DataFrame, micros: int, name: str) -> DataFrame:
+    """Each stretch ``_from`` to ``_until``, cut where periods of this length begin, with the period's number."""
+
+    def period(time: str) -> Column:
+        return F.expr(f"int(({time} - pmod({time}, {micros})) DIV {micros})")
+
+    begin = F.col(name).cast("long") * micros
+    return stretches.withColumn(name, F.explode(F.sequence(period("_from"), period("_until")))).withColumns(
+        {"_from": F.greatest("_from", begin), "_until": F.least("_until", begin + (micros - 1))}
     )
-    return interpolate_by_time(series.with_rows(grid), [value])

@@ -17,6 +17,7 @@ from wattloom.functions import json_values as json
 from wattloom.functions.text import all_labels, all_of, any_of, first_label, is_object_id
 from wattloom.functions.timestamps import parse_utc
 from wattloom.operators.rows import compute_once, top_per_group
+from wattloom.runtime import configure
 from wattloom.schema import (
     AMOUNT,
     DEMAND_MEASURES,
@@ -46,7 +47,7 @@ def once_each(log: DataFrame, key: str = REQUEST) -> DataFrame:
 
 def _with_body(log: DataFrame) -> DataFrame:
     """The requests with their payload as ``body``, null unless it is an object. A DELETE's payload is ignored."""
-    json.allow_repeated_names(log.sparkSession)
+    configure(log.sparkSession)
     payload = F.when(F.col("verb") == "DELETE", "{}").otherwise(F.col("payload"))
     return compute_once(log.select(*RAW_COLUMNS), {"body": json.as_object(json.parse_strict(payload))})
 

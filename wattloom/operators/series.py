@@ -59,13 +59,23 @@ class Series:
     def block_keys(self) -> list[str]:
         return [*self.keys, BLOCK]
 
+    @property
+    def _task(self) -> str:
+        """SQL for the task of a block. Consecutive blocks go to consecutive tasks, where hashed ones would collide."""
+        return f"int(pmod(bigint(hash({', '.join(self.keys)})) + {BLOCK}, {cluster_width(self.rows.sparkSession)}))"
+
+    @property
+    def window_keys(self) -> list[str]:
+        """A block in SQL. Naming its task too tells Spark that ``by_block`` has already placed the rows."""
+        return [*self.block_keys, self._task] if self.is_cut else self.block_keys
+
     @property
     def window(self) -> WindowSpec:
-        return Window.partitionBy(*self.block_keys).orderBy(*self.order)
+        return Window.partitionBy(*map(F.expr, self.window_keys)).orderBy(*self.order)
 
     def by_block(self, rows: DataFrame) -> DataFrame:
         """Shuffle for a window. Left to itself, Spark would merge blocks again that are few bytes but many rows."""
-        return rows.repartition(cluster_width(rows.sparkSession), *self.block_keys) if self.is_cut else rows
+        return rows.repartitionById(cluster_width(rows.sparkSession), F.expr(self._task)) if self.is_cut else rows
 
     def with_rows(self, rows: DataFrame) -> Series:
         """The same blocks with other rows, which must keep the key, order and block columns."""
@@ -155,7 +165,7 @@ def nearest_known(series: Series, columns: Sequence[str], position: str, look_ah
 
     ``position`` is one column that rises with the series order; rows that share it must agree in value.
     """
-    over = f"OVER (PARTITION BY {', '.join(series.block_keys)} ORDER BY {', '.join(series.order)}"
+    over = f"OVER (PARTITION BY {', '.join(series.window_keys)} ORDER BY {', '.join(series.order)}"
     in_block, summaries, handed_on = {}, [], []
     for column in columns:
         known_at = f"if({column} IS NULL, NULL, {position})"

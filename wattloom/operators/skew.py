@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, BooleanType, DateType, NumericType, TimestampType
 
-from wattloom.runtime import cluster_width
+from wattloom.runtime import cached, cluster_width, materialize
 
 MIN_BLOCK_SETTING = "spark.wattloom.minBlockRows"
 BROADCAST_SETTING = "spark.wattloom.maxBroadcastRows"
+BROADCAST_BYTES_SETTING = "spark.wattloom.maxBroadcastBytes"
 LANE = "_lane"
 
 SAMPLES_PER_BLOCK = 64
@@ -21,8 +25,13 @@ _MIN_FANNING_ROWS = 500
 _LARGE_BLOCK_ROWS = 1_000_000
 _MANY_BLOCKS = 100_000
 _DEFAULT_BROADCAST_ROWS = 200_000
-_MAX_BROADCAST_BYTES = 32 << 20
+_DEFAULT_BROADCAST_BYTES = 32 << 20
 _SEED = 7
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+
+
+def min_block_rows(spark: SparkSession, default: int = _DEFAULT_MIN_BLOCK_ROWS) -> int:
+    return int(spark.conf.get(MIN_BLOCK_SETTING, str(default)))
 
 
 def _fair_share(spark: SparkSession, total_rows: float) -> float:
@@ -34,19 +43,17 @@ def _fair_share(spark: SparkSession, total_rows: float) -> float:
     return total_rows / max(n_blocks, min(total_rows / _LARGE_BLOCK_ROWS, _MANY_BLOCKS))
 
 
-def sample_if_skewed(
-    df: DataFrame, keys: Sequence[str], min_block_rows: int = _DEFAULT_MIN_BLOCK_ROWS
-) -> DataFrame | None:
+def sample_if_skewed(df: DataFrame, keys: Sequence[str], least_rows: int = _DEFAULT_MIN_BLOCK_ROWS) -> DataFrame | None:
     """About ``SAMPLES_PER_BLOCK`` rows per block of the table, or None if no key fills two blocks.
 
     The sample only decides how work is divided, never a result.
     """
     spark = df.sparkSession
-    min_block_rows = int(spark.conf.get(MIN_BLOCK_SETTING, str(min_block_rows)))
-    fraction = min(1.0, SAMPLES_PER_BLOCK / min_block_rows)
+    least_rows = min_block_rows(spark, least_rows)
+    fraction = min(1.0, SAMPLES_PER_BLOCK / least_rows)
     sizes = df.select(*keys).sample(fraction, _SEED).groupBy(*keys).agg((F.count("*") / fraction).alias("size"))
     total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
-    block_rows = max(min_block_rows, _fair_share(spark, total or 0))
+    block_rows = max(least_rows, _fair_share(spark, total or 0))
     if (largest or 0) < 2 * block_rows:
         return None
     return df.sample(min(1.0, SAMPLES_PER_BLOCK / block_rows), _SEED).withColumn(
@@ -54,19 +61,49 @@ def sample_if_skewed(
     )
 
 
-def pin(small: DataFrame) -> DataFrame:
-    """Compute a table of at most a few rows per block once, ready to be broadcast."""
-    return F.broadcast(small.sparkSession.createDataFrame(small.toArrow(), small.schema))
+def _collected(df: DataFrame, max_rows: int) -> pa.Table | None:
+    """The rows, unless they are too many or too large. Text and nested values are measured before they are fetched."""
+    max_bytes = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    max_rows = min(max_rows, max_bytes // (8 * len(df.columns)))
+    varying = [field.name for field in df.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    if varying and (df.agg(F.sum(F.octet_length(F.to_json(F.struct(*varying))))).first()[0] or 0) > max_bytes:
+        return None
+    head = df.limit(max_rows + 1).toArrow()
+    return head if head.num_rows <= max_rows and head.nbytes <= max_bytes else None
+
+
+class Measured(NamedTuple):
+    """Rows that were computed once. If they are ``small`` they are also at hand here, and marked for broadcast."""
+
+    rows: DataFrame
+    small: pa.Table | None
+
+    def joined_to(self, facts: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        return balanced_join(facts, self.rows, on, how) if self.small is None else facts.join(self.rows, list(on), how)
+
+
+def measured(df: DataFrame, max_rows: int | None = None) -> Measured:
+    """Compute rows once, for a broadcast if they turn out small enough and into shared storage if not."""
+    spark = df.sparkSession
+    with cached(df) as held:
+        small = _collected(held, max_rows or int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS))))
+        rows = materialize(held, "lookup") if small is None else F.broadcast(spark.createDataFrame(small, df.schema))
+    return Measured(rows, small)
+
+
+def pin(per_block: DataFrame) -> DataFrame:
+    """Compute a table of a few rows per block once. It is broadcast unless its bytes forbid that."""
+    return measured(per_block, sys.maxsize).rows
 
 
 def spread(
-    many: DataFrame, few: DataFrame, on: Sequence[str], min_block_rows: int = _DEFAULT_MIN_BLOCK_ROWS
+    many: DataFrame, few: DataFrame, on: Sequence[str], least_rows: int = _DEFAULT_MIN_BLOCK_ROWS
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal the heavy keys of ``many`` into lanes and copy their rows of ``few`` into each lane.
 
     Returns both sides and the columns to match them on. Keys of ordinary size are not copied.
     """
-    sample = sample_if_skewed(many.select(*on), on, min_block_rows)
+    sample = sample_if_skewed(many.select(*on), on, least_rows)
     if sample is None:
         return many, few, list(on)
     needed = F.floor(F.count("*") / F.max("_samples_per_block")).cast("int")
@@ -104,20 +141,10 @@ def balanced_cogroup(many: DataFrame, few: DataFrame, on: Sequence[str], min_tas
     return by_group(many, keys, min_tasks).cogroup(by_group(few.toDF(*few.columns), keys, min_tasks))
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame | None:
-    """The rows, computed once and ready to be broadcast, or None if they turn out too many or too large."""
-    max_rows = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > _MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
-
-
 def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts to a table that is usually small, such as one row per zone.
 
     The lookup is broadcast if it is measured to be small, which spares the facts a shuffle.
-    Beyond that the result is the same, from a balanced shuffle join.
+    Beyond that the result is the same, from a balanced shuffle join. Either way the lookup is computed once.
     """
-    small = broadcast_if_small(lookup)
-    return balanced_join(facts, lookup, on, how) if small is None else facts.join(small, list(on), how)
+    return measured(lookup).joined_to(facts, on, how)

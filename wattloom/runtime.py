@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -21,10 +20,24 @@ from wattloom.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# All that this library changes in a session. Spark has no way to choose these for a single write or expression.
+SESSION_SETTINGS = {
+    # INT96, the default, has no statistics to skip files by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The last of a JSON object's repeated names counts; by default Spark refuses such an object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 Result = TypeVar("Result")
 Store = Callable[[DataFrame], DataFrame]
 
 
+def configure(spark: SparkSession) -> None:
+    """Apply the ``SESSION_SETTINGS``. They stay, since the frames that are returned are evaluated later."""
+    for name, value in SESSION_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local master may do without the setting."""
     context = spark.sparkContext
@@ -44,8 +57,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
-    """Write to a new folder. Times are stored as microseconds, since INT96 has no statistics to skip files by."""
-    df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    """Write to a new folder."""
+    configure(df.sparkSession)
     df.write.partitionBy(*partition_by).parquet(path)
 
 
@@ -79,6 +92,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost ones are computed again."""
+    if df.storageLevel.useMemory or df.storageLevel.useDisk:
+        yield df
+        return
     try:
         yield df.persist()
     finally:
@@ -90,11 +106,6 @@ def cluster_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
-    """How many tasks should share some rows: one per core, as far as the bounds on a task's rows allow."""
-    return max(1, min(spark.sparkContext.defaultParallelism, n_rows // fewest_rows), math.ceil(n_rows / most_rows))
-
-
 def ship_task_code() -> None:
     """Send this package's task functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(wattloom)

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_OPEN_FILES = 16
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -31,6 +36,40 @@ def last_name(spark: SparkSession, folder: str, prefix: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    system, pattern = _locate(spark, f"{literal_path(folder)}/{prefix}*")
+    return [match.getPath().getName() for match in system.globStatus(pattern) or ()]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. Never overwrites."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
+    """Each file's first line that is not blank, or None. Reads no further, and unpacks as the name says."""
+    java = spark._jvm.java.io
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+
+    def first_line(path: str) -> str | None:
+        system, location = _locate(spark, path)
+        codec, stream = codecs.getCodec(location), system.open(location)
+        unpacked = stream if codec is None else codec.createInputStream(stream)
+        with closing(java.BufferedReader(java.InputStreamReader(unpacked, "UTF-8"))) as reader:
+            return next((line.lstrip("\ufeff") for line in iter(reader.readLine, None) if line.strip()), None)
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return list(pool.map(first_line, paths))
+
+
 def create_empty(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears in one step even on an object store. Never overwrites."""
     system, location = _locate(spark, path)
