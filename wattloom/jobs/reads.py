@@ -1,4 +1,4 @@
-"""Serving a whole log of read requests."""
+"""Serving one read, or a whole log of them."""
 
 from __future__ import annotations
 
@@ -8,8 +8,40 @@ from pyspark.sql import functions as F
 from wattloom.operators import reads
 from wattloom.operators.quarantine import set_aside
 from wattloom.operators.rows import stack, stack_labelled
-from wattloom.schema import REQUEST
-from wattloom.sources.tables import publish_tables, read_tables
+from wattloom.runtime import small_frame
+from wattloom.schema import REASON, REQUEST, TABLES, ZONE
+from wattloom.sources.tables import publish_tables, read_table, read_tables
+
+_RUN_ROUTES = {"range": (reads.range_requests, reads.answer_ranges), "list": (reads.page_requests, reads.answer_pages)}
+
+
+def read_zone(
+    spark: SparkSession,
+    source: str,
+    store: str,
+    route: str,
+    zone_id: int,
+    record_key: str | None = None,
+    start_date: str | None = None,
+    end_date: str | None = None,
+    page_limit: int | None = None,
+    page_skip: int | None = None,
+) -> DataFrame:
+    """Read one zone of a store directly: a ``record`` by key, the ``latest``, a ``range`` of times or a ``list`` page.
+
+    The rules are those of a logged request, but an invalid range or page is an error.
+    """
+    sent = {REQUEST: 0, ZONE: zone_id, "store": store, "route": route, "record_key": record_key}
+    sent |= {"start_date": start_date, "end_date": end_date, "page_limit": page_limit, "page_skip": page_skip}
+    log = small_frame(spark, [list(map(sent.get, TABLES["read_requests"].names))], TABLES["read_requests"])
+    table = read_table(spark, source, reads.STORE_TABLES[store])
+    if route in ("record", "latest"):
+        return reads.lookup(log, table, store).drop(REQUEST)
+    validate, answer = _RUN_ROUTES[route]
+    request = validate(log, store)
+    if reason := request.select(REASON).first()[0]:
+        raise ValueError(f"The read is invalid: {reason}")
+    return answer(request, table, store).drop(REQUEST).orderBy("row_no")
 
 
 def answer_ranges(spark: SparkSession, source: str, output: str, store: str) -> DataFrame:

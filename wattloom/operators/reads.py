@@ -2,28 +2,33 @@
 
 A range and a page are both a run of consecutive rows in a zone's order. Each request is turned into the row
 numbers at which its run starts and ends, and meets only the short chunks of the table that the run overlaps.
+Before any shuffle the table is cut down to the zones and times that are asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.text import any_of, first_label, is_object_id
-from wattloom.functions.timestamps import parse_utc
+from wattloom.functions.timestamps import MICROS_PER_DAY, parse_utc
 from wattloom.operators.documents import DOCUMENT_COLUMNS, DOCUMENT_ORDER
 from wattloom.operators.requests import once_each
-from wattloom.operators.rows import compute_once, top_per_group
+from wattloom.operators.rows import between_times, compute_once, top_per_group
 from wattloom.operators.series import Series, number_rows, running_total
-from wattloom.operators.skew import attach, broadcast_if_small, fanning_join
+from wattloom.operators.skew import attach, fanning_join, measured
 from wattloom.runtime import materialize
-from wattloom.schema import REASON, REQUEST, TABLES, TS, ZONE
+from wattloom.schema import DOCUMENT_KEY, REASON, REQUEST, TABLES, TS, ZONE
 
 DEFAULT_PAGE_SIZE = 100
 MAX_PAGE_SIZE = 1000
 _CHUNK_ROWS = 64
+_PERIOD_MICROS = 16 * MICROS_PER_DAY
+_MAX_LISTED_ZONES = 1000
 
 STORE_TABLES = {"records": "energy_demand", "documents": "hourly_records"}
 _COLUMNS = {"records": tuple(TABLES["energy_demand"].names), "documents": DOCUMENT_COLUMNS}
@@ -35,23 +40,54 @@ def _addressed_to(log: DataFrame, store: str, routes: Sequence[str]) -> DataFram
     return once_each(chosen.select(*TABLES["read_requests"].names))
 
 
+def _in_zones(zones: pa.ChunkedArray) -> Column:
+    """A condition that the scan can skip files by: the zones themselves or, if they are many, their range."""
+    listed = sorted(zones.unique().drop_null().to_pylist())
+    if len(listed) > _MAX_LISTED_ZONES:
+        return F.col(ZONE).between(listed[0], listed[-1])
+    return F.expr(f"{ZONE} IN ({', '.join(map(str, listed))})") if listed else F.lit(False)
+
+
+def _matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys``, whose first column is the zone."""
+    wanted = measured(keys.distinct())
+    if wanted.small is not None:
+        table = table.where(_in_zones(wanted.small[ZONE]))
+        if "_period" in keys.columns and wanted.small.num_rows:
+            first, last = pc.min_max(wanted.small["_period"]).as_py().values()
+            bounds = first * _PERIOD_MICROS, (last + 1) * _PERIOD_MICROS - 1
+            table = between_times(table, *(F.timestamp_micros(F.lit(bound)) for bound in bounds))
+    return wanted.joined_to(table, keys.columns, "left_semi")
+
+
+def _period(time: str) -> Column:
+    return F.expr(f"(unix_micros({time}) - pmod(unix_micros({time}), {_PERIOD_MICROS})) DIV {_PERIOD_MICROS}")
+
+
+def rows_near_ranges(table: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The rows of each range's zone in the sixteen-day periods that the range overlaps."""
+    periods = F.explode(F.sequence(_period("start_ts"), _period("end_ts"))).alias("_period")
+    return _matching(table.withColumn("_period", _period(TS)), ranges.select(ZONE, periods)).drop("_period")
+
+
 def lookup(log: DataFrame, table: DataFrame, store: str) -> DataFrame:
     """Answer the ``record`` and ``latest`` reads of the ``records`` or ``documents`` store, with a ``status`` each."""
     order = _ORDER[store]
     key, text, is_latest = order[-1], F.col("record_key"), F.col("route") == "latest"
-    newest = top_per_group(table.select(ZONE, *order), [ZONE], [F.desc(name) for name in order])
     requests = _addressed_to(log, store, ["record", "latest"]).withColumn("_named", parse_utc(text))
     well_formed = is_latest | F.col("_named").isNotNull()
     if store == "documents":
         well_formed |= is_object_id(text)
     parsed = materialize(requests.select(REQUEST, ZONE, "route", "_named", well_formed.alias("_well_formed")), "reads")
+    followed = _matching(table.select(ZONE, *order), parsed.where(is_latest).select(ZONE))
+    newest = top_per_group(followed, [ZONE], [F.desc(name) for name in order])
     wanted = attach(parsed, newest.select(ZONE, F.col(key).alias("_newest")), [ZONE], "left").select(
         REQUEST, ZONE, F.when(is_latest, F.col("_newest")).otherwise(F.col("_named")).alias("_key"), "_well_formed"
     )
     # Requests without a key would otherwise all be shuffled to one task.
     keyed, keyless = wanted.where("_key IS NOT NULL"), wanted.where("_key IS NULL")
     on = [ZONE, "_key"]
-    rows = table.select(*_COLUMNS[store], F.col(key).alias("_key")).join(keyed.select(*on).distinct(), on, "left_semi")
+    rows = _matching(table.select(*_COLUMNS[store], F.col(key).alias("_key")), keyed.select(*on))
     found = fanning_join(keyed, rows, on, "left").unionByName(keyless, allowMissingColumns=True)
     status = first_label({"invalid": ~F.col("_well_formed"), "not_found": F.col(key).isNull(), "ok": F.lit(True)})
     return found.select(REQUEST, ZONE, status.alias("status"), *_COLUMNS[store][1:])
@@ -83,30 +119,30 @@ def page_requests(log: DataFrame, store: str) -> DataFrame:
 
 def answer_ranges(requests: DataFrame, table: DataFrame, store: str) -> DataFrame:
     """Every row between the two times of each valid request, both included, with ``row_no`` from 1."""
-    return _fetch(_runs_of_ranges(requests.where(F.col(REASON).isNull()), table, store), table, store)
+    ranges = requests.where(F.col(REASON).isNull() & (F.col("start_ts") <= F.col("end_ts")))
+    near = rows_near_ranges(table, ranges)
+    return _fetch(_runs_of_ranges(ranges, near, store), near, store)
 
 
 def answer_pages(requests: DataFrame, table: DataFrame, store: str) -> DataFrame:
     """The rows of each valid listing, with ``row_no`` from 1."""
     valid = requests.where(F.col(REASON).isNull())
     if store == "documents":
-        return _fetch(_runs_of_pages(valid), table, store)
+        return _answer_listings(valid, table, store)
     is_range = F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
-    runs = _runs_of_pages(valid.where(~is_range)).unionByName(_runs_of_ranges(valid.where(is_range), table, store))
-    return _fetch(runs, table, store)
+    return _answer_listings(valid.where(~is_range), table, store).unionByName(answer_ranges(valid, table, store))
 
 
-def _runs_of_pages(requests: DataFrame) -> DataFrame:
+def _answer_listings(requests: DataFrame, table: DataFrame, store: str) -> DataFrame:
     skipped = F.col("page_skip").cast("long")
-    return requests.select(REQUEST, ZONE, skipped.alias("_skipped"), (skipped + F.col("page_limit")).alias("_last"))
+    runs = requests.select(REQUEST, ZONE, skipped.alias("_skipped"), (skipped + F.col("page_limit")).alias("_last"))
+    return _fetch(runs, _matching(table, requests.select(ZONE)), store)
 
 
 def _runs_of_ranges(requests: DataFrame, table: DataFrame, store: str) -> DataFrame:
     """Sort both ends of every range in among the table's times, and count the rows that precede each end."""
     opens, row, closes = 0, 1, 2
-    ends = requests.where("start_ts <= end_ts").selectExpr(
-        REQUEST, ZONE, f"stack(2, start_ts, {opens}, end_ts, {closes}) AS ({TS}, _kind)"
-    )
+    ends = requests.selectExpr(REQUEST, ZONE, f"stack(2, start_ts, {opens}, end_ts, {closes}) AS ({TS}, _kind)")
     times = table.select(ZONE, *_ORDER[store], F.lit(row).alias("_kind"))
     kind = F.col("_kind")
     merged = ends.unionByName(times, allowMissingColumns=True).withColumn("_rows", (kind == row).cast("long"))
@@ -119,16 +155,20 @@ def _runs_of_ranges(requests: DataFrame, table: DataFrame, store: str) -> DataFr
 
 
 def _fetch(runs: DataFrame, table: DataFrame, store: str) -> DataFrame:
-    """The rows numbered above ``_skipped`` and up to ``_last`` in each run's zone."""
+    """The rows numbered above ``_skipped`` and up to ``_last`` in each run's zone.
+
+    Documents are numbered by their keys alone. Only those in a wanted chunk then get their bodies.
+    """
 
     def chunk(rows_before: Column) -> Column:
         return F.floor(rows_before / _CHUNK_ROWS)
 
-    number, skipped, last = F.col("_number"), F.col("_skipped"), F.col("_last")
-    rows = number_rows(Series.of(table.select(*_COLUMNS[store]), [ZONE], _ORDER[store]), "_number").to_frame()
+    number, skipped, last, on = F.col("_number"), F.col("_skipped"), F.col("_last"), [ZONE, "_chunk"]
+    narrow = table.select(ZONE, *_ORDER[store]) if store == "documents" else table.select(*_COLUMNS[store])
+    rows = number_rows(Series.of(narrow, [ZONE], _ORDER[store]), "_number").to_frame()
     wanted = runs.withColumn("_chunk", F.explode(F.sequence(chunk(skipped), chunk(last - 1))))
-    chunks, on = rows.withColumn("_chunk", chunk(number - 1)), [ZONE, "_chunk"]
-    needed = broadcast_if_small(wanted.select(*on).distinct())
-    met = fanning_join(wanted, chunks if needed is None else chunks.join(needed, on, "left_semi"), on)
-    inside = met.where((number > skipped) & (number <= last))
+    chunks = measured(wanted.select(*on).distinct()).joined_to(rows.withColumn("_chunk", chunk(number - 1)), on, "semi")
+    if store == "documents":
+        chunks = chunks.join(table.select(*_COLUMNS[store]).drop(TS), list(DOCUMENT_KEY))
+    inside = fanning_join(wanted, chunks, on).where((number > skipped) & (number <= last))
     return inside.select(REQUEST, (number - skipped).alias("row_no"), *_COLUMNS[store])

@@ -66,8 +66,12 @@ def first_per_key(df: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame
 
 
 def time_range(df: DataFrame, start: str, end: str) -> DataFrame:
-    """The rows from ``start`` to ``end``, both included. Skips the other years' folders of a stored table."""
-    first, last = instant(start), instant(end)
+    """The rows from ``start`` to ``end``, both ISO text and both included."""
+    return between_times(df, instant(start), instant(end))
+
+
+def between_times(df: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The rows between two constant instants, both included. Skips the other years' folders of a stored table."""
     if YEAR in df.columns:
         df = df.where(F.col(YEAR).between(utc_year(first), utc_year(last)))
     return df.where(F.col(TS).between(first, last))
