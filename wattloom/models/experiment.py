@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.models.folds import N_FOLDS, Fold, time_series_folds
@@ -15,6 +16,11 @@ from wattloom.runtime import materialize
 from wattloom.schema import LOAD, SEQ, TS, ZONE
 
 SEED = 42
+DEEPEST_TREE = 30
+
+_PARTITION_ROWS = 250_000
+_TASKS_PER_CORE = 1.5
+_MAX_CONCURRENT_ROWS = 1_000_000
 
 
 class Experiment:
@@ -58,10 +64,20 @@ class Experiment:
         return self.folds
 
 
-def in_fixed_order(rows: DataFrame, n_tasks: int) -> DataFrame:
-    """The rows dealt evenly by their identity. MLlib's random draws then no longer depend on the file layout."""
+def _n_partitions(n_rows: int) -> int:
+    return n_rows // _PARTITION_ROWS + 1
+
+
+def in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows dealt by their identity and number, so that MLlib's random draws depend on neither files nor cores."""
     identity = [name for name in (SEQ, ZONE, TS) if name in rows.columns]
-    return rows.repartition(n_tasks, *identity).sortWithinPartitions(*identity)
+    return rows.repartition(_n_partitions(n_rows), *identity).sortWithinPartitions(*identity)
+
+
+def fits_at_once(spark: SparkSession, n_rows: int) -> int:
+    """How many fits on this many rows run side by side. Each holds its own copy of the rows and its own model."""
+    to_fill_cores = math.ceil(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism / _n_partitions(n_rows))
+    return max(1, min(to_fill_cores, _MAX_CONCURRENT_ROWS // max(n_rows, 1)))
 
 
 def forecast_rows(rows: DataFrame, **outputs: Column) -> DataFrame:
