@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -17,6 +18,7 @@ from wattloom.models.experiment import Experiment
 from wattloom.models.folds import among_latest
 from wattloom.models.least_squares import LinearModel
 from wattloom.operators.features import EXPERIMENT_FEATURES, LOAD_FEATURES
+from wattloom.operators.skew import MIN_BLOCK_SETTING
 from wattloom.plans import forecasts
 from wattloom.plans.statements import statement
 from wattloom.schema import LOAD
@@ -136,7 +138,26 @@ def test_pooled_neighbours_are_the_true_nearest_of_all_zones(experiment, rows):
     train, test = holdout(rows)
     found = nearest(train, test, 10, same_zone=False)
     listed, means = [near.ingest_seq.tolist() for near in found], [near[LOAD].mean() for near in found]
-    assert_forecast(neighbours.pooled_knn_forecast(experiment), test, neighbours=listed, predicted=means)
+    exact = neighbours.pooled_knn_forecast(experiment, effort=neighbours.EXACT)
+    assert_forecast(exact, test, neighbours=listed, predicted=means)
+
+
+def test_the_approximate_search_of_a_divided_tree_finds_nine_in_ten_neighbours(spark, sample_folder, caplog):
+    session, frame = spark.newSession(), run_sql(statement("experiment_feature_frame"), sample_folder).to_pandas()
+    session.conf.set(MIN_BLOCK_SETTING, "20")
+    with caplog.at_level(logging.INFO, neighbours.log.name):
+        found = {row.ingest_seq: row for row in neighbours.pooled_knn_forecast(as_experiment(session, frame)).collect()}
+    n_rows, n_visits, n_cells = next(record.args for record in caplog.records if record.name == neighbours.log.name)
+    assert n_cells >= 32 and n_visits <= neighbours.APPROXIMATE.other_cells * n_rows
+
+    train, test = holdout(frame)
+    loads, hits = dict(zip(train.ingest_seq, train[LOAD])), 0
+    assert found.keys() == set(test.ingest_seq)
+    for row, near in zip(map(found.get, test.ingest_seq), nearest(train, test, 10, same_zone=False), strict=True):
+        assert len(set(row.neighbours)) == 10
+        assert row.predicted == pytest.approx(np.mean([loads[other] for other in row.neighbours]))
+        hits += len(set(row.neighbours) & set(near.ingest_seq))
+    assert hits >= 9 * len(test)
 
 
 def test_numbers_of_neighbours_are_scored_on_the_rows_that_have_any(experiment, rows):
