@@ -6,20 +6,24 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.comparison import assert_same_rows, read_rows, rows_of, run_sql
 from tests.stopping import run_with_a_stop
+from tests.test_sources import answered_records
 from wattloom.jobs import experiments, forecasting
 from wattloom.models import boosting, forest, neural
 from wattloom.models.experiment import Experiment
-from wattloom.models.forecaster import Forecaster
+from wattloom.models.forecaster import Forecaster, RecurrentForecaster
 from wattloom.models.networks import DenseNetwork
-from wattloom.models.training import train_network
+from wattloom.models.training import Schedule, train_network
 from wattloom.operators.features import EXPERIMENT_FEATURES, LOAD_FEATURES
 from wattloom.plans import features
 from wattloom.plans.statements import statement
+from wattloom.runtime import small_frame
 from wattloom.schema import LOAD
 from wattloom.sources.tables import read_table
 from wattloom.sources.versions import current_version
@@ -51,45 +55,86 @@ def experiment(spark, awkward_folder) -> Experiment:
 
 def small_forest(experiment: Experiment, max_depth: int | None = None) -> forest.Forest:
     option = {"max_depth": max_depth, "min_leaf_rows": 2}
-    return forest.Forest(experiment.train, experiment.features, [option], n_trees=6)
-
-
-@pytest.mark.parametrize(
-    "predict",
-    [
-        lambda rows: forest.forest_forecast(rows, small_forest(rows)),
-        lambda rows: boosting.boosted_forecast(rows, boosting.tune_boosting(rows, SHORT_GRID)[1]),
-        lambda rows: neural.dense_forecast(rows, schedule=replace(neural.DENSE_SCHEDULE, max_epochs=2)).predictions,
-    ],
-    ids=["forest", "boosted", "dense"],
-)
-def test_holdout_loads_never_influence_a_model(experiment, predict):
-    spoiled = F.when(F.col("split_name") == "test", -1e6).otherwise(F.col(LOAD))
-    other = Experiment(experiment.frame.withColumn(LOAD, spoiled).repartition(5), experiment.features)
+    return forest.grow_forests(experiment.train, experiment.test, experiment.features, [option], 6, trees_per_fit=4)
+
+
+def brief(schedule: Schedule) -> Schedule:
+    return replace(schedule, max_epochs=2, shard_rows=300)
+
+
+SMALL_MODELS = {
+    "forest": lambda rows: forest.forest_forecast(small_forest(rows)),
+    "boosted": lambda rows: boosting.boosted_forecast(rows, boosting.tune_boosting(rows, SHORT_GRID)[1]),
+    "dense": lambda rows: neural.dense_forecast(rows, schedule=brief(neural.DENSE_SCHEDULE)).predictions,
+    "lstm": lambda rows: neural.lstm_forecast(rows, schedule=brief(neural.LSTM_SCHEDULE)).predictions,
+}
+
+
+def with_spoiled_loads(experiment: Experiment, where: Column) -> Experiment:
+    spoiled = F.when(where, -1e6).otherwise(F.col(LOAD))
+    return Experiment(experiment.frame.withColumn(LOAD, spoiled).repartition(5), experiment.features)
+
+
+@pytest.mark.parametrize("model", ["forest", "boosted", "dense"])
+def test_holdout_loads_never_influence_a_model(experiment, model):
+    predict, other = SMALL_MODELS[model], with_spoiled_loads(experiment, F.col("split_name") == "test")
     assert_same_rows(predict(other).drop("actual"), predict(experiment).drop("actual"), tolerance=1e-5)
 
 
-def test_a_depth_limit_counts_crown_and_subtree_together(experiment):
-    option = {"max_depth": 4, "min_leaf_rows": 1}
-    single = forest.Forest(experiment.train, experiment.features, [option], n_trees=1)
-    assert 8 < single.predict(experiment.train).select("predictions").distinct().count() <= 16
+def test_holdout_loads_never_influence_the_recurrent_weights(experiment):
+    # Earlier holdout loads are rightly among its inputs, so the weights are compared and not the predictions.
+    both = experiment, with_spoiled_loads(experiment, F.col("split_name") == "test")
+    first, second = (neural.lstm_forecast(rows, schedule=brief(neural.LSTM_SCHEDULE)).trained for rows in both)
+    assert first.losses == pytest.approx(second.losses, rel=1e-5)
+    for one, other in zip(first.weights, second.weights, strict=True):
+        np.testing.assert_allclose(one, other, atol=1e-5)
+
 
+@pytest.mark.parametrize("model", SMALL_MODELS)
+def test_the_size_of_the_cluster_never_influences_a_model(spark, experiment, model):
+    expected, wide = rows_of(SMALL_MODELS[model](experiment)), spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "13")
+    wide.conf.set("spark.sql.files.maxPartitionNum", "1")
+    # A local master reads this setting anew whenever it is asked for its parallelism.
+    live_settings = spark.sparkContext._jsc.sc().conf()
+    live_settings.set("spark.default.parallelism", "16")
+    try:
+        assert spark.sparkContext.defaultParallelism == 16
+        rows = Experiment(wide.read.parquet(*experiment.frame.inputFiles()), experiment.features)
+        assert_same_rows(SMALL_MODELS[model](rows), expected, tolerance=1e-5)
+    finally:
+        live_settings.remove("spark.default.parallelism")
 
-def test_a_region_that_no_split_can_divide_is_dealt_into_parts(spark):
-    session = spark.newSession()
-    session.conf.set(forest.MAX_REGION_SETTING, "200")
+
+def test_validation_loads_cannot_change_the_fit_of_their_fold(experiment):
+    fold, grid = experiment.folds[-1], {"learning_rate": [0.1], "max_rounds": [12], "max_depth": [3]}
+    both = experiment, with_spoiled_loads(experiment, ~fold.is_training)
+    [first], [second] = (boosting.fit_folds(boosting.as_examples(rows)[1], [fold], grid, 1).values() for rows in both)
+    assert first.toDebugString.splitlines()[1:] == second.toDebugString.splitlines()[1:]
+
+
+def test_groups_of_trees_are_independent_and_keep_the_depth_limit(experiment):
+    def n_values(n_trees: int) -> int:
+        option = {"max_depth": 4, "min_leaf_rows": 1}
+        grown = forest.grow_forests(experiment.train, experiment.train, experiment.features, [option], n_trees, 1)
+        return grown.predictions.select("predicted").distinct().count()
+
+    assert 8 < n_values(1) <= 16 < n_values(3)
+
+
+def test_a_forest_learns_from_rows_of_which_a_third_are_alike(spark):
     level = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50).cast("double")
     columns = {"ingest_seq": F.col("id"), "zone_id": F.lit(1), "ts": F.timestamp_seconds("id")}
-    rows = session.range(3000).withColumns(columns | {"x": level, "flat": F.lit(1.0), LOAD: level * 2})
-    grown = forest.Forest(rows, ["x", "flat"], [{"max_depth": None, "min_leaf_rows": 2}], n_trees=6)
-    misses = [abs(row.predictions[0] - row[LOAD]) for row in grown.predict(rows).collect()]
+    rows = spark.range(3000).withColumns(columns | {"x": level, "flat": F.lit(1.0), LOAD: level * 2})
+    grown = forest.grow_forests(rows, rows, ["x", "flat"], [{"max_depth": None, "min_leaf_rows": 2}], 6, 4)
+    misses = [abs(row.predicted - row[LOAD]) for row in grown.predictions.collect()]
     assert len(misses) == 3000 and np.mean(misses) < 0.1
-    assert grown.importances() == pytest.approx({"x": 1, "flat": 0})
+    assert grown.importances == [pytest.approx({"x": 1, "flat": 0})]
 
 
 def test_the_previous_load_matters_most_to_a_forest(spark, sample_folder):
     experiment = Experiment(features.experiment_feature_frame(spark, sample_folder), EXPERIMENT_FEATURES)
-    ranked = forest.importance_table(experiment, small_forest(experiment, 16)).collect()
+    ranked = forest.importance_table(small_forest(experiment, 16)).collect()
     assert [row.importance_rank for row in ranked] == list(range(1, 14))
     assert ranked[0].feature == "load_lag1"
     assert sum(row.importance for row in ranked) == pytest.approx(1, abs=0.007)
@@ -128,6 +173,8 @@ def test_the_reloaded_model_scores_what_its_card_says(spark, sample_folder, save
     assert forecaster.card.holdout_scores["mae"] == summary.mae < summary.baseline_mae
     assert (forecaster.card.features, forecaster.card.target) == (list(LOAD_FEATURES), LOAD)
     assert forecaster.card.best_parameters == {name: summary[name] for name in SHORT_GRID}
+    assert forecaster.card.trees_grown == len(forecaster.model.stages[1].trees) <= summary.max_rounds
+    assert forecaster.card.min_leaf_rows == forecaster.model.stages[1].getMinInstancesPerNode() == 20
 
 
 def test_zones_with_too_little_history_are_refused_and_the_others_served(spark, sample_folder, saved):
@@ -151,8 +198,11 @@ def test_a_stopped_save_leaves_the_earlier_model_in_force(spark, saved):
 
 
 def test_an_absent_model_fails_clearly(spark, small_folder, tmp_path):
-    with pytest.raises(FileNotFoundError, match="no saved model"):
-        forecasting.forecast_next_hour(spark, small_folder, str(tmp_path))
+    writing = forecasting.forecast_from_responses, forecasting.monitor_accuracy
+    jobs = [partial(job, output=f"{tmp_path}/out") for job in writing]
+    for job in (*jobs, forecasting.forecast_next_hour, forecasting.forecast_with_lstm):
+        with pytest.raises(FileNotFoundError, match="no saved model"):
+            job(spark, small_folder, str(tmp_path))
 
 
 def test_the_forecast_stream_ends_at_the_batch_forecast(spark, awkward_folder, saved, tmp_path):
@@ -160,3 +210,58 @@ def test_the_forecast_stream_ends_at_the_batch_forecast(spark, awkward_folder, s
     output = run_with_a_stop(spark, awkward_folder, ["energy_demand"], start, tmp_path)
     expected = forecasting.forecast_next_hour(spark, awkward_folder, saved[0])
     assert_same_rows(records.read_next_hour_forecast(spark, output), expected)
+
+
+def test_each_response_is_forecast_as_if_it_were_a_zone_of_its_own(spark, sample_folder, saved, tmp_path):
+    records, n_unusable = answered_records(sample_folder)
+    last = {(row["response_id"], row["ts"]): row[LOAD] for row in records if row[LOAD] is not None}
+    as_zones = small_frame(spark, [(*key, last[key]) for key in last], f"zone_id long, ts timestamp, {LOAD} double")
+    made = {row["zone_id"]: row for row in rows_of(Forecaster.load(spark, saved[0]).forecast(as_zones))}
+    nothing = dict.fromkeys(["latest_ts", "latest_load", "forecast_ts", "forecast_load"]) | {"status": "short_history"}
+    zones = {row["response_id"]: row["zone_id"] for row in read_rows(sample_folder, "history_responses")}
+    assert made.keys() < zones.keys() and "ok" in {row["status"] for row in made.values()}
+
+    forecasts = forecasting.forecast_from_responses(spark, sample_folder, saved[0], str(tmp_path))
+    expected = [made.get(number, nothing) | {"response_id": number, "zone_id": zone} for number, zone in zones.items()]
+    assert_same_rows(forecasts.drop("n_records"), expected)
+    assert {row.response_id for row in forecasts.where("n_records = 0").collect()} == zones.keys() - made.keys()
+    assert read_table(spark, str(tmp_path), "quarantine").count() == n_unusable
+
+
+def test_monitoring_scores_the_hours_that_could_have_been_forecast(spark, sample_folder, saved, tmp_path):
+    months = forecasting.monitor_accuracy(spark, sample_folder, saved[0], str(tmp_path))
+    scored = read_table(spark, str(tmp_path), "scored_hours")
+    assert_same_rows(scored.drop("predicted"), run_sql(statement("replayable_hours"), sample_folder))
+
+    hours, expected = pd.DataFrame(rows_of(scored)), []
+    for (zone, month), own in hours.groupby(["zone_id", hours.ts.dt.to_period("M")]):
+        miss, step = own.predicted - own[LOAD], own.load_lag1 - own[LOAD]
+        known = {"n_hours": len(own), "mean_load": own[LOAD].mean(), "baseline_mae": step.abs().mean()}
+        errors = {"bias": miss.mean(), "mae": miss.abs().mean(), "rmse": miss.pow(2).mean() ** 0.5}
+        expected.append({"zone_id": zone, "month_start": month.start_time.date()} | known | errors)
+    assert_same_rows(months, expected)
+    assert (hours.predicted - hours[LOAD]).abs().mean() < (hours.load_lag1 - hours[LOAD]).abs().mean()
+
+
+def test_the_reloaded_network_forecasts_from_each_zones_last_day(spark, sample_folder, awkward_folder, tmp_path):
+    scores = forecasting.train_lstm(spark, sample_folder, str(tmp_path)).first()
+    loaded = RecurrentForecaster.load(spark, str(tmp_path))
+    means, deviations = (np.array([figures[name] for name in loaded.signals]) for figures in vars(loaded.scaler).values())
+    windows = features.sequence_windows(spark, sample_folder).where("split_name = 'test'")
+    miss = loaded.trained.prediction(F.flatten("history")) - F.col("target_z")
+    assert round(windows.agg(F.avg(F.abs(miss))).first()[0] * deviations[0], 1) == scores.mae
+    assert loaded.holdout_scores == scores.asDict()
+
+    frame, expected = run_sql(statement("build_analysis_frame"), awkward_folder).to_pandas(), []
+    for zone, rows in frame.sort_values(["ts", "ingest_seq"]).groupby("zone_id"):
+        day, last = rows.tail(24), rows.iloc[-1]
+        angles = 2 * np.pi * day.ts.dt.hour / 24, 2 * np.pi * day.ts.dt.weekday / 7
+        waves = [wave(angle) for angle in angles for wave in (np.sin, np.cos)]
+        signals = (np.column_stack([day[LOAD], day.temp_c, *waves, day.ts.dt.weekday >= 5]) - means) / deviations
+        z_score = loaded.trained.network.forward(loaded.trained.weights, signals.reshape(1, -1))[0][0]
+        status = "short_history" if len(day) < 24 else "incomplete" if np.isnan(signals).any() else "ok"
+        made = {"latest_ts": last.ts, "latest_load": last[LOAD], "forecast_load": z_score * deviations[0] + means[0]}
+        always = {"zone_id": zone, "status": status, "forecast_ts": last.ts.floor("h") + pd.Timedelta(hours=1)}
+        expected.append(always | (made if status == "ok" else dict.fromkeys(made)))
+    assert len({row["status"] for row in expected}) == 3
+    assert_same_rows(forecasting.forecast_with_lstm(spark, awkward_folder, str(tmp_path)), expected, tolerance=1e-4)

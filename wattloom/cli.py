@@ -40,6 +40,11 @@ def _forecast(spark: SparkSession, source: str, model: str, output: str) -> Data
     return publish_tables({"forecasts": forecasting.forecast_next_hour(spark, source, model)}, output)["forecasts"]
 
 
+def _forecast_with_lstm(spark: SparkSession, source: str, model: str, output: str) -> DataFrame:
+    """Publish every zone's next-hour forecast, made from the raw feeds with a saved recurrent network."""
+    return publish_tables({"forecasts": forecasting.forecast_with_lstm(spark, source, model)}, output)["forecasts"]
+
+
 def _publish(spark: SparkSession, source: str, output: str, settings: str) -> DataFrame:
     """Load the databases that a JSON file describes under ``relational`` and ``documents``."""
     described = json.loads(Path(settings).read_text(encoding="utf-8"))
@@ -73,6 +78,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "upsert": changes.upsert_feed,
     "apply-record-requests": changes.apply_record_requests,
     "apply-document-requests": changes.apply_document_requests,
+    "read": reads.read_zone,
     "serve-reads": reads.serve_reads,
     "export-csv": exports.export_bulk_csv,
     "export-json": exports.export_documents_json,
@@ -84,6 +90,10 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "compare": experiments.compare_models,
     "train": forecasting.train_forecaster,
     "forecast": _forecast,
+    "forecast-responses": forecasting.forecast_from_responses,
+    "monitor": forecasting.monitor_accuracy,
+    "train-lstm": forecasting.train_lstm,
+    "forecast-lstm": _forecast_with_lstm,
     "stream": _stream,
     "query": _query,
 }
@@ -96,7 +106,12 @@ _ARGUMENTS = {
     "grid": {"type": json.loads, "help": "JSON: the values to try for each parameter"},
     "source_headers": {"type": json.loads, "help": "JSON: the header of each generation source"},
     "cities": {"type": json.loads, "help": "JSON: the latitude and longitude of each city"},
-    "zone_id": {"type": int, "help": "the zone of files that have no such column"},
+    "zone_id": {"type": int, "help": "the zone to read, or that of files which have no such column"},
+    "multi_line": {"action": argparse.BooleanOptionalAction, "help": "whether quoted text may hold line breaks"},
+    "store": {"choices": ["records", "documents"]},
+    "route": {"choices": ["record", "latest", "range", "list"]},
+    "page_limit": {"type": int},
+    "page_skip": {"type": int},
 }
 
 

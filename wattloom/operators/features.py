@@ -16,7 +16,7 @@ from wattloom.functions.timestamps import add_hours, calendar_parts, cyclical_en
 from wattloom.operators.cleaning import analysis_series, energy_readings
 from wattloom.operators.gaps import hourly_grid
 from wattloom.operators.rolling import trailing_means
-from wattloom.operators.rows import drop_null
+from wattloom.operators.rows import drop_null, top_per_group
 from wattloom.operators.series import Series, look_back
 from wattloom.operators.skew import attach
 from wattloom.schema import LOAD, SEQ, TS, ZONE
@@ -50,14 +50,14 @@ def calendar_features(ts: Column) -> dict[str, Column]:
     return dict(zip(CALENDAR_FEATURES, values, strict=True))
 
 
-def with_load_features(series: Series) -> DataFrame:
-    """Add ``LOAD_FEATURES`` to every row. None of them reads the row's own load."""
+def _with_past_loads(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    with_lags = rows.withColumns({name: F.lag(LOAD, lag).over(window) for lag, name in LAGS.items()})
+    return trailing_means(with_lags, window, F.col(LOAD), MEANS, skip=1)
 
-    def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        with_lags = rows.withColumns({name: F.lag(LOAD, lag).over(window) for lag, name in LAGS.items()})
-        return trailing_means(with_lags, window, F.col(LOAD), MEANS, skip=1)
 
-    return look_back(series, REACH, derive).to_frame().withColumns(calendar_features(F.col(TS)))
+def with_load_features(series: Series) -> DataFrame:
+    """Add ``LOAD_FEATURES`` to every row. None of them reads the row's own load."""
+    return look_back(series, REACH, _with_past_loads).to_frame().withColumns(calendar_features(F.col(TS)))
 
 
 def features_after(loads: Column, ts: Column) -> dict[str, Column]:
@@ -114,28 +114,28 @@ def with_history(frame: DataFrame, signals: Column, length: int = SEQUENCE_LENGT
     return rows.where(F.get("history", 0).isNotNull())
 
 
-def recent_records(demand: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
-    """Each zone's records from ``hours`` before its newest one up to that one, both ends included."""
-    starts = demand.groupBy(ZONE).agg(add_hours(F.max(TS), -hours).alias("_start"))
-    return attach(demand, starts, [ZONE]).where(F.col(TS) >= F.col("_start")).drop("_start")
+def recent_records(demand: DataFrame, hours: int = HISTORY_HOURS, key: str = ZONE) -> DataFrame:
+    """Each series' records from ``hours`` before its newest one up to that one, both ends included."""
+    starts = demand.groupBy(key).agg(add_hours(F.max(TS), -hours).alias("_start"))
+    return attach(demand, starts, [key]).where(F.col(TS) >= F.col("_start")).drop("_start")
 
 
-def recent_hours(demand: DataFrame) -> DataFrame:
+def recent_hours(demand: DataFrame, key: str = ZONE) -> DataFrame:
     """The recent records on an hourly grid: ``n_records`` in each hour, and ``zone_records`` in all of them.
 
-    ``is_short`` marks the zones with a week of records or less, which cannot be forecast.
+    ``is_short`` marks the series with a week of records or less, which cannot be forecast.
     """
-    grid = hourly_grid(recent_records(demand.select(ZONE, TS, LOAD)))
-    counted = grid.rows.withColumn("zone_records", F.sum("n_readings").over(Window.partitionBy(ZONE)))
+    grid = hourly_grid(recent_records(demand.select(key, TS, LOAD), key=key), keys=[key], span_hours=HISTORY_HOURS)
+    counted = grid.rows.withColumn("zone_records", F.sum("n_readings").over(Window.partitionBy(key)))
     is_short = F.col("zone_records") <= REACH
     return counted.select(
-        ZONE, TS, F.col("n_readings").alias("n_records"), LOAD, "zone_records", is_short.alias("is_short")
+        key, TS, F.col("n_readings").alias("n_records"), LOAD, "zone_records", is_short.alias("is_short")
     )
 
 
-def next_hour_features(demand: DataFrame) -> DataFrame:
-    """Per zone, the features of the hour after its newest record, or a ``status`` that says why there are none."""
-    zones = recent_hours(demand).groupBy(ZONE).agg(
+def next_hour_features(demand: DataFrame, key: str = ZONE) -> DataFrame:
+    """Per series, the features of the hour after its newest record, or a ``status`` that says why there are none."""
+    zones = recent_hours(demand, key).groupBy(key).agg(
         F.max(TS).alias("_last_hour"),
         F.max("zone_records").alias("n_records"),
         F.max("is_short").alias("is_short"),
@@ -145,4 +145,37 @@ def next_hour_features(demand: DataFrame) -> DataFrame:
     forecast_ts = add_hours(last_hour, 1)
     status = first_label({"short_history": F.col("is_short"), "incomplete": F.size(loads) < REACH, "ok": F.lit(True)})
     features = [F.when(status == "ok", value).alias(name) for name, value in features_after(loads, forecast_ts).items()]
-    return zones.select(ZONE, forecast_ts.alias("forecast_ts"), "n_records", status.alias("status"), *features)
+    return zones.select(key, forecast_ts.alias("forecast_ts"), "n_records", status.alias("status"), *features)
+
+
+def replayable_hours(demand: DataFrame) -> DataFrame:
+    """The stored hours, with load and features, that a forecaster could have predicted from earlier records alone.
+
+    The hour and the one before it must both hold records. A filled hour just before would leak the answer.
+    """
+
+    def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        is_observed = F.col("n_readings") > 0
+        return _with_past_loads(rows.withColumn("_fair", is_observed & F.lag(is_observed).over(window)), window)
+
+    hours = look_back(hourly_grid(demand.select(ZONE, TS, LOAD)), REACH, derive).to_frame()
+    featured = hours.where("_fair").withColumns(calendar_features(F.col(TS)))
+    return featured.where(_complete(LOAD_FEATURES)).select(ZONE, TS, LOAD, *LOAD_FEATURES)
+
+
+def latest_sequences(energy_feed: DataFrame, weather_feed: DataFrame, signals: Column) -> DataFrame:
+    """Per zone, the ``history`` of signals of its last 24 readings, and a ``status`` that says if it can be used."""
+    rows = analysis_series(energy_feed, weather_feed, [LOAD], ["temp_k"]).to_frame()
+    last = top_per_group(rows, [ZONE], [F.desc(TS), F.desc(SEQ)], SEQUENCE_LENGTH)
+    step = F.struct(TS, SEQ, LOAD, signals.alias("signals"))
+    verdicts = {
+        "short_history": F.count("*") < SEQUENCE_LENGTH,
+        "incomplete": ~F.bool_and(_complete(["temp_c"])),
+        "ok": F.lit(True),
+    }
+    zones = last.withColumns(calendar_features(F.col(TS))).groupBy(ZONE).agg(
+        first_label(verdicts).alias("status"), F.sort_array(F.collect_list(step)).alias("_steps")
+    )
+    newest = F.element_at("_steps", -1)
+    latest = newest[TS].alias("latest_ts"), newest[LOAD].alias("latest_load")
+    return zones.select(ZONE, "status", *latest, F.col("_steps.signals").alias("history"))

@@ -60,7 +60,7 @@ def knn_grid_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pooled_knn_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Holdout predictions from the ten most similar training hours of any zone, with those hours' numbers."""
+    """Holdout predictions from nearly the ten most similar training hours of any zone, with their numbers."""
     return neighbours.pooled_knn_forecast(_experiment(spark, folder))
 
 
@@ -71,9 +71,8 @@ def random_forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features by how much the tuned random forest relies on them."""
-    experiment = _experiment(spark, folder)
-    _, best = forest.tune_forest(experiment)
-    return forest.importance_table(experiment, best)
+    _, best = forest.tune_forest(_experiment(spark, folder))
+    return forest.importance_table(best)
 
 
 def boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +111,31 @@ def train_forecaster(spark: SparkSession, folder: str) -> DataFrame:
     return forecasting.train_forecaster(spark, folder, scratch_folder(spark, "forecaster"))
 
 
-def forecast_next_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save the production model, then load it and forecast every zone's next hour."""
+def _trained_forecaster(spark: SparkSession, folder: str) -> str:
     model = scratch_folder(spark, "forecaster")
     forecasting.train_forecaster(spark, folder, model)
-    return forecasting.forecast_next_hour(spark, folder, model)
+    return model
+
+
+def forecast_next_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save the production model, then load it and forecast every zone's next hour."""
+    return forecasting.forecast_next_hour(spark, folder, _trained_forecaster(spark, folder))
+
+
+def forecast_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save the production model, then forecast the next hour from each saved history answer."""
+    model = _trained_forecaster(spark, folder)
+    return forecasting.forecast_from_responses(spark, folder, model, scratch_folder(spark, "forecasts"))
+
+
+def monitor_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save the production model, then show per zone and month how far it misses the stored loads."""
+    model = _trained_forecaster(spark, folder)
+    return forecasting.monitor_accuracy(spark, folder, model, scratch_folder(spark, "accuracy"))
+
+
+def forecast_with_saved_lstm(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save the recurrent network, then load it and forecast every zone's next hour."""
+    model = scratch_folder(spark, "network")
+    forecasting.train_lstm(spark, folder, model)
+    return forecasting.forecast_with_lstm(spark, folder, model)
