@@ -7,50 +7,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.functions.timestamps import hour_start
-from wattloom.operators.cleaning import (
-    PARSED_TIME,
-    blank_outliers,
-    energy_readings,
-    in_celsius,
-    weather_readings,
-    with_parsed_time,
-)
+from wattloom.operators.cleaning import blank_outliers, energy_readings, in_celsius, weather_readings, with_parsed_time
 from wattloom.operators.quarantine import unplaced_weather, unreadable_rows
 from wattloom.operators.rows import drop_null, first_per_key
-from wattloom.schema import CITY, LOAD, RECORD_KEY, SEQ, TIME_TEXT, TS, WEATHER_MEASURES, ZONE
+from wattloom.schema import CITY, LOAD, SEQ, TIME_TEXT, TS, WEATHER_MEASURES, ZONE
 from wattloom.streaming.deliveries import start
-from wattloom.streaming.tables import BATCH, QUARANTINE, StreamTable, latest_revision, sharing_keys
+from wattloom.streaming.tables import StreamTable, by_month, quarantine
 
+HOURLY_LOAD = StreamTable("hourly_load", by_month)
+WEATHER = StreamTable("weather", by_month)
+LOAD_WITH_WEATHER = StreamTable("load_with_weather", by_month)
+_READINGS = StreamTable("readings", by_month)
 
-def _add_up(hours: DataFrame) -> DataFrame:
-    return hours.groupBy(ZONE, TS).agg(F.sum("n_readings").alias("n_readings"), F.sum("total").alias("total"))
+
+def _pooled_means(hours: DataFrame) -> DataFrame:
+    n_readings, total = F.sum("n_readings"), F.sum(F.col("n_readings") * F.col("mean_load"))
+    return hours.groupBy(ZONE, TS).agg(n_readings.alias("n_readings"), (total / n_readings).alias("mean_load"))
 
 
 def _first_numbered(readings: DataFrame) -> DataFrame:
     return first_per_key(readings, [ZONE, CITY, TS], SEQ)
 
 
-_HOURS = StreamTable("hourly_load", _add_up)
-_WEATHER = StreamTable("weather", _first_numbered)
-_READINGS = StreamTable("readings", _first_numbered)
-_MATCHED = StreamTable("load_with_weather", latest_revision(RECORD_KEY))
-
-
 def start_hourly_load(energy_feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each zone's hourly mean load current. A late reading revises its hour."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         readings = drop_null(energy_readings(batch, [LOAD]), [TS, LOAD])
-        parts = {TS: hour_start(F.col(TS)), "n_readings": F.lit(1), "total": F.col(LOAD)}
-        _HOURS.add(readings.withColumns(parts).select(ZONE, *parts), output, batch_id)
-        QUARANTINE.add(unreadable_rows(batch, "energy_feed"), output, batch_id)
+        parts = {TS: hour_start(F.col(TS)), "n_readings": F.lit(1), "mean_load": F.col(LOAD)}
+        HOURLY_LOAD.merge(readings.withColumns(parts).select(ZONE, *parts), _pooled_means, output, batch_id)
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        quarantine(unreadable_rows(batch, "energy_feed"), output, batch_id)
 
-    return start(with_parsed_time(energy_feed, "energy_feed"), handle, output, every)
+    return start(with_parsed_time(energy_feed, "energy_feed"), [handle, set_aside], output, every)
 
 
 def read_hourly_load(spark: SparkSession, output: str) -> DataFrame:
-    mean_load = F.col("total") / F.col("n_readings")
-    return _HOURS.read(spark, output).select(ZONE, TS, "n_readings", mean_load.alias("mean_load"))
+    return HOURLY_LOAD.read(spark, output)
 
 
 def _observations(weather_feed: DataFrame) -> DataFrame:
@@ -62,14 +56,16 @@ def start_weather_intake(weather_feed: DataFrame, output: str, every: str | None
     """Keep the first-numbered observation of each zone, city and time, even if it arrives last, in Celsius."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _WEATHER.add(_observations(batch), output, batch_id)
-        QUARANTINE.add(unplaced_weather(batch), output, batch_id)
+        WEATHER.merge(_observations(batch), _first_numbered, output, batch_id)
 
-    return start(with_parsed_time(weather_feed, "weather_feed"), handle, output, every)
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        quarantine(unplaced_weather(batch), output, batch_id)
+
+    return start(with_parsed_time(weather_feed, "weather_feed"), [handle, set_aside], output, every)
 
 
 def read_weather_intake(spark: SparkSession, output: str) -> DataFrame:
-    return _WEATHER.read(spark, output)
+    return WEATHER.read(spark, output)
 
 
 def start_load_with_weather(
@@ -79,23 +75,28 @@ def start_load_with_weather(
 
     Spark's own join of two streams could emit a reading without weather only by declaring later weather too
     late. Here both sides go into one table, a load being the reading without a city, and each batch matches
-    anew the times that it touches.
+    anew the months that it touches.
     """
 
+    def apart(batch: DataFrame) -> list[DataFrame]:
+        return [batch.where(F.col("feed") == name).select(side.columns) for name, side in sides.items()]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        energy, weather = (batch.where(F.col("feed") == name).select(side.columns) for name, side in sides.items())
+        energy, weather = apart(batch)
         loads = drop_null(energy_readings(energy, [LOAD]), [TS])
         observations = _observations(weather).select(ZONE, CITY, TS, SEQ, "temp_c", "humidity")
-        _READINGS.add(observations.unionByName(loads, allowMissingColumns=True), output, batch_id)
-        QUARANTINE.add(unreadable_rows(energy, "energy_feed").unionByName(unplaced_weather(weather)), output, batch_id)
-        touched = sharing_keys(batch.select(ZONE, F.col(PARSED_TIME).alias(TS)), RECORD_KEY)
-        matched = _match(_READINGS.read(batch.sparkSession, output, touched))
-        _MATCHED.add(matched.withColumn(BATCH, F.lit(batch_id)), output, batch_id)
+        readings = observations.unionByName(loads, allowMissingColumns=True)
+        months = _READINGS.merge(readings, _first_numbered, output, batch_id)
+        LOAD_WITH_WEATHER.replace(_match(_READINGS.read(batch.sparkSession, output, months)), months, output, batch_id)
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        energy, weather = apart(batch)
+        quarantine(unreadable_rows(energy, "energy_feed").unionByName(unplaced_weather(weather)), output, batch_id)
 
     feeds = {"energy_feed": energy_feed.select(SEQ, ZONE, TIME_TEXT["energy_feed"], LOAD), "weather_feed": weather_feed}
     sides = {name: with_parsed_time(feed, name) for name, feed in feeds.items()}
     first, second = (side.withColumn("feed", F.lit(name)) for name, side in sides.items())
-    return start(first.unionByName(second, allowMissingColumns=True), handle, output, every)
+    return start(first.unionByName(second, allowMissingColumns=True), [handle, set_aside], output, every)
 
 
 def _match(readings: DataFrame) -> DataFrame:
@@ -110,4 +111,4 @@ def _match(readings: DataFrame) -> DataFrame:
 
 
 def read_load_with_weather(spark: SparkSession, output: str) -> DataFrame:
-    return _MATCHED.read(spark, output).drop(BATCH)
+    return LOAD_WITH_WEATHER.read(spark, output)
