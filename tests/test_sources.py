@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import json
 import math
 from datetime import datetime
@@ -16,7 +17,7 @@ from wattloom.plans.features import response_next_hour_features
 from wattloom.plans.feeds import clean_demand
 from wattloom.runtime import small_frame
 from wattloom.schema import DEMAND_MEASURES, GENERATION_SOURCES, LOAD
-from wattloom.sources.feed_files import read_weather_csv
+from wattloom.sources.feed_files import read_energy_csv, read_weather_csv
 from wattloom.sources.tables import publish_tables, read_table
 
 ENERGY_HEADERS = ["time", "total load actual", "price actual", "price day ahead"]
@@ -62,6 +63,40 @@ def test_weather_order_is_that_of_file_names_and_lines(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_damaged_lines_are_set_aside_with_their_text(spark, tmp_path, multi_line):
+    # Deliberately damaged lines, made up for this test.
+    damaged = {
+        "garbage line": "malformed_line",
+        "2,7,2015-01-01,rain,Bilbao,28": "malformed_line",
+        "3,7,2015-01-01,rain,Bilbao,280,1,2,3,4,5": "malformed_line",
+        '4,7,2015-01-01,"rain, hail",Bilbao,28O.5,1,2,,4': "bad_number",
+        "5,,2015-01-01,rain,Bilbao,280,1,2,3,4": "missing_key",
+    }
+    intact = "6,7,2015-01-01,rain,Bilbao,280.5,NaN, ,,4"
+    write_lines(tmp_path / "in/a.csv", ["ingest_seq", "zone_id", *WEATHER_HEADERS], *zip([*damaged, intact]))
+
+    readings = ingest.ingest_weather_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out", multi_line=multi_line)
+    assert readings.select("record_no", "temp_k", "pressure", "humidity").collect() == [(4, 280.5, None, None)]
+    refused = read_table(spark, f"{tmp_path}/out", "quarantine").collect()
+    assert {json.loads(row.row)["raw_text"].rstrip("\n"): row.reason for row in refused} == damaged
+    only_one_column = read_weather_csv(spark, f"{tmp_path}/in", multi_line=multi_line).select("temp_k")
+    assert only_one_column.dropna().collect() == [(280.5,)]
+
+
+def test_a_large_file_can_be_split_and_a_header_is_found_without_a_scan(spark, tmp_path):
+    session, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    lines = [[number, 7, "2015-01-01", *range(17)] for number in range(1000)]
+    write_lines(tmp_path / "in/a.csv", ["ingest_seq", "zone_id", *ENERGY_HEADERS], *lines)
+    (tmp_path / "in/b.csv.gz").write_bytes(gzip.compress((tmp_path / "in/a.csv").read_bytes()))
+
+    last_job = max(tracker.getJobIdsForGroup(), default=None)
+    feed = read_energy_csv(session, f"{tmp_path}/in", multi_line=False)
+    assert max(tracker.getJobIdsForGroup(), default=None) == last_job
+    assert feed.rdd.getNumPartitions() > 4 and feed.where("damage IS NULL").count() == 2000
+
+
 def test_a_file_without_a_required_header_is_refused(spark, tmp_path):
     write_lines(tmp_path / "in/a.csv", ["zone_id", *[name for name in WEATHER_HEADERS if name != "pressure"]])
     with pytest.raises(ValueError, match="a.csv lacks the headers pressure"):
@@ -77,9 +112,12 @@ def test_a_feed_may_be_a_csv_file_in_place_of_a_table(spark, tmp_path):
 
 def test_the_two_files_of_a_single_grid_can_be_imported_and_loaded(spark, tmp_path):
     time = "2015-01-01 00:00:00+01:00"
-    write_lines(tmp_path / "energy.csv", ENERGY_HEADERS, [time, *range(17)])
+    write_lines(tmp_path / "energy.csv", ENERGY_HEADERS, [time, *range(17)], [time, 1])
     write_lines(tmp_path / "weather.csv", WEATHER_HEADERS, [time, "", " Barcelona", 280.15, 1000, 2, 3, 4])
     ingest.import_deliveries(spark, f"{tmp_path}/energy.csv", f"{tmp_path}/weather.csv", f"{tmp_path}/in", zone_id=1)
+    assert [row[:2] for row in read_table(spark, f"{tmp_path}/in", "quarantine").collect()] == [
+        ("energy_feed", "malformed_line")
+    ]
     loaded = stores.load_relational_store(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert {row.table_name: (row.n_rows, row.measure_sum) for row in loaded.collect()} == {
         "energy_demand": (1, 3),

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.operators.cleaning import energy_readings, energy_series, weather_readings, with_parsed_time
-from wattloom.operators.quarantine import accepted, unreadable_rows
+from wattloom.operators.quarantine import accepted, set_aside, unreadable_rows
 from wattloom.operators.relational import city_dimension, source_dimension
-from wattloom.operators.rows import drop_null, stack_labelled
+from wattloom.operators.rows import drop_null, stack, stack_labelled
 from wattloom.operators.series import Series, number_rows
-from wattloom.runtime import materialize
-from wattloom.schema import CITY, ENERGY_MEASURES, RAW_WEATHER_MEASURES, REASON, SEQ, SPANISH_CITIES, TS, ZONE
-from wattloom.sources.feed_files import read_energy_csv, read_weather_csv
-from wattloom.sources.history import parse_history
+from wattloom.runtime import intermediates, materialize
+from wattloom.schema import CITY, DAMAGE, ENERGY_MEASURES, RAW_WEATHER_MEASURES, REASON, SEQ, SPANISH_CITIES, TS, ZONE
+from wattloom.sources.feed_files import intact_lines, read_energy_csv, read_weather_csv
+from wattloom.sources.history import parse_history, unusable_answers
 from wattloom.sources.tables import publish_tables, read_table
 
 
@@ -25,22 +25,30 @@ def ingest_energy_csv(
     output: str,
     source_headers: Mapping[str, str] | None = None,
     zone_id: int | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Turn headed energy CSV files into typed ``readings`` with UTC times, and a ``quarantine`` of the rest."""
-    lines = read_energy_csv(spark, source, source_headers, zone_id)
+    """Turn headed energy CSV files into typed ``readings`` with UTC times, and a ``quarantine`` of the rest.
+
+    Without ``multi_line`` no text may hold a line break, and a large file with ``ingest_seq`` is read by many tasks.
+    """
+    lines = read_energy_csv(spark, source, source_headers, zone_id, multi_line)
     feed = materialize(with_parsed_time(lines, "energy_feed"), "energy-lines")
     tables = {"readings": drop_null(energy_readings(feed), [TS]), "quarantine": unreadable_rows(feed, "energy_feed")}
     return publish_tables(tables, output)["readings"]
 
 
-def ingest_weather_csv(spark: SparkSession, source: str, output: str, zone_id: int | None = None) -> DataFrame:
-    """Turn headed weather CSV files into typed ``readings``, and a ``quarantine`` of those without a time.
+def ingest_weather_csv(
+    spark: SparkSession, source: str, output: str, zone_id: int | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Turn headed weather CSV files into typed ``readings``, and a ``quarantine`` of damaged or untimed ones.
 
     ``record_no`` is a record's place among all of its zone in file order, which later decides between duplicates.
     """
-    feed = materialize(with_parsed_time(read_weather_csv(spark, source, zone_id), "weather_feed"), "weather-lines")
+    lines = read_weather_csv(spark, source, zone_id, multi_line)
+    feed = materialize(with_parsed_time(lines, "weather_feed"), "weather-lines")
     measures = [*RAW_WEATHER_MEASURES, "wind_deg"]
-    numbered = number_rows(Series.of(weather_readings(feed, measures), [ZONE], [SEQ]), "record_no").rows
+    zoned = weather_readings(feed, measures).where(F.col(ZONE).isNotNull())
+    numbered = number_rows(Series.of(zoned, [ZONE], [SEQ]), "record_no").rows
     readings = numbered.where(F.col(TS).isNotNull()).select(ZONE, "record_no", TS, CITY, *measures)
     tables = {"readings": readings, "quarantine": unreadable_rows(feed, "weather_feed")}
     return publish_tables(tables, output)["readings"]
@@ -53,25 +61,31 @@ def import_deliveries(
     output: str,
     zone_id: int | None = None,
     cities: Mapping[str, tuple[float, float]] = SPANISH_CITIES,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Turn delivered CSV files into a folder with both feeds and both dimensions, which all other jobs can read.
 
-    Returns each table's number of rows.
+    Damaged lines go to its ``quarantine``. Returns each table's number of rows.
     """
-    tables = {
-        "energy_feed": read_energy_csv(spark, energy_source, zone_id=zone_id),
-        "weather_feed": read_weather_csv(spark, weather_source, zone_id),
-        "cities": city_dimension(spark, cities),
-        "generation_sources": source_dimension(spark),
-    }
-    sizes = {name: table.agg(F.count("*").alias("n_rows")) for name, table in publish_tables(tables, output).items()}
+    with intermediates(spark, "delivered-lines") as store:
+        feeds = {
+            "energy_feed": store(read_energy_csv(spark, energy_source, None, zone_id, multi_line)),
+            "weather_feed": store(read_weather_csv(spark, weather_source, zone_id, multi_line)),
+        }
+        tables = {name: intact_lines(feed) for name, feed in feeds.items()} | {
+            "cities": city_dimension(spark, cities),
+            "generation_sources": source_dimension(spark),
+            "quarantine": stack(set_aside(feed.withColumnRenamed(DAMAGE, REASON), name) for name, feed in feeds.items()),
+        }
+        written = publish_tables(tables, output)
+    sizes = {name: table.agg(F.count("*").alias("n_rows")) for name, table in written.items()}
     return stack_labelled(sizes, "table_name")
 
 
 def ingest_history(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Turn ``history_responses`` into typed ``records``, and a ``quarantine`` of unusable payloads and elements."""
     parsed = materialize(parse_history(read_table(spark, source, "history_responses")), "history")
-    unusable = parsed.where(F.col(REASON).isNotNull()).select("response_id", "element_no", ZONE, REASON, "raw_text")
+    unusable = unusable_answers(parsed)
     return publish_tables({"records": accepted(parsed).drop("raw_text"), "quarantine": unusable}, output)["records"]
 
 

@@ -12,7 +12,7 @@ from wattloom.functions.timestamps import is_time_text
 from wattloom.operators.cleaning import PARSED_TIME
 from wattloom.operators.rows import compute_once
 from wattloom.operators.series import IS_REPEAT
-from wattloom.schema import CITY, REASON, SEQ, TIME_TEXT, ZONE
+from wattloom.schema import CITY, DAMAGE, REASON, SEQ, TIME_TEXT, ZONE
 
 
 def set_aside(checked: DataFrame, table: str) -> DataFrame:
@@ -27,12 +27,16 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def unreadable_rows(feed: DataFrame, table: str, city: Column | None = None) -> DataFrame:
-    """The raw rows of a feed without a readable time or, if a city is asked for, with a null one."""
+    """The raw rows of a feed without a readable time or, if a city is asked for, with a null one.
+
+    A damaged line of a CSV file has no time, and its damage is given as the reason.
+    """
     is_parsed = PARSED_TIME in feed.columns
     faults = {"bad_time": F.col(PARSED_TIME).isNull() if is_parsed else ~is_time_text(F.col(TIME_TEXT[table]))}
     if city is not None:
         faults["missing_city"] = city.isNull()
-    return set_aside(compute_once(feed, {REASON: first_label(faults)}).drop(PARSED_TIME), table)
+    reason = F.coalesce(DAMAGE, first_label(faults)) if DAMAGE in feed.columns else first_label(faults)
+    return set_aside(compute_once(feed, {REASON: reason}).drop(PARSED_TIME, DAMAGE), table)
 
 
 def unplaced_weather(feed: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ SEQ = "ingest_seq"
 CITY = "city_name"
 LOAD = "total_load_actual"
 REQUEST = "request_id"
+DAMAGE = "damage"
+RAW_TEXT = "raw_text"
 REASON = "reason"
 
 RECORD_KEY = (ZONE, TS)

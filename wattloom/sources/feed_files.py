@@ -2,6 +2,10 @@
 
 Spark binds CSV columns by position and takes one file's header for all. Here files are grouped by their own
 header line, so columns are found by name even where deliveries differ in layout.
+
+Every line becomes a row. One that cannot be trusted has its ``damage`` and ``raw_text``, and no time or value, so
+that any job sets it aside: ``malformed_line`` has too few or too many fields, ``bad_number`` has text where a
+number belongs, and ``missing_key`` has no zone or sequence number.
 """
 
 from __future__ import annotations
@@ -13,16 +17,18 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.text import any_of, first_label
 from wattloom.operators.rows import stack
 from wattloom.operators.skew import attach
 from wattloom.runtime import small_frame
-from wattloom.schema import GENERATION_SOURCES, PUBLISHED_FORECASTS, SEQ, TABLES, ZONE
-from wattloom.sources.files import literal_path
+from wattloom.schema import DAMAGE, GENERATION_SOURCES, PUBLISHED_FORECASTS, RAW_TEXT, SEQ, TABLES, ZONE
+from wattloom.sources.files import first_lines, literal_path
 
 # Quotes are doubled inside quoted text, which may hold line breaks; a backslash means nothing.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 _POSITION_BITS = 33
+_MALFORMED = "_malformed"
 
 
 def energy_headers(source_headers: Mapping[str, str] | None = None) -> dict[str, str]:
@@ -79,26 +85,49 @@ def _read_feed(
         if absent:
             raise ValueError(f"{paths[0]} lacks the headers {', '.join(absent)}")
         needs_order = cells[SEQ] is None
-        text = spark.read.schema(", ".join(f"c{index} string" for index in range(len(header)))).csv(
-            [literal_path(unquote(file)) for file in paths], multiLine=multi_line or needs_order, **CSV_DIALECT
-        )
-        found = stand_ins | {name: cell for name, cell in cells.items() if cell is not None}
-        typed = [found[name].try_cast(kind).alias(name) for name, kind in types.items()]
-        return _in_file_order(text, typed, file_numbers).select(*types) if needs_order else text.select(*typed)
+        text = _read_cells(spark, paths, len(header), multi_line or needs_order)
+        if needs_order:
+            text, stand_ins[SEQ] = _in_file_order(text, file_numbers), F.col(SEQ)
+        found = {name: cell for name, cell in cells.items() if cell is not None}
+        values = {name: (stand_ins | found)[name].try_cast(kind) for name, kind in types.items()}
+        return _checked(text, len(header), found, values)
+
+    return stack(read_layout(header, paths) for header, paths in layouts.items())
+
+
+def _read_cells(spark: SparkSession, paths: list[str], n_fields: int, multi_line: bool) -> DataFrame:
+    """Columns ``c0``, ``c1``, ... of text. Spark notices a wrong number of fields only if it parses them all."""
+    fields = ", ".join(f"c{index} string" for index in range(n_fields))
+    reader = spark.read.schema(f"{fields}, {_MALFORMED} string").option("columnPruning", False)
+    literal_paths = [literal_path(unquote(file)) for file in paths]
+    return reader.csv(literal_paths, multiLine=multi_line, columnNameOfCorruptRecord=_MALFORMED, **CSV_DIALECT)
+
+
+def _checked(text: DataFrame, n_fields: int, cells: Mapping[str, Column], values: Mapping[str, Column]) -> DataFrame:
+    damage = {
+        "malformed_line": F.col(_MALFORMED).isNotNull(),
+        "bad_number": any_of(F.col(name).isNull() & (F.trim(cell) != "") for name, cell in cells.items()),
+        "missing_key": F.col(SEQ).isNull() | F.col(ZONE).isNull(),
+    }
+    dialect = {name: str(value) for name, value in CSV_DIALECT.items()}
+    line = F.coalesce(_MALFORMED, F.to_csv(F.struct(*[f"c{index}" for index in range(n_fields)]), dialect))
+    is_intact = F.col(DAMAGE).isNull()
+    trusted = [F.col(name) if name in (SEQ, ZONE) else F.when(is_intact, F.col(name)).alias(name) for name in values]
+    checked = text.withColumns(values).withColumn(DAMAGE, first_label(damage))
+    return checked.select(*trusted, DAMAGE, F.when(~is_intact, line).alias(RAW_TEXT))
+
 
-    feed = stack(read_layout(header, paths) for header, paths in layouts.items())
-    return feed.withColumns(
-        {name: F.coalesce(name, F.raise_error(f"A line in {path} has no valid {name}")) for name in (SEQ, ZONE)}
-    )
+def intact_lines(feed: DataFrame) -> DataFrame:
+    return feed.where(F.col(DAMAGE).isNull()).drop(DAMAGE, RAW_TEXT)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files under a path, grouped by the names in their first line. Empty files are left out."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    numbered = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS id")
+    """The files of Spark's own listing, grouped by the names in their first line. Empty files are left out."""
+    listed = sorted(spark.read.text(path).inputFiles())
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for file, line in sorted(numbered.groupBy("file").agg(F.min_by("value", "id")).collect()):
-        layouts.setdefault(tuple(next(csv.reader([line]))), []).append(file)
+    for file, line in zip(listed, first_lines(spark, list(map(unquote, listed))), strict=True):
+        if line is not None:
+            layouts.setdefault(tuple(next(csv.reader([line]))), []).append(file)
     return layouts
 
 
@@ -109,12 +138,14 @@ def _find_cell(header: tuple[str, ...], delivered_name: str, name: str) -> Colum
     return None
 
 
-def _in_file_order(text: DataFrame, columns: list[Column], file_numbers: DataFrame) -> DataFrame:
+def _in_file_order(text: DataFrame, file_numbers: DataFrame) -> DataFrame:
     """Give rows an ``ingest_seq`` that rises with the file's name, then with the position in the file.
 
     One task reads a file from start to end, and the low bits of Spark's row id count that task's rows.
     """
     position = F.monotonically_increasing_id() % (1 << _POSITION_BITS)
-    rows = text.select(*columns, F.col("_metadata.file_path").alias("_file"), position.alias("_position"))
-    numbered = attach(rows, file_numbers, ["_file"], "left")
+    rows = text.select("*", F.col("_metadata.file_path").alias("_file"), position.alias("_position"))
+    # The listing writes an address without a host as file:///x, and the scan as file:/x.
+    spelling = {"_file": F.regexp_replace("_file", "^([^/]*:)///", "$1/")}
+    numbered = attach(rows.withColumns(spelling), file_numbers.withColumns(spelling), ["_file"], "left")
     return numbered.withColumn(SEQ, F.shiftleft("_file_no", _POSITION_BITS) + F.col("_position"))
