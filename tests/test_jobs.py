@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import shutil
 from collections import Counter
+from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import assert_same_rows, read_rows, run_sql
+from tests.comparison import assert_same_rows, read_rows, rows_of, run_sql
+from tests.one_by_one import instant
 from wattloom import cli
-from wattloom.jobs import reads, stores
+from wattloom.jobs import changes, experiments, features, ingest, reads, stores, study
 from wattloom.plans.statements import statement
-from wattloom.schema import DIMENSION_TABLES, FACT_TABLES, FEEDS
+from wattloom.runtime import checkpoint_root
+from wattloom.schema import DIMENSION_TABLES, FACT_TABLES, FEEDS, LOAD
+from wattloom.sources import files
 from wattloom.sources.tables import read_table
 from wattloom.sources.versions import current_version, find_version
 
@@ -79,6 +85,101 @@ def test_all_reads_are_served_and_the_invalid_ones_set_aside(spark, awkward_fold
     assert reasons == {"bad_date", "bad_limit", "bad_skip"}
 
 
+@pytest.mark.parametrize(
+    ("store", "route", "answers"),
+    [("records", "range", "range_records"), ("documents", "list", "page_documents"), ("records", "latest", "lookup_records")],
+)
+def test_a_direct_read_gets_the_answer_of_the_same_logged_request(spark, awkward_folder, store, route, answers):
+    expected = rows_of(run_sql(statement(answers), awkward_folder))
+    sizes = Counter(row["request_id"] for row in expected)
+    logged = [row for row in read_rows(awkward_folder, "read_requests") if row["route"] == route]
+    request = max(logged, key=lambda row: sizes[row["request_id"]])
+    number, _ = request.pop("request_id"), request.pop("received_at")
+    assert request["store"] == store
+    own = [row for row in expected if row.pop("request_id") == number]
+    assert_same_rows(reads.read_zone(spark, awkward_folder, **request), own)
+
+
+def test_an_invalid_direct_read_is_an_error_and_a_reversed_range_is_empty(spark, awkward_folder):
+    with pytest.raises(ValueError, match="bad_limit"):
+        reads.read_zone(spark, awkward_folder, "records", "list", 1, page_limit=0)
+    assert reads.read_zone(spark, awkward_folder, "records", "range", 1, None, "2019-01-01", "2015-01-01").isEmpty()
+
+
+def test_a_load_checks_each_weather_row_once_and_leaves_no_scratch(spark, small_folder, tmp_path, monkeypatch):
+    checked, check_weather = spark.sparkContext.accumulator(0), stores.relational.check_weather
+
+    def counting(*tables):
+        rows = check_weather(*tables)
+        return rows.mapInArrow(lambda batches: (checked.add(len(batch)) or batch for batch in batches), rows.schema)
+
+    monkeypatch.setattr(stores.relational, "check_weather", counting)
+    scratch = files.names(spark, checkpoint_root(spark), "")
+    loaded = stores.load_relational_store(spark, small_folder, str(tmp_path)).where("table_name LIKE 'weather%'")
+    assert checked.value == sum(row.n_rows + row.n_rejected for row in loaded.collect()) > 0
+    assert files.names(spark, checkpoint_root(spark), "") == scratch
+
+
+def test_refused_zones_are_reported_with_their_record_counts(spark, awkward_folder, tmp_path):
+    features.trailing_history(spark, awkward_folder, str(tmp_path))
+    short = f"SELECT zone_id, n_records FROM ({statement('next_hour_features')}) WHERE status = 'short_history'"
+    assert len(expected := run_sql(short, awkward_folder)) > 0
+    assert_same_rows(read_table(spark, str(tmp_path), "refused_zones"), expected)
+
+
+def test_the_cells_still_missing_after_cleaning_are_counted(spark, awkward_folder, tmp_path):
+    frame = study.build_analysis_frame(spark, awkward_folder, str(tmp_path)).toArrow()
+    counted = {row.column_name: row.n_missing for row in read_table(spark, str(tmp_path), "missing_cells").collect()}
+    assert counted == {name: frame[name].null_count for name in frame.column_names} and counted[LOAD] > 0
+
+
+def test_the_saved_scaler_holds_the_statistics_of_the_training_rows(spark, awkward_folder, tmp_path):
+    features.standardize(spark, awkward_folder, str(tmp_path))
+    train = run_sql(statement("experiment_feature_frame"), awkward_folder).to_pandas().query("split_name == 'train'")
+    scaler = read_table(spark, str(tmp_path), "scaler").collect()
+    assert len(scaler) == 14
+    for name, mean, deviation in scaler:
+        assert (mean, deviation) == pytest.approx((train[name].mean(), train[name].std(ddof=0)))
+
+
+def test_an_upsert_sets_aside_unreadable_times_and_new_keys_without_a_load(spark, awkward_folder, tmp_path):
+    kept = {(row["zone_id"], row["ts"]) for row in rows_of(changes.upsert_feed(spark, awkward_folder, str(tmp_path)))}
+    sent = [(row["zone_id"], instant(row["time_iso"])) for row in read_rows(awkward_folder, "energy_feed")]
+    expected = {"bad_time": sum(not ts for _, ts in sent), "missing_load": len({key for key in sent if key[1]} - kept)}
+    assert dict(Counter(row.reason for row in read_table(spark, str(tmp_path), "quarantine").collect())) == expected
+
+
+def test_sorted_series_are_in_order_from_file_to_file(spark, awkward_folder, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ingest.sort_series(session, awkward_folder, str(tmp_path))
+    written = sorted(Path(current_version(spark, str(tmp_path))).glob("series.parquet/*.parquet"))
+    keys = [(row["zone_id"], row["ts"], row["ingest_seq"]) for file in written for row in pq.read_table(file).to_pylist()]
+    assert len(written) > 1 and keys == sorted(keys)
+
+
+def test_the_studys_histogram_and_curves_cover_the_analysis_frame(spark, awkward_folder, tmp_path):
+    study.study_demand(spark, awkward_folder, str(tmp_path))
+    zone = run_sql(statement("build_analysis_frame"), awkward_folder).to_pandas().query("zone_id == 2")
+
+    def written(name: str):
+        return read_table(spark, str(tmp_path), name).where("zone_id = 2").orderBy("bin_no").toArrow().to_pandas()
+
+    assert written("histogram").n_records.tolist() == np.histogram(zone[LOAD], 60)[0].tolist()
+    for name, mean, value in (("temperature_curve", "mean_load", LOAD), ("renewables_curve", "mean_price", "price_actual")):
+        curve = written(name)
+        assert len(curve) > 1 and curve.n_pairs.sum() == len(zone)
+        assert np.average(curve[mean], weights=curve.n_pairs) == pytest.approx(zone[value].mean())
+
+
+def test_one_model_is_run_and_published_with_its_tuning(spark, awkward_folder, tmp_path):
+    predictions = experiments.run_model(spark, awkward_folder, str(tmp_path), "ridge")
+    holdout = f"SELECT ingest_seq, {LOAD} AS actual FROM ({statement('experiment_feature_frame')}) WHERE split_name = 'test'"
+    assert_same_rows(predictions.where("NOT isnan(predicted)").select("ingest_seq", "actual"), run_sql(holdout, awkward_folder))
+    assert [trial.is_best for trial in read_table(spark, str(tmp_path), "tuning").collect()].count(True) == 1
+    assert read_table(spark, str(tmp_path), "model").count() == 13
+
+
 def test_the_command_line_runs_a_plan_and_keeps_its_result(spark, small_folder, tmp_path, capsys):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
