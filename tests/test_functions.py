@@ -111,3 +111,9 @@ def test_zero_actuals_are_left_out_of_the_percentage_error_only(spark):
     rows = small_frame(spark, pairs, "actual double, predicted double")
     scores = rows.agg(*aggregates.error_scores(F.col("actual"), F.col("predicted"))).first().asDict()
     assert scores == {"mae": 20.0, "rmse": 21.6, "mape_pct": 10.0, "r2": 0.93}
+
+
+def test_large_values_are_settled_before_rounding_like_small_ones(spark):
+    values = [1234.125000002, 12345678.125000002, -12345678.125000002, 12345678.12500002]
+    rounded = evaluate(spark, "double", values, lambda value: numbers.round_half_even(value, 2))
+    assert rounded == [1234.12, 12345678.12, -12345678.12, 12345678.13]

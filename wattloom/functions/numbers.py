@@ -16,7 +16,8 @@ from pyspark.sql.types import DecimalType
 ZERO_CELSIUS_IN_KELVIN = 273.15
 
 _SETTLED_PLACES = 8
-_TOO_LARGE_TO_SETTLE = 1e7
+# From here on a double cannot count in units of the eighth place, so the same rule is applied in slower decimals.
+_TOO_LARGE_TO_SCALE = 1e7
 
 
 def known(value: Column) -> Column:
@@ -40,7 +41,8 @@ def _settled_units(value: Column) -> Column:
 def round_half_even(value: Column, places: int) -> Column:
     """Round a double to at most eight places, ties going to the even digit."""
     rounded = F.rint(_settled_units(value) / 10.0 ** (_SETTLED_PLACES - places)) / 10.0**places
-    return F.when(F.abs(value) < _TOO_LARGE_TO_SETTLE, rounded + 0.0).otherwise(F.bround(value, places))
+    in_decimal = F.bround(F.round(value, _SETTLED_PLACES), places)
+    return F.when(F.abs(value) < _TOO_LARGE_TO_SCALE, rounded + 0.0).otherwise(in_decimal)
 
 
 def fits_decimal(value: Column, kind: DecimalType) -> Column:
