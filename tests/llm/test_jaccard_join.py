@@ -26,7 +26,8 @@ def drifting_copies() -> dict[int, str | None]:
         for _ in range(24):
             words = random.choice(members)
             place = random.choice([0, len(words), random.randrange(len(words) + 1)])
-            members.append(words[:place] + random.choice([[], ["new"], ["other"]]) + words[place + random.randrange(2) :])
+            inserted = random.choice([[], ["new"], ["other"]])
+            members.append(words[:place] + inserted + words[place + random.randrange(2) :])
         texts += map(" ".join, members)
     return with_odd_texts(random.sample(texts, len(texts)))
 

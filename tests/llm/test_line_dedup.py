@@ -24,7 +24,9 @@ def test_lines_go_by_their_share_of_their_own_sites_pages(session):
     pages += [(page_id, "tied", "one tenth" if page_id < 5 else str(page_id)) for page_id in range(50)]
 
     totals = Counter(host for _, host, _ in pages)
-    having = Counter((host, line) for _, host, text in pages for line in {x.strip(" ") for x in (text or "").split("\n")})
+    having = Counter()
+    for _, host, text in pages:
+        having.update({(host, line.strip(" ")) for line in (text or "").split("\n")})
 
     def cleaned(host: str | None, text: str | None) -> tuple:
         lines = [] if text is None else text.split("\n")
@@ -42,8 +44,9 @@ def test_lines_go_by_their_share_of_their_own_sites_pages(session):
 def test_hosts_and_visible_lines(spark):
     # Addresses and markup made up for the test.
     hosts = {"HTTP://me@WWW.A.example:80/x?y=//z": "www.a.example", "//[::1]/": "[::1]", "no url": None, None: None}
+    tangled = '<html><script>x="</p>"</script><P a="b">1 <b>&lt;</b> 2</p>\n<!-- <p> --><li>&amp;lt; <br>a < b'
     texts = {
-        '<html><script>x="</p>"</script><P a="b">1 <b>&lt;</b> 2</p>\n<!-- <p> --><li>&amp;lt; <br>a < b': "1 < 2\n&lt; \na < b",
+        tangled: "1 < 2\n&lt; \na < b",
         "<p>cut off<style>p {": "cut off",
         "<p>" * 20_000 + "<" * 20_000: "<" * 20_000,
         None: None,

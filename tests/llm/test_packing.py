@@ -82,7 +82,8 @@ def test_the_sequences_give_back_every_document(session):
     texts = with_odd_texts([prose(seed % 40, seed % 40) for seed in range(120)])
     packed = pack_pieces(token_pieces(untidy(session, texts), 64, id_bytes=2), 64)
     pieces, restored = packed.collect(), defaultdict(list)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u2") for row in assemble_sequences(packed, 64, 7, 2).collect()}
+    assembled = assemble_sequences(packed, 64, pad_id=7, id_bytes=2).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u2") for row in assembled}
     for piece in sorted(pieces):
         restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length].tolist()
     assert restored == ids_by_document(texts)

@@ -97,9 +97,8 @@ class LogBloomFilter(NamedTuple):
         def fill(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             marks, counts = np.zeros(0, np.uint32), np.zeros(0)
             for batch in batches:
-                once, oftener, more = (
-                    np.frombuffer(b"".join(batch[name].to_pylist()), np.uint32) for name in ("once", "oftener", "counts")
-                )
+                joined = (b"".join(batch[name].to_pylist()) for name in ("once", "oftener", "counts"))
+                once, oftener, more = (np.frombuffer(data, np.uint32) for data in joined)
                 marks, places = np.unique(np.concatenate([marks, once, oftener]), return_inverse=True)
                 counts = np.bincount(places, np.concatenate([counts, np.ones(len(once)), more]))
             bits = build_block(marks, counts, bits_per_entry).tobytes()
@@ -119,7 +118,8 @@ class LogBloomFilter(NamedTuple):
         sheets = []
         for first in range(0, self.n_blocks, _BLOCKS_PER_SHEET):
             numbers = range(first, min(first + _BLOCKS_PER_SHEET, self.n_blocks))
-            filled = dict(self.blocks.where(F.col("block").between(first, numbers[-1])).select("block", "bits").collect())
+            own = self.blocks.where(F.col("block").between(first, numbers[-1]))
+            filled = dict(own.select("block", "bits").collect())
             words = [np.frombuffer(filled.get(number, bytes(8)), np.uint64) for number in numbers]
             sheet = np.concatenate(words), bounds_of(np.array([len(block) for block in words]))
             sheets.append(self.blocks.sparkSession.sparkContext.broadcast(sheet))

@@ -61,8 +61,8 @@ def _vectors(features: Ragged, values: np.ndarray) -> pa.StructArray:
         pa.ListArray.from_arrays(offsets, features.values.astype(np.int32)),
         pa.ListArray.from_arrays(offsets, values),
     ]
-    vector = to_arrow_type(VectorUDT())
-    return pa.StructArray.from_arrays([part.cast(field.type) for part, field in zip(parts, vector)], fields=list(vector))
+    fields = list(to_arrow_type(VectorUDT()))
+    return pa.StructArray.from_arrays([part.cast(field.type) for part, field in zip(parts, fields)], fields=fields)
 
 
 def _fit_scorer(examples: DataFrame) -> tuple[np.ndarray, float]:

@@ -26,8 +26,8 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    best = messages.select(*_MESSAGE, content.alias("content")).dropna().groupBy(_MESSAGE).agg(F.max("content").alias("best"))
-    return best.select(*_MESSAGE, "best.*")
+    identified = messages.select(*_MESSAGE, content.alias("content")).dropna()
+    return identified.groupBy(_MESSAGE).agg(F.max("content").alias("best")).select(*_MESSAGE, "best.*")
 
 
 def _follow_paths(messages: DataFrame, store: Store) -> list[DataFrame]:
