@@ -87,7 +87,11 @@ def test_all_reads_are_served_and_the_invalid_ones_set_aside(spark, awkward_fold
 
 @pytest.mark.parametrize(
     ("store", "route", "answers"),
-    [("records", "range", "range_records"), ("documents", "list", "page_documents"), ("records", "latest", "lookup_records")],
+    [
+        ("records", "range", "range_records"),
+        ("documents", "list", "page_documents"),
+        ("records", "latest", "lookup_records"),
+    ],
 )
 def test_a_direct_read_gets_the_answer_of_the_same_logged_request(spark, awkward_folder, store, route, answers):
     expected = rows_of(run_sql(statement(answers), awkward_folder))
@@ -154,7 +158,8 @@ def test_sorted_series_are_in_order_from_file_to_file(spark, awkward_folder, tmp
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ingest.sort_series(session, awkward_folder, str(tmp_path))
     written = sorted(Path(current_version(spark, str(tmp_path))).glob("series.parquet/*.parquet"))
-    keys = [(row["zone_id"], row["ts"], row["ingest_seq"]) for file in written for row in pq.read_table(file).to_pylist()]
+    rows = [row for file in written for row in pq.read_table(file).to_pylist()]
+    keys = [(row["zone_id"], row["ts"], row["ingest_seq"]) for row in rows]
     assert len(written) > 1 and keys == sorted(keys)
 
 
@@ -166,16 +171,17 @@ def test_the_studys_histogram_and_curves_cover_the_analysis_frame(spark, awkward
         return read_table(spark, str(tmp_path), name).where("zone_id = 2").orderBy("bin_no").toArrow().to_pandas()
 
     assert written("histogram").n_records.tolist() == np.histogram(zone[LOAD], 60)[0].tolist()
-    for name, mean, value in (("temperature_curve", "mean_load", LOAD), ("renewables_curve", "mean_price", "price_actual")):
-        curve = written(name)
+    for name, mean, value in (("temperature", "mean_load", LOAD), ("renewables", "mean_price", "price_actual")):
+        curve = written(f"{name}_curve")
         assert len(curve) > 1 and curve.n_pairs.sum() == len(zone)
         assert np.average(curve[mean], weights=curve.n_pairs) == pytest.approx(zone[value].mean())
 
 
 def test_one_model_is_run_and_published_with_its_tuning(spark, awkward_folder, tmp_path):
     predictions = experiments.run_model(spark, awkward_folder, str(tmp_path), "ridge")
-    holdout = f"SELECT ingest_seq, {LOAD} AS actual FROM ({statement('experiment_feature_frame')}) WHERE split_name = 'test'"
-    assert_same_rows(predictions.where("NOT isnan(predicted)").select("ingest_seq", "actual"), run_sql(holdout, awkward_folder))
+    frame = statement("experiment_feature_frame")
+    holdout = run_sql(f"SELECT ingest_seq, {LOAD} AS actual FROM ({frame}) WHERE split_name = 'test'", awkward_folder)
+    assert_same_rows(predictions.where("NOT isnan(predicted)").select("ingest_seq", "actual"), holdout)
     assert [trial.is_best for trial in read_table(spark, str(tmp_path), "tuning").collect()].count(True) == 1
     assert read_table(spark, str(tmp_path), "model").count() == 13
 

@@ -246,7 +246,8 @@ def test_monitoring_scores_the_hours_that_could_have_been_forecast(spark, sample
 def test_the_reloaded_network_forecasts_from_each_zones_last_day(spark, sample_folder, awkward_folder, tmp_path):
     scores = forecasting.train_lstm(spark, sample_folder, str(tmp_path)).first()
     loaded = RecurrentForecaster.load(spark, str(tmp_path))
-    means, deviations = (np.array([figures[name] for name in loaded.signals]) for figures in vars(loaded.scaler).values())
+    means = np.array([loaded.scaler.means[name] for name in loaded.signals])
+    deviations = np.array([loaded.scaler.deviations[name] for name in loaded.signals])
     windows = features.sequence_windows(spark, sample_folder).where("split_name = 'test'")
     miss = loaded.trained.prediction(F.flatten("history")) - F.col("target_z")
     assert round(windows.agg(F.avg(F.abs(miss))).first()[0] * deviations[0], 1) == scores.mae

@@ -67,12 +67,14 @@ def test_a_day_of_a_stored_table_skips_other_years_and_row_groups(spark, small_f
 def test_a_range_read_filters_at_the_scan_and_numbers_no_document_body(spark, small_folder, tmp_path, capsys):
     stored = publish_tables({"hourly_records": read_table(spark, small_folder, "hourly_records")}, str(tmp_path))
     zone, year = stored["hourly_records"].select("zone_id", "year").dropna().first()
-    read_zone(spark, str(tmp_path), "documents", "range", zone, None, f"{year}-01-01", f"{year}-12-31").explain("formatted")
+    dates = {"start_date": f"{year}-01-01", "end_date": f"{year}-12-31"}
+    read_zone(spark, str(tmp_path), "documents", "range", zone, **dates).explain("formatted")
     steps = re.split(r"\n\n(?=\(\d+\) )", capsys.readouterr().out)[1:]
     scans, windows = ([step for step in steps if mark in step] for mark in ("hourly_records.parquet", ") Window"))
     assert len(scans) == 2 and len(windows) == 1
     for scan in scans:
         assert re.search(r"PartitionFilters: .*year#\d+ >= 20", scan)
         pushed = re.search("PushedFilters: .*", scan)[0]
-        assert all(part in pushed for part in (f"EqualTo(zone_id,{zone})", "GreaterThanOrEqual(ts", "LessThanOrEqual(ts"))
+        assert f"EqualTo(zone_id,{zone})" in pushed
+        assert "GreaterThanOrEqual(ts" in pushed and "LessThanOrEqual(ts" in pushed
     assert not re.search("weather|generation|demand", windows[0])

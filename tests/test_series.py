@@ -77,9 +77,10 @@ def test_the_hourly_grid_averages_and_then_fills(request, session, readings):
 
 
 def test_the_gap_that_a_mistyped_year_opens_is_filled_by_all_tasks(spark):
-    ends = spark.range(2).select(F.lit(1).alias("zone_id"), F.timestamp_seconds(F.col("id") * -1_440_000_000).alias("ts"))
-    grid = gaps.hourly_grid(ends.withColumn("x", F.unix_seconds("ts") / 3600), "x").rows
-    assert grid.agg(F.count("*"), F.max(F.abs(F.col("x") - F.unix_seconds("ts") / 3600)) < 1e-6).first() == (400_001, True)
+    ends = spark.range(2).selectExpr("1 AS zone_id", "timestamp_seconds(-400000 * 3600 * id) AS ts")
+    hour = F.unix_seconds("ts") / 3600
+    grid = gaps.hourly_grid(ends.withColumn("x", hour), "x").rows
+    assert grid.agg(F.count("*"), F.max(F.abs(F.col("x") - hour)) < 1e-6).first() == (400_001, True)
     assert largest_group(grid.select(F.spark_partition_id().alias("task")), ["task"]) <= 50_001
 
 

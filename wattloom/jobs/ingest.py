@@ -72,10 +72,11 @@ def import_deliveries(
             "energy_feed": store(read_energy_csv(spark, energy_source, None, zone_id, multi_line)),
             "weather_feed": store(read_weather_csv(spark, weather_source, zone_id, multi_line)),
         }
+        damaged = [set_aside(feed.withColumnRenamed(DAMAGE, REASON), name) for name, feed in feeds.items()]
         tables = {name: intact_lines(feed) for name, feed in feeds.items()} | {
             "cities": city_dimension(spark, cities),
             "generation_sources": source_dimension(spark),
-            "quarantine": stack(set_aside(feed.withColumnRenamed(DAMAGE, REASON), name) for name, feed in feeds.items()),
+            "quarantine": stack(damaged),
         }
         written = publish_tables(tables, output)
     sizes = {name: table.agg(F.count("*").alias("n_rows")) for name, table in written.items()}
