@@ -45,6 +45,8 @@ class _Join:
         postings = originals.select("*", F.posexplode("prefix").alias("position", "token")).select("token", *_POSTING)
         shared = store(postings.groupBy("token").count().where("count > 1").select("token"))
         self.postings = store(postings.join(shared.hint("merge"), "token", "left_semi"))
+        entry = F.struct("token", (F.col("size") - F.col("position")).alias("rest"))
+        self.shared_prefixes = store(self.postings.groupBy("doc_id").agg(F.collect_list(entry).alias("shared")))
 
     def membership(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and the ``original``: the least id with the same set."""
@@ -85,14 +87,27 @@ class _Join:
         return self._verified(met.where("a.group != b.group AND (NOT b.seeks OR a.doc_id < b.doc_id)"))
 
     def candidates(self, met: DataFrame) -> DataFrame:
-        """``low`` and ``high`` ids of the postings ``a`` and ``b`` that met often and early enough to be similar."""
+        """``low`` and ``high`` ids of the postings ``a`` and ``b`` whose prefixes share as many shingles as needed.
+
+        The first shingle that two similar sets share lies within their plain prefixes, so only a meeting there
+        makes a pair. The lengthened prefixes then count the further matches of those pairs, and add no others.
+        """
         part, whole = self.threshold.as_integer_ratio()
         overlap = F.expr(f"({part} * (a.size + b.size) + {part + whole - 1}) DIV {part + whole}")
-        needed = F.least("a.matches", "b.matches")
-        shortest_rest = F.expr("least(a.size - a.position, b.size - b.position)")
-        pair = F.least("a.doc_id", "b.doc_id").alias("low"), F.greatest("a.doc_id", "b.doc_id").alias("high")
-        in_reach = met.where((F.least("a.size", "b.size") >= overlap) & (shortest_rest > overlap - needed))
-        return in_reach.groupBy(*pair, needed.alias("needed")).count().where("count >= needed").select("low", "high")
+        pairs = met.where(F.expr("least(a.size - a.position, b.size - b.position)") >= overlap).select(
+            F.least("a.doc_id", "b.doc_id").alias("low"),
+            F.greatest("a.doc_id", "b.doc_id").alias("high"),
+            F.least("a.matches", "b.matches").alias("needed"),
+            overlap.alias("overlap"),
+        )
+        counted = self.store(pairs.groupBy(pairs.columns).count())
+        unsure = counted.where("count < needed")
+        for side in ("low", "high"):
+            in_reach = F.filter("shared", lambda entry: entry["rest"] > F.col("overlap") - F.col("needed"))["token"]
+            joined = unsure.join(self.shared_prefixes.toDF(side, "shared").hint("merge"), side)
+            unsure = joined.withColumn(f"{side}_prefix", in_reach).drop("shared")
+        confirmed = unsure.where(F.size(F.array_intersect("low_prefix", "high_prefix")) >= F.col("needed"))
+        return counted.where("count >= needed").select("low", "high").union(confirmed.select("low", "high"))
 
     def _verified(self, met: DataFrame) -> DataFrame:
         width, (part, whole) = self.width, self.threshold.as_integer_ratio()
