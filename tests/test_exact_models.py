@@ -148,7 +148,7 @@ def test_the_approximate_search_of_a_divided_tree_finds_nine_in_ten_neighbours(s
     with caplog.at_level(logging.INFO, neighbours.log.name):
         found = {row.ingest_seq: row for row in neighbours.pooled_knn_forecast(as_experiment(session, frame)).collect()}
     n_rows, n_visits, n_cells = next(record.args for record in caplog.records if record.name == neighbours.log.name)
-    assert n_cells >= 32 and n_visits <= neighbours.APPROXIMATE.other_cells * n_rows
+    assert n_cells >= 32 and n_visits <= 10 * n_rows
 
     train, test = holdout(frame)
     loads, hits = dict(zip(train.ingest_seq, train[LOAD])), 0

@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests import awkward
 from tests.comparison import assert_same_rows, read_rows, rows_of, run_sql
-from tests.one_by_one import instant
 from wattloom import cli
 from wattloom.jobs import changes, experiments, features, ingest, reads, stores, study
+from wattloom.operators.documents import with_generation_entries
 from wattloom.plans.statements import statement
 from wattloom.runtime import checkpoint_root
 from wattloom.schema import DIMENSION_TABLES, FACT_TABLES, FEEDS, LOAD
@@ -98,10 +99,11 @@ def test_a_direct_read_gets_the_answer_of_the_same_logged_request(spark, awkward
     sizes = Counter(row["request_id"] for row in expected)
     logged = [row for row in read_rows(awkward_folder, "read_requests") if row["route"] == route]
     request = max(logged, key=lambda row: sizes[row["request_id"]])
-    number, _ = request.pop("request_id"), request.pop("received_at")
+    number = request.pop("request_id")
     assert request["store"] == store
     own = [row for row in expected if row.pop("request_id") == number]
-    assert_same_rows(reads.read_zone(spark, awkward_folder, **request), own)
+    answer = reads.read_zone(spark, awkward_folder, **request)
+    assert_same_rows(with_generation_entries(answer) if store == "documents" else answer, own)
 
 
 def test_an_invalid_direct_read_is_an_error_and_a_reversed_range_is_empty(spark, awkward_folder):
@@ -146,11 +148,13 @@ def test_the_saved_scaler_holds_the_statistics_of_the_training_rows(spark, awkwa
         assert (mean, deviation) == pytest.approx((train[name].mean(), train[name].std(ddof=0)))
 
 
-def test_an_upsert_sets_aside_unreadable_times_and_new_keys_without_a_load(spark, awkward_folder, tmp_path):
-    kept = {(row["zone_id"], row["ts"]) for row in rows_of(changes.upsert_feed(spark, awkward_folder, str(tmp_path)))}
-    sent = [(row["zone_id"], instant(row["time_iso"])) for row in read_rows(awkward_folder, "energy_feed")]
-    expected = {"bad_time": sum(not ts for _, ts in sent), "missing_load": len({key for key in sent if key[1]} - kept)}
-    assert dict(Counter(row.reason for row in read_table(spark, str(tmp_path), "quarantine").collect())) == expected
+def test_an_upsert_sets_aside_unreadable_times_and_new_keys_without_a_load(spark, tmp_path):
+    sent = [(1, "2018-01-01", 5.0), (2, "soon", 5.0), (3, "2018-01-01", None)]
+    feed = [{"ingest_seq": zone, "zone_id": zone, "time_iso": time, LOAD: load} for zone, time, load in sent]
+    awkward.write_tables(tmp_path, {"energy_feed": feed, "energy_demand": []})
+    assert [row.zone_id for row in changes.upsert_feed(spark, str(tmp_path), f"{tmp_path}/out").collect()] == [1]
+    refused = read_table(spark, f"{tmp_path}/out", "quarantine").select("zone_id", "reason")
+    assert sorted(refused.collect()) == [(2, "bad_time"), (3, "missing_load")]
 
 
 def test_sorted_series_are_in_order_from_file_to_file(spark, awkward_folder, tmp_path):
