@@ -106,6 +106,11 @@ def cluster_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The memory of the application's own JVM, in which MLlib assembles its models."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 def ship_task_code() -> None:
     """Send this package's task functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(wattloom)
