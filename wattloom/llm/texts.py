@@ -6,6 +6,8 @@ identified by 64-bit hashes.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
@@ -173,6 +175,14 @@ def broadcast_counts(bounded: DataFrame) -> Broadcast:
     return bounded.sparkSession.sparkContext.broadcast((rows["key"].to_numpy(), rows["count"].to_numpy()))
 
 
+def _drain_counted(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.concatenate(held)
+    held.clear()
+    keys.sort()
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])).astype(np.uint32)
+    return keys[firsts], np.diff(firsts, append=np.uint32(len(keys)))
+
+
 def tallies(keys: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Sorted distinct keys with their counts, for a few million keys at a time: aggregation before a shuffle."""
     held, n_held = [], 0
@@ -180,10 +190,17 @@ def tallies(keys: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray
         held.append(more)
         n_held += len(more)
         if n_held >= _TALLY_KEYS:
-            yield np.unique(np.concatenate(held), return_counts=True)
-            held, n_held = [], 0
+            yield _drain_counted(held)
+            n_held = 0
     if n_held:
-        yield np.unique(np.concatenate(held), return_counts=True)
+        yield _drain_counted(held)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and each allocator would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def _slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -205,10 +222,14 @@ def map_texts(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(struct)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def results(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(_slices(batches, slice_bytes)):
             yield pa.record_batch([columns[name] for name in layout.names], layout)
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from results(batches)
+        _release_memory()
+
     return docs.mapInArrow(run, struct)
 
 
