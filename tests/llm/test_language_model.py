@@ -11,7 +11,7 @@ from tests.comparison import assert_same_rows, read_rows
 from tests.llm.corpora import prose, untidy, with_odd_texts, words_of
 from wattloom.llm import language_model
 from wattloom.llm.language_model import BloomLanguageModel
-from wattloom.llm.log_bloom import build_block, read_counts
+from wattloom.llm.log_bloom import COUNT_AT_LEVEL, build_block, read_levels
 from wattloom.llm.queries import language_model_scores
 
 START, END = " start", " end"
@@ -35,7 +35,7 @@ def test_the_filter_never_lowers_a_count_and_seldom_raises_one():
     marks = random.choice(1 << 32, 100_000, replace=False).astype(np.uint64)
     counts = np.append(random.zipf(2, 50_000), np.zeros(50_000, int))
     words = build_block(marks[:50_000], counts[:50_000], 12)
-    found = read_counts(words, np.array([0, len(words)]), np.zeros(len(marks), int), marks)
+    found = COUNT_AT_LEVEL[read_levels(words, np.array([0, len(words)]), np.zeros(len(marks), int), marks)]
     expected = np.array([quantised(count) for count in counts.tolist()])
     assert (found >= expected).all() and np.mean(found > expected) < 0.015
 
@@ -63,14 +63,14 @@ def test_with_a_roomy_filter_scores_are_those_of_exact_quantised_counts(spark, m
     model = BloomLanguageModel.fit(untidy(spark, trained), bits_per_entry=20_000)
     found = {row.doc_id: row.score for row in model.score(untidy(spark, asked)).collect()}
     expected = {doc_id: sum(math.log10(chance(gram)) for gram in trigrams_of(text)) for doc_id, text in asked.items()}
-    assert model.grams.n_blocks > 256 and found == pytest.approx(expected)
+    assert model.grams.n_bytes() > language_model.BROADCAST_BYTES and found == pytest.approx(expected)
 
 
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(unbroadcast, monkeypatch):
     monkeypatch.setattr(language_model, "KEYS_PER_BLOCK", 5)
     model = BloomLanguageModel.fit(untidy(unbroadcast, {seed: prose(seed % 2, 20) for seed in range(12)}))
     docs = untidy(unbroadcast, with_odd_texts([prose(seed, 30) for seed in range(20)]))
-    assert_same_rows(model.score(docs, max_broadcast_bytes=0), model.score(docs))
+    assert_same_rows(model.score(docs, max_passes=0), model.score(docs))
 
 
 def test_the_base_is_exact_and_the_model_beats_it_on_held_out_texts(spark, sample_folder):
@@ -89,5 +89,5 @@ def test_the_base_is_exact_and_the_model_beats_it_on_held_out_texts(spark, sampl
 def test_a_model_of_no_documents_scores_zero(spark):
     model, docs = BloomLanguageModel.fit(untidy(spark, {})), untidy(spark, dict.fromkeys(range(3), "two words"))
     assert model.score(untidy(spark, {})).collect() == []
-    for limit in (-1, 1000):
-        assert {row[1:] for row in model.score(docs, limit).collect()} == {(3, 0, 0.0, 0.0)}
+    for limit in (0, 1):
+        assert {row[1:] for row in model.score(docs, max_passes=limit).collect()} == {(3, 0, 0.0, 0.0)}

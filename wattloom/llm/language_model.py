@@ -7,32 +7,40 @@ they are few and every estimate rests on them. All longer n-grams go into the fi
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.corpus import documents
-from wattloom.llm.log_bloom import KEYS_PER_BLOCK, PARTIAL_COUNTS, LogBloomFilter, counts_in_sheets, partial_counts
+from wattloom.llm.log_bloom import (
+    COUNT_AT_LEVEL,
+    KEYS_PER_BLOCK,
+    PARTIAL_COUNTS,
+    LogBloomFilter,
+    levels_in_part,
+    partial_counts,
+)
 from wattloom.llm.texts import GOLDEN, CountTable, Ragged, broadcast_counts, lowered_words, map_texts, ngrams, tallies
+from wattloom.operators.rows import stack
 from wattloom.runtime import materialize
 
-MAX_BROADCAST_BYTES = 512 << 20
+BROADCAST_BYTES = 96 << 20
+MAX_PASSES = 8
 
 _END = GOLDEN
-_BYTES_PER_WORD = 48
+_BYTES_PER_WORD = 16
 # The most weight that a context gets against shorter ones, and the count at which it gets half of that.
 _MAX_WEIGHT = 0.6
 _HALF_WEIGHT_COUNT = 8
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-Counts = Callable[[np.ndarray], np.ndarray]
-
 
 def tokens_of(texts: pa.Array) -> Ragged:
     words = lowered_words(texts)
@@ -47,21 +55,18 @@ class Totals(NamedTuple):
     n_tokens: int
     n_distinct: int
 
-    def score(self, rows: pa.RecordBatch, token_counts: Counts, gram_counts: Counts) -> dict:
+    def score(self, tokens: Ragged, counts_by_order: Sequence[np.ndarray]) -> dict:
         """Interpolate each order's relative frequency with the order below, down to add-one token counts."""
-        tokens = tokens_of(rows["text"])
-        counts = token_counts(tokens.values).astype(float)
+        counts = counts_by_order[0].astype(float)
         chances = (counts + 1) / (self.n_tokens + self.n_distinct + 1)
         base = {"n_known": tokens.count_where(counts > 0), "base_score": tokens.total(np.log10(chances))}
-        for grams in ngrams(tokens, self.order)[1:]:
+        for found in counts_by_order[1:]:
             contexts = tokens.previous(counts, self.n_texts)
-            # An n-gram is no more frequent than its parts, which spares probes and removes most false positives.
-            counts = np.minimum(counts, contexts)
-            possible = np.flatnonzero(counts)
-            counts[possible] = np.minimum(counts[possible], gram_counts(grams[possible]))
+            # An n-gram is no more frequent than its parts, which removes most false positives.
+            counts = np.minimum(found, np.minimum(counts, contexts))
             weights = _MAX_WEIGHT / (contexts + _HALF_WEIGHT_COUNT)
             chances = weights * counts + (1 - weights * contexts) * chances
-        return base | {"doc_id": rows["doc_id"], "n_tokens": tokens.sizes, "score": tokens.total(np.log10(chances))}
+        return base | {"n_tokens": tokens.sizes, "score": tokens.total(np.log10(chances))}
 
 
 @dataclass(frozen=True)
@@ -98,24 +103,48 @@ class BloomLanguageModel:
         partials = map_texts(texts, count_grams, PARTIAL_COUNTS)
         return cls(totals, token_counts, LogBloomFilter.build(partials, n_blocks, bits_per_entry))
 
-    def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, max_passes: int = MAX_PASSES) -> DataFrame:
         """Per document, the log10 probability of its text as ``score``, and that by tokens alone as ``base_score``.
 
-        Also ``n_tokens``, and ``n_known`` of them that the model has seen. The model is broadcast if it is measured
-        to fit; otherwise the n-grams travel to the filter's blocks, with the same result. Odd rows: as in ``fit``.
+        Also ``n_tokens``, and ``n_known`` of them that the model has seen. Every worker holds its own copy of a
+        broadcast, so the filter goes out in parts of about ``broadcast_bytes`` at most, with a pass over the texts
+        for each. If that would take over ``max_passes``, or the token counts exceed one part, the n-grams travel
+        to the filter instead. The scores are the same either way. Odd rows: as in ``fit``.
         """
-        fits = self.grams.n_bytes() + _BYTES_PER_WORD * self.totals.n_distinct <= max_broadcast_bytes
-        return (self._score_in_place if fits else self._score_by_exchange)(documents(docs))
-
-    def _score_in_place(self, docs: DataFrame) -> DataFrame:
-        totals, token_counts = self.totals, broadcast_counts(self.token_counts)
-        gram_counts = partial(counts_in_sheets, self.grams.broadcast(), self.grams.n_blocks)
+        n_parts = self.grams.n_bytes() // broadcast_bytes + 1
+        if n_parts > max_passes or _BYTES_PER_WORD * self.totals.n_distinct > broadcast_bytes:
+            return self._score_by_exchange(documents(docs))
+        return self._score_by_broadcast(documents(docs), n_parts)
+
+    def _score_by_broadcast(self, docs: DataFrame, n_parts: int) -> DataFrame:
+        totals, n_blocks = self.totals, self.grams.n_blocks
+
+        def probed(part: Broadcast) -> DataFrame:
+            def probe(slices: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+                for rows in slices:
+                    tokens = tokens_of(rows["text"])
+                    levels = levels_in_part(part, n_blocks, np.column_stack(ngrams(tokens, totals.order)[1:]).ravel())
+                    by_text = Ragged(levels, tokens.bounds * (totals.order - 1))
+                    # Levels are mostly 0 or 1, which the fast codecs of shuffles and files make little use of.
+                    packed = [zlib.compress(by_text.of(text), 1) for text in range(len(rows))]
+                    yield {"doc_id": rows["doc_id"], "levels": packed}
+
+            return materialize(map_texts(docs, probe, "doc_id long, levels binary"), "ngram-levels")
 
         def score(slices: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             table = CountTable(*token_counts.value)
-            return (totals.score(rows, table, gram_counts) for rows in slices)
-
-        return map_texts(docs, score, _SCORES)
+            for rows in slices:
+                by_text = [
+                    sum(np.frombuffer(zlib.decompress(part), np.uint8) for part in parts)
+                    for parts in rows["found"].to_pylist()
+                ]
+                tokens, levels = tokens_of(rows["text"]), np.concatenate(by_text).reshape(-1, totals.order - 1).T
+                yield {"doc_id": rows["doc_id"]} | totals.score(tokens, [table(tokens.values), *COUNT_AT_LEVEL[levels]])
+
+        passes = stack(map(probed, self.grams.broadcast_parts(n_parts)))
+        found = passes.groupBy("doc_id").agg(F.collect_list("levels").alias("found"))
+        token_counts = broadcast_counts(self.token_counts)
+        return map_texts(docs.join(found, "doc_id"), score, _SCORES)
 
     def _score_by_exchange(self, docs: DataFrame) -> DataFrame:
         totals = self.totals
@@ -132,8 +161,8 @@ class BloomLanguageModel:
             for rows in slices:
                 keys, counts = (field.to_numpy() for field in rows["found"].flatten().flatten())
                 keys, firsts = np.unique(keys, return_index=True)
-                table = CountTable(keys, counts[firsts])
-                yield totals.score(rows, table, table)
+                table, tokens = CountTable(keys, counts[firsts]), tokens_of(rows["text"])
+                yield {"doc_id": rows["doc_id"]} | totals.score(tokens, list(map(table, ngrams(tokens, totals.order))))
 
         wanted = map_texts(docs, list_keys, "doc_id long, key long, n int")
         grams = self.grams.counts_of(wanted.where("n > 1").select("key").distinct())

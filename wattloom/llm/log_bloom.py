@@ -18,14 +18,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.texts import bounds_of, mix, positions_in, tallies
+from wattloom.llm.texts import Ragged, bounds_of, mix, positions_in, tallies
 from wattloom.runtime import materialize
 
 KEYS_PER_BLOCK = 1 << 17
 PARTIAL_COUNTS = "block long, once binary, oftener binary, counts binary"
+# What a level is read back as: the middle of the counts that have so many binary digits.
+COUNT_AT_LEVEL = np.array([0, *((2 ** (level - 1) + 2**level - 1) / 2 for level in range(1, 64))])
 
 _BITS_PER_PROBE = 5
-_BLOCKS_PER_SHEET = 256
 
 
 def _split(keys: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,18 +51,18 @@ def build_block(marks: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> n
     return words
 
 
-def read_counts(words: np.ndarray, bounds: np.ndarray, blocks: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """The middle of each key's quantisation step, or 0. Block ``i`` is ``words[bounds[i]:bounds[i + 1]]``."""
-    counts, asked = np.zeros(len(marks)), np.arange(len(marks))
+def read_levels(words: np.ndarray, bounds: np.ndarray, blocks: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """How many probes in a row find each key. Block ``i`` is ``words[bounds[i]:bounds[i + 1]]``."""
+    levels, asked = np.zeros(len(marks), np.uint8), np.arange(len(marks))
     firsts, n_words = bounds[blocks], np.diff(bounds).view(np.uint64)[blocks]
-    for level in range(1, 64):
+    for level in range(1, len(COUNT_AT_LEVEL)):
         places, bits = _probe(marks, np.uint64(level), n_words)
         found = np.flatnonzero(words[firsts + places] & bits == bits)
         if not len(found):
             break
         asked, marks, firsts, n_words = asked[found], marks[found], firsts[found], n_words[found]
-        counts[asked] = (2 ** (level - 1) + 2**level - 1) / 2
-    return counts
+        levels[asked] = level
+    return levels
 
 
 def partial_counts(keys: Iterable[np.ndarray], n_blocks: int) -> Iterator[dict]:
@@ -72,9 +73,8 @@ def partial_counts(keys: Iterable[np.ndarray], n_blocks: int) -> Iterator[dict]:
         present = blocks[np.diff(blocks, prepend=-1) != 0]
 
         def by_block(values: np.ndarray, chosen: np.ndarray) -> pa.Array:
-            offsets = values.itemsize * np.append(np.searchsorted(blocks[chosen], present), chosen.sum())
-            buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values[chosen])]
-            return pa.Array.from_buffers(pa.binary(), len(present), buffers)
+            bounds = np.append(np.searchsorted(blocks[chosen], present), chosen.sum())
+            return Ragged(values[chosen], bounds).to_bytes()
 
         yield {
             "block": present,
@@ -110,20 +110,23 @@ class LogBloomFilter(NamedTuple):
     def n_bytes(self) -> int:
         return self.blocks.agg(F.sum("n_bytes")).first()[0] or 0
 
-    def broadcast(self) -> list[Broadcast]:
-        """Send the filter to the workers in sheets of a few hundred blocks, so that only one is held here at a time.
-
-        The caller must have checked ``n_bytes``.
-        """
-        sheets = []
-        for first in range(0, self.n_blocks, _BLOCKS_PER_SHEET):
-            numbers = range(first, min(first + _BLOCKS_PER_SHEET, self.n_blocks))
-            own = self.blocks.where(F.col("block").between(first, numbers[-1]))
-            filled = dict(own.select("block", "bits").collect())
-            words = [np.frombuffer(filled.get(number, bytes(8)), np.uint64) for number in numbers]
-            sheet = np.concatenate(words), bounds_of(np.array([len(block) for block in words]))
-            sheets.append(self.blocks.sparkSession.sparkContext.broadcast(sheet))
-        return sheets
+    def broadcast_parts(self, n_parts: int) -> Iterator[Broadcast]:
+        """Send the filter to the workers in parts of equally many blocks. Each is destroyed before the next."""
+        for numbers in np.array_split(np.arange(self.n_blocks), min(n_parts, self.n_blocks)):
+            part = self.blocks.sparkSession.sparkContext.broadcast(self._fetch(int(numbers[0]), len(numbers)))
+            try:
+                yield part
+            finally:
+                part.destroy(blocking=True)
+
+    def _fetch(self, first: int, n_blocks: int) -> tuple[int, np.ndarray, np.ndarray]:
+        own, place = self.blocks.where(F.col("block").between(first, first + n_blocks - 1)), F.col("block") - first
+        sizes = dict(own.select(place, "n_bytes").collect())
+        bounds = bounds_of([sizes.get(block, 8) // 8 for block in range(n_blocks)])
+        words = np.zeros(bounds[-1], np.uint64)
+        for block, bits in own.select(place, "bits").toLocalIterator():
+            words[bounds[block] : bounds[block + 1]] = np.frombuffer(bits, np.uint64)
+        return first, words, bounds
 
     def counts_of(self, keys: DataFrame) -> DataFrame:
         """``key`` and ``count`` of those distinct ``keys`` that are found, by sending each to its block."""
@@ -132,7 +135,7 @@ class LogBloomFilter(NamedTuple):
         def probe(asked: pa.Table, block: pa.Table) -> pa.Table:
             words = np.frombuffer(b"".join(block["bits"].to_pylist()) or bytes(8), np.uint64)
             marks = _split(asked["key"].to_numpy().view(np.uint64), n_blocks)[1]
-            counts = read_counts(words, np.array([0, len(words)]), np.zeros(len(marks), int), marks)
+            counts = COUNT_AT_LEVEL[read_levels(words, np.array([0, len(words)]), np.zeros(len(marks), int), marks)]
             return pa.table({"key": asked["key"], "count": counts}).filter(counts > 0)
 
         block = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * n_blocks, 32)
@@ -140,12 +143,10 @@ class LogBloomFilter(NamedTuple):
         return met.applyInArrow(probe, "key long, count double")
 
 
-def counts_in_sheets(sheets: Sequence[Broadcast], n_blocks: int, keys: np.ndarray) -> np.ndarray:
-    """Inside a task, the counts of keys in a broadcast filter."""
-    blocks, marks = _split(keys, n_blocks)
-    sheet_of, block_in_sheet = np.divmod(blocks.astype(np.int32), _BLOCKS_PER_SHEET)
-    counts = np.zeros(len(keys))
-    for number, sheet in enumerate(sheets):
-        own = np.flatnonzero(sheet_of == number)
-        counts[own] = read_counts(*sheet.value, block_in_sheet[own], marks[own])
-    return counts
+def levels_in_part(part: Broadcast, n_blocks: int, keys: np.ndarray) -> np.ndarray:
+    """Inside a task, the levels of the keys that belong to a broadcast part of a filter, and 0 for the others."""
+    (first, words, bounds), (blocks, marks) = part.value, _split(keys, n_blocks)
+    places = blocks.view(np.int64) - first
+    own, levels = np.flatnonzero((places >= 0) & (places < len(bounds) - 1)), np.zeros(len(keys), np.uint8)
+    levels[own] = read_levels(words, bounds, places[own], marks[own])
+    return levels

@@ -13,7 +13,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -104,6 +103,10 @@ class Ragged(NamedTuple):
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values.view(np.int64))
 
+    def to_bytes(self) -> pa.LargeBinaryArray:
+        buffers = [None, pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
+
 
 def utf8(texts: pa.Array, after: bytes = b"\n", lower: bool = False) -> Ragged:
     """The bytes of each text followed by ``after``. Null counts as empty, and ``lower`` affects only A to Z."""
@@ -158,21 +161,25 @@ def shingles(words: Ragged, width: int) -> Ragged:
     return Ragged(ngrams(words, width)[-1], words.bounds).where(complete)
 
 
-class CountTable:
-    """Counts by hash; an absent hash counts zero."""
+class CountTable(NamedTuple):
+    """Counts by hash, in ascending order of the signed hashes. An absent hash counts zero."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self._keys = pd.Index(keys.view(np.int64))
-        self._counts = np.append(counts, 0)
+    keys: np.ndarray
+    counts: np.ndarray
 
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        return self._counts[self._keys.get_indexer(keys.view(np.int64))]
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(hashes), self.counts.dtype)
+        wanted, inverse = np.unique(hashes.view(np.int64), return_inverse=True)
+        places = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return (self.counts[places] * (self.keys[places] == wanted))[inverse]
 
 
 def broadcast_counts(bounded: DataFrame) -> Broadcast:
-    """The arguments of a ``CountTable``, from rows of ``key`` and ``count`` whose number the caller has bounded."""
-    rows = bounded.toArrow()
-    return bounded.sparkSession.sparkContext.broadcast((rows["key"].to_numpy(), rows["count"].to_numpy()))
+    """The fields of a ``CountTable``, from rows of ``key`` and ``count`` whose number the caller has bounded."""
+    keys, counts = (values.to_numpy() for values in bounded.select("key", "count").toArrow().columns)
+    order = np.argsort(keys)
+    return bounded.sparkSession.sparkContext.broadcast((keys[order], counts[order]))
 
 
 def _drain_counted(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

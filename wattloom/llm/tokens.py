@@ -55,9 +55,8 @@ def _is_before_word(data: np.ndarray) -> np.ndarray:
     return marks
 
 
-def _pieces(kind: pa.DataType, values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return Ragged(data, bounds).to_bytes().view(pa.large_string())
 
 
 class CachingEncoder:
@@ -79,7 +78,7 @@ class CachingEncoder:
         is_cut = _is_before_word(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = _pieces(pa.large_string(), data, cuts).dictionary_encode()
+        words = _strings(data, cuts).dictionary_encode()
         _, offsets, ids = self._ids_of(words.dictionary).take(words.indices).buffers()
         id_bounds = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, bounds)] // self._id_type.itemsize
         return Ragged(np.frombuffer(ids, self._id_type, id_bounds[-1]), id_bounds)
@@ -103,8 +102,8 @@ class CachingEncoder:
         data, bounds = utf8(new, after=b"")
         continues_run = _is_before_word(data)[bounds] & (np.diff(bounds, append=0) > 1)
         continues_run[::_WORDS_PER_RUN] = False
-        ids = self._ask(_pieces(pa.large_string(), data, bounds[~continues_run])).values
-        by_word = _pieces(pa.large_binary(), ids, np.searchsorted(bounds_of(self._token_sizes[ids]), bounds))
+        ids = self._ask(_strings(data, bounds[~continues_run])).values
+        by_word = Ragged(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), bounds)).to_bytes()
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, by_word])
         return self._ids.take(places)
 
@@ -137,7 +136,7 @@ def token_pieces(
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": totals,
-                "ids": _pieces(pa.large_binary(), ids, bounds_of(lengths)).cast(pa.binary()),
+                "ids": Ragged(ids, bounds_of(lengths)).to_bytes(),
             }
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
