@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, read_rows
 from tests.llm.corpora import prose, untidy, with_odd_texts, words_of
-from wattloom.llm import language_model
+from wattloom.llm import language_model, log_bloom
 from wattloom.llm.language_model import BloomLanguageModel
 from wattloom.llm.log_bloom import COUNT_AT_LEVEL, build_block, read_levels
 from wattloom.llm.queries import language_model_scores
@@ -68,6 +68,9 @@ def test_with_a_roomy_filter_scores_are_those_of_exact_quantised_counts(spark, m
 
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(unbroadcast, monkeypatch):
     monkeypatch.setattr(language_model, "KEYS_PER_BLOCK", 5)
+    monkeypatch.setattr(language_model, "_BUNDLE_BYTES", 2_000)
+    monkeypatch.setattr(log_bloom, "_KEYS_PER_LANE", 2_000)
+    monkeypatch.setattr(log_bloom, "_KEYS_AT_ONCE", 100)
     model = BloomLanguageModel.fit(untidy(unbroadcast, {seed: prose(seed % 2, 20) for seed in range(12)}))
     docs = untidy(unbroadcast, with_odd_texts([prose(seed, 30) for seed in range(20)]))
     assert_same_rows(model.score(docs, max_passes=0), model.score(docs))

@@ -23,19 +23,26 @@ from wattloom.llm.log_bloom import (
     COUNT_AT_LEVEL,
     KEYS_PER_BLOCK,
     PARTIAL_COUNTS,
+    REQUESTS,
     LogBloomFilter,
+    addresses_of,
     levels_in_part,
     partial_counts,
+    requests_for,
 )
 from wattloom.llm.texts import GOLDEN, CountTable, Ragged, broadcast_counts, lowered_words, map_texts, ngrams, tallies
 from wattloom.operators.rows import stack
-from wattloom.runtime import materialize
+from wattloom.operators.skew import by_group
+from wattloom.runtime import materialize, ship_task_code
 
 BROADCAST_BYTES = 96 << 20
 MAX_PASSES = 8
 
 _END = GOLDEN
 _BYTES_PER_WORD = 16
+_BUNDLE_BYTES = 8 << 20
+_BUNDLES_PER_TASK = 16
+_TEXT_BYTES_PER_TOKEN = 5
 # The most weight that a context gets against shorter ones, and the count at which it gets half of that.
 _MAX_WEIGHT = 0.6
 _HALF_WEIGHT_COUNT = 8
@@ -147,25 +154,44 @@ class BloomLanguageModel:
         return map_texts(docs.join(found, "doc_id"), score, _SCORES)
 
     def _score_by_exchange(self, docs: DataFrame) -> DataFrame:
-        totals = self.totals
+        """Bundles of a few megabytes of text ask once for each of their distinct tokens and n-grams.
 
-        def list_keys(slices: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            for rows in slices:
-                tokens = tokens_of(rows["text"])
-                for n, grams in enumerate(ngrams(tokens, totals.order), start=1):
-                    own = Ragged(grams, tokens.bounds).distinct()
-                    ids = np.repeat(rows["doc_id"].to_numpy(), own.sizes)
-                    yield {"doc_id": ids, "key": own.values.view(np.int64), "n": np.full(len(ids), n)}
+        Ids alone decide the bundles, and addresses are asked for in ascending order. So the answers need not
+        repeat them, and a task that is run again finds the same order.
+        """
+        totals, n_blocks = self.totals, self.grams.n_blocks
 
-        def score(slices: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            for rows in slices:
-                keys, counts = (field.to_numpy() for field in rows["found"].flatten().flatten())
-                keys, firsts = np.unique(keys, return_index=True)
-                table, tokens = CountTable(keys, counts[firsts]), tokens_of(rows["text"])
-                yield {"doc_id": rows["doc_id"]} | totals.score(tokens, list(map(table, ngrams(tokens, totals.order))))
-
-        wanted = map_texts(docs, list_keys, "doc_id long, key long, n int")
-        grams = self.grams.counts_of(wanted.where("n > 1").select("key").distinct())
-        known = materialize(grams, "found-ngrams").unionByName(self.token_counts)
-        found = wanted.join(known, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "count")).alias("found"))
-        return map_texts(docs.join(found, "doc_id", "left"), score, _SCORES)
+        def tokens_in(bundle: pa.Table) -> Ragged:
+            return tokens_of(bundle["text"].combine_chunks())
+
+        def addresses_in(tokens: Ragged) -> np.ndarray:
+            return addresses_of(np.concatenate(ngrams(tokens, totals.order)[1:]), n_blocks)
+
+        def ask_tokens(key: tuple[pa.Scalar, ...], bundle: pa.Table) -> pa.Table:
+            keys = pa.array(tokens_in(bundle).values.view(np.int64)).unique()
+            return pa.table({"bundle": np.full(len(keys), key[0].as_py()), "key": keys})
+
+        def ask_grams(key: tuple[pa.Scalar, ...], bundle: pa.Table) -> pa.Table:
+            addresses, _ = next(tallies([addresses_in(tokens_in(bundle))]))
+            return requests_for(key[0].as_py(), addresses)
+
+        def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+            known = answers.select(["key", "count"]).drop_null().sort_by("key")
+            shelves = answers.select(["shelf", "levels"]).drop_null().sort_by("shelf")
+            tokens, table = tokens_in(bundle), CountTable(known["key"].to_numpy(), known["count"].to_numpy())
+            _, places = np.unique(addresses_in(tokens), return_inverse=True)
+            levels = Ragged.from_bytes(shelves["levels"].to_pylist(), np.uint8).values[places]
+            counts = [table(tokens.values), *COUNT_AT_LEVEL[levels.reshape(totals.order - 1, -1)]]
+            return pa.table({"doc_id": bundle["doc_id"]} | totals.score(tokens, counts))
+
+        ship_task_code()
+        n_bytes = docs.agg(F.sum(F.nvl(F.octet_length("text"), F.lit(0)) + _TEXT_BYTES_PER_TOKEN)).first()[0] or 0
+        n_bundles = n_bytes // _BUNDLE_BYTES + 1
+        n_tasks = n_bundles // _BUNDLES_PER_TASK
+        dealt = docs.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), F.lit(n_bundles)))
+        bundles = by_group(dealt, ["bundle"], n_tasks)
+        counted = bundles.applyInArrow(ask_tokens, "bundle long, key long").join(self.token_counts, "key")
+        n_keys = n_bytes / _TEXT_BYTES_PER_TOKEN * (totals.order - 1)
+        probed = self.grams.answer(bundles.applyInArrow(ask_grams, REQUESTS), n_keys)
+        answers = by_group(counted.unionByName(probed, allowMissingColumns=True), ["bundle"], n_tasks)
+        return bundles.cogroup(answers).applyInArrow(score, _SCORES)

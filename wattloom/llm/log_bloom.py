@@ -4,12 +4,14 @@ A count is quantised to its number of binary digits, and the key is inserted onc
 Reading it back is a run of membership probes that ends at the first miss, so an error can only raise a count.
 
 Keys are dealt into blocks, each a filter of its own that one task builds to fit its contents. All bits of one
-probe lie in one machine word.
+probe lie in one machine word. A run of blocks is a shelf, the unit that requests go to where the filter is too
+large to go to the workers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,14 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.texts import Ragged, bounds_of, mix, positions_in, tallies
+from wattloom.operators.skew import by_group
 from wattloom.runtime import materialize
 
 KEYS_PER_BLOCK = 1 << 17
 PARTIAL_COUNTS = "block long, once binary, oftener binary, counts binary"
+REQUESTS = "bundle long, shelf long, places binary, marks binary"
 # What a level is read back as: the middle of the counts that have so many binary digits.
 COUNT_AT_LEVEL = np.array([0, *((2 ** (level - 1) + 2**level - 1) / 2 for level in range(1, 64))])
 
 _BITS_PER_PROBE = 5
+_BLOCKS_PER_SHELF = 32
+_KEYS_PER_LANE = 1 << 23
+_KEYS_AT_ONCE = 1 << 18
 
 
 def _split(keys: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,6 +41,12 @@ def _split(keys: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
     return ((keys >> 32) * np.uint64(n_blocks)) >> 32, keys & 0xFFFFFFFF
 
 
+def addresses_of(keys: np.ndarray, n_blocks: int) -> np.ndarray:
+    """All that the filter knows of each key, as one number that sorts by block."""
+    blocks, marks = _split(keys, n_blocks)
+    return blocks << 32 | marks
+
+
 def _probe(marks: np.ndarray, levels: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word of a block, and the bits in it, that tell whether a key reaches a level."""
     hashes = mix(marks | levels << 32)
@@ -67,8 +80,7 @@ def read_levels(words: np.ndarray, bounds: np.ndarray, blocks: np.ndarray, marks
 
 def partial_counts(keys: Iterable[np.ndarray], n_blocks: int) -> Iterator[dict]:
     """Count a task's keys into rows of ``PARTIAL_COUNTS``. Most keys occur once and take only their four bytes."""
-    addresses = (block << 32 | mark for block, mark in (_split(some, n_blocks) for some in keys))
-    for distinct, counts in tallies(addresses):
+    for distinct, counts in tallies(addresses_of(some, n_blocks) for some in keys):
         blocks, marks = (distinct >> 32).view(np.int64), distinct.astype(np.uint32)
         present = blocks[np.diff(blocks, prepend=-1) != 0]
 
@@ -84,6 +96,34 @@ def partial_counts(keys: Iterable[np.ndarray], n_blocks: int) -> Iterator[dict]:
         }
 
 
+def requests_for(bundle: int, addresses: np.ndarray) -> pa.Table:
+    """Rows of ``REQUESTS`` for ascending addresses: one row per shelf, and five bytes per address."""
+    shelves, places = np.divmod((addresses >> 32).view(np.int64), _BLOCKS_PER_SHELF)
+    firsts = np.flatnonzero(np.diff(shelves, prepend=-1))
+    bounds = np.append(firsts, len(addresses))
+    return pa.table(
+        {
+            "bundle": np.full(len(firsts), bundle),
+            "shelf": shelves[firsts],
+            "places": Ragged(places.astype(np.uint8), bounds).to_bytes().cast(pa.binary()),
+            "marks": Ragged(addresses.astype(np.uint32), bounds).to_bytes().cast(pa.binary()),
+        }
+    )
+
+
+def _answer_shelf(requests: pa.Table, shelf: pa.Table) -> pa.Table:
+    stored = dict(zip(shelf["block"].to_numpy() % _BLOCKS_PER_SHELF, shelf["bits"].to_pylist(), strict=True))
+    words, bounds = Ragged.from_bytes([stored.get(place, bytes(8)) for place in range(_BLOCKS_PER_SHELF)], np.uint64)
+    places = Ragged.from_bytes(requests["places"].to_pylist(), np.uint8)
+    marks = Ragged.from_bytes(requests["marks"].to_pylist(), np.uint32).values
+    levels = np.zeros(len(marks), np.uint8)
+    for first in range(0, len(marks), _KEYS_AT_ONCE):
+        some = slice(first, first + _KEYS_AT_ONCE)
+        levels[some] = read_levels(words, bounds, places.values[some], marks[some].astype(np.uint64))
+    by_request = Ragged(levels, places.bounds).to_bytes().cast(pa.binary())
+    return requests.select(["bundle", "shelf"]).append_column("levels", by_request)
+
+
 class LogBloomFilter(NamedTuple):
     """A stored table of ``block`` and ``bits``. A block without keys has no row."""
 
@@ -128,19 +168,20 @@ class LogBloomFilter(NamedTuple):
             words[bounds[block] : bounds[block + 1]] = np.frombuffer(bits, np.uint64)
         return first, words, bounds
 
-    def counts_of(self, keys: DataFrame) -> DataFrame:
-        """``key`` and ``count`` of those distinct ``keys`` that are found, by sending each to its block."""
-        n_blocks = self.n_blocks
-
-        def probe(asked: pa.Table, block: pa.Table) -> pa.Table:
-            words = np.frombuffer(b"".join(block["bits"].to_pylist()) or bytes(8), np.uint64)
-            marks = _split(asked["key"].to_numpy().view(np.uint64), n_blocks)[1]
-            counts = COUNT_AT_LEVEL[read_levels(words, np.array([0, len(words)]), np.zeros(len(marks), int), marks)]
-            return pa.table({"key": asked["key"], "count": counts}).filter(counts > 0)
-
-        block = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * n_blocks, 32)
-        met = keys.withColumn("block", block).groupBy("block").cogroup(self.blocks.groupBy("block"))
-        return met.applyInArrow(probe, "key long, count double")
+    def answer(self, requests: DataFrame, n_keys: float) -> DataFrame:
+        """Per row of ``REQUESTS``, its ``bundle`` and ``shelf`` and the ``levels`` of its addresses, a byte each.
+
+        The requests hold about ``n_keys`` addresses in all. Where that is too many for one task per shelf, the
+        bundles are dealt into lanes that each get a copy of the shelf.
+        """
+        n_shelves = math.ceil(self.n_blocks / _BLOCKS_PER_SHELF)
+        n_lanes = max(1, math.ceil(n_keys / (n_shelves * _KEYS_PER_LANE)))
+        dealt = requests.withColumn("lane", F.col("bundle") % n_lanes)
+        copied = self.blocks.selectExpr(
+            "block", "bits", f"block DIV {_BLOCKS_PER_SHELF} AS shelf", f"explode(sequence(0L, {n_lanes - 1}L)) AS lane"
+        )
+        asked, shelves = (by_group(side, ["shelf", "lane"], n_shelves * n_lanes // 8) for side in (dealt, copied))
+        return asked.cogroup(shelves).applyInArrow(_answer_shelf, "bundle long, shelf long, levels binary")
 
 
 def levels_in_part(part: Broadcast, n_blocks: int, keys: np.ndarray) -> np.ndarray:

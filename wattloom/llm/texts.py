@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import ctypes
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -59,6 +59,11 @@ class Ragged(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def from_bytes(cls, lists: Sequence[bytes], dtype: type[np.generic]) -> Ragged:
+        values = np.frombuffer(b"".join(lists), dtype)
+        return cls(values, bounds_of(list(map(len, lists))) // values.itemsize)
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
