@@ -17,7 +17,7 @@ from wattloom.llm.jaccard_join import near_duplicate_groups
 from wattloom.llm.line_dedup import drop_boilerplate
 from wattloom.llm.packing import pack_pieces
 from wattloom.llm.quality_classifier import QualityClassifier
-from wattloom.llm.queries import SEQUENCE_TOKENS
+from wattloom.llm.queries import BOILERPLATE_RULE, SEQUENCE_TOKENS
 from wattloom.llm.tokens import token_pieces
 from wattloom.runtime import intermediates, materialize
 from wattloom.sources.tables import read_table
@@ -36,8 +36,11 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats and recount ``n_chars``. Every document stays, even an emptied one."""
-    stripped = drop_boilerplate(documents(docs, *DOCUMENT_COLUMNS), "source")
+    """Remove the lines that a source repeats and recount ``n_chars``. Every document stays, even an emptied one.
+
+    A source's equal texts count once, or a large group of copies would be emptied before the next stage keeps one.
+    """
+    stripped = drop_boilerplate(documents(docs, *DOCUMENT_COLUMNS), "source", copies_once=True, **BOILERPLATE_RULE)
     return stripped.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 

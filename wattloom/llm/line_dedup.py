@@ -35,16 +35,20 @@ def _digest(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def find_boilerplate(pages: DataFrame, site: Column, max_ratio: float, min_pages: int) -> DataFrame:
+def find_boilerplate(pages: DataFrame, site: Column, max_ratio: float, min_pages: int, copies_once: bool) -> DataFrame:
     """``site`` and ``shelves``: the digests of its boilerplate lines, grouped by their remainder for quick search.
 
     Each of these lines is on more than ``max_ratio`` of the pages, so a site has fewer of them than its mean
     lines per page divided by that ratio, however many pages it has.
     """
     sited = pages.select(site.alias("site"), "text").where(F.col("site") != "")
+    digests = F.array_distinct(F.transform(F.split("text", "\n"), _digest))
     with intermediates(pages.sparkSession, "site-totals") as store:
+        if copies_once:
+            # Copies are found by their digests, so that no text is shuffled.
+            sited = store(sited.select("site", F.xxhash64("text").alias("whole"), digests.alias("digests")).distinct())
+            digests = F.col("digests")
         totals = store(sited.groupBy("site").agg(F.count("*").alias("site_pages")))
-        digests = F.array_distinct(F.transform(F.split("text", "\n"), _digest))
         common = (
             sited.select("site", F.explode(digests).alias("digest"))
             .where(F.col("digest") != _digest(F.lit("")))
@@ -63,19 +67,24 @@ def find_boilerplate(pages: DataFrame, site: Column, max_ratio: float, min_pages
         return materialize(by_site, "boilerplate")
 
 
-def drop_boilerplate(pages: DataFrame, site: str, max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(
+    pages: DataFrame, site: str, max_ratio: float = 0.1, min_pages: int = 5, copies_once: bool = False
+) -> DataFrame:
     """Remove from ``text`` every line that is on more than ``max_ratio`` of the pages of the same ``site``.
 
     A line must also be on ``min_pages`` pages, or a small site would lose everything. Lines end at a line feed
     and are compared without the spaces around them; a page counts once however often it has the line.
 
+    Every row is a page, repeated or not. With ``copies_once``, a site's equal texts count as one page, both for
+    their lines and for the site's total, so that being copied never makes a text boilerplate.
+
     Returns every row with all its columns, and ``n_lines`` and ``n_dropped_lines``, which replace columns of
-    those names. Every row is a page, repeated or not. Blank lines stay. A null text stays null and has no lines,
-    a page of boilerplate alone becomes empty, and a page with a null or empty site is left as it is.
+    those names. Blank lines stay. A null text stays null and has no lines, a page of boilerplate alone becomes
+    empty, and a page with a null or empty site is left as it is.
     """
     key, shelves, lines, kept = (unused_name(pages, name) for name in ("_site", "_shelves", "_lines", "_kept"))
     site_name = F.coalesce(F.col(site).cast("string"), F.lit(""))
-    boilerplate = find_boilerplate(pages, site_name, max_ratio, min_pages).toDF(key, shelves)
+    boilerplate = find_boilerplate(pages, site_name, max_ratio, min_pages, copies_once).toDF(key, shelves)
     n_bytes = F.aggregate(F.map_values(shelves), F.octet_length(key), lambda total, one: total + 32 + 8 * F.size(one))
 
     def is_content(line: Column) -> Column:

@@ -20,6 +20,9 @@ from wattloom.sources.tables import read_table, read_tables
 SEQUENCE_TOKENS = 1024
 N_SHARDS = 40
 
+# The ratio is low because a site rotates its menus, advertisements and footers.
+BOILERPLATE_RULE = {"max_ratio": 0.02, "min_pages": 3}
+
 
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that came before, with the spans that were removed."""
@@ -58,13 +61,10 @@ def packing_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of every web page without the lines that over 2% of its host's pages, and three at least, have.
-
-    The ratio is low because a site rotates its menus, advertisements and footers.
-    """
+    """The text of every web page without the lines that over 2% of its host's pages, and three at least, have."""
     pages = read_table(spark, folder, "pages")
     texts = pages.select("page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
-    return drop_boilerplate(texts, "host", max_ratio=0.02, min_pages=3)
+    return drop_boilerplate(texts, "host", **BOILERPLATE_RULE)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
