@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import windows, words_of
 from wattloom.llm.quality_rules import COUNTS
 from wattloom.llm.signals import Signals
-from wattloom.llm.texts import lowered_words, shingles
+from wattloom.llm.texts import lowered_words, map_texts, shingles
 
 PIECES = ["a", "A", "a a a ", "é", "É", "😀", "\x00", "longer-than-eight", "#", " ", "\n", "\r", "\x0b", "\x1c", "\xa0"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1, max_size=6)
@@ -46,3 +46,14 @@ def test_shingles_hash_alike_exactly_if_their_words_are_equal(texts, width):
         runs = windows(words, min(width, len(words))) if words else []
         pairs |= set(zip(runs, hashed.of(number).tolist(), strict=True))
     assert len(pairs) == len({run for run, _ in pairs}) == len({value for _, value in pairs})
+
+
+def test_a_task_holds_only_a_few_megabytes_of_its_partition_at_a_time(spark):
+    def sizes(slices):
+        for rows in slices:
+            yield {"n_rows": [len(rows)], "held_bytes": [rows.get_total_buffer_size()]}
+
+    docs = spark.newSession().range(2000, numPartitions=1).selectExpr("repeat('word ', 2000) AS text")
+    seen = map_texts(docs, sizes, "n_rows long, held_bytes long").collect()
+    assert sum(row.n_rows for row in seen) == 2000
+    assert max(row.held_bytes for row in seen) < 3 << 20

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattloom.runtime import ship_task_code
+from wattloom.runtime import configure, ship_task_code
 
 SLICE_BYTES = 1 << 20
 
@@ -208,7 +208,7 @@ def tallies(keys: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray
         yield _drain_counted(held)
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back to the system. Workers are reused, and each allocator would keep its own peak."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
@@ -231,6 +231,7 @@ def map_texts(
 ) -> DataFrame:
     """Run ``task`` on each partition. It gets slices of whole rows, sized by ``text``, and yields named columns."""
     ship_task_code()
+    configure(docs.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(struct)
 
@@ -240,7 +241,7 @@ def map_texts(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from results(batches)
-        _release_memory()
+        release_memory()
 
     return docs.mapInArrow(run, struct)
 

@@ -15,11 +15,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wattloom.llm.corpus import documents
-from wattloom.llm.texts import Ragged, bounds_of, map_texts, positions_in, utf8
+from wattloom.llm.texts import Ragged, bounds_of, map_texts, positions_in, release_memory, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 _MAX_CACHE_BYTES = 32 << 20
 _WORDS_PER_RUN = 256
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
@@ -126,6 +126,7 @@ def token_pieces(
         encoder = None
         for rows in slices:
             encoder = encoder or CachingEncoder(definition.value, id_type)
+            release_memory()
             encoded = encoder.encode(rows["text"])
             ids, doc_tokens = np.insert(encoded.values, encoded.bounds[1:], end_id), encoded.sizes + 1
             n_pieces = -(-doc_tokens // capacity)
