@@ -16,7 +16,7 @@ from tests.stopping import run_with_a_stop
 from tests.test_sources import answered_records
 from wattloom.jobs import experiments, forecasting
 from wattloom.models import boosting, forest, neural
-from wattloom.models.experiment import Experiment
+from wattloom.models.experiment import Experiment, fits_at_once, in_fixed_order
 from wattloom.models.forecaster import Forecaster, RecurrentForecaster
 from wattloom.models.networks import DenseNetwork
 from wattloom.models.training import Schedule, train_network
@@ -266,3 +266,9 @@ def test_the_reloaded_network_forecasts_from_each_zones_last_day(spark, sample_f
         expected.append(always | (made if status == "ok" else dict.fromkeys(made)))
     assert len({row["status"] for row in expected}) == 3
     assert_same_rows(forecasting.forecast_with_lstm(spark, awkward_folder, str(tmp_path)), expected, tolerance=1e-4)
+
+
+@pytest.mark.parametrize("n_rows", [1_000, 400_000, 700_000, 1_200_000])
+def test_fits_side_by_side_have_a_task_for_every_core(spark, n_rows):
+    n_tasks = in_fixed_order(spark.range(9).toDF("ingest_seq"), n_rows).rdd.getNumPartitions()
+    assert fits_at_once(spark, n_rows) * n_tasks >= spark.sparkContext.defaultParallelism
