@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from wattloom.operators.skew import BROADCAST_SETTING, MIN_BLOCK_SETTING
+from wattloom.operators.skew import BROADCAST_SETTING, MIN_BLOCK_SETTING, TASK_ROWS_SETTING
 from wattloom.runtime import CHECKPOINT_SETTING
 
 
@@ -41,6 +41,16 @@ def cramped(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def small_tasks(spark):
+    """A session with three shuffle partitions, in which a task should get about a hundred rows."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "100")
+    session.conf.set(MIN_BLOCK_SETTING, "20")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
