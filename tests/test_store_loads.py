@@ -56,3 +56,16 @@ def test_only_equal_ids_of_a_record_are_duplicates(spark, tmp_path):
     awkward.write_tables(tmp_path, tables)
     broken = audits.store_constraint_violations(spark, str(tmp_path)).where("n_violations > 0")
     assert dict(broken.drop("table_name").collect()) == {"duplicate_key": 4, "missing_value": 2, "not_in_cities": 11}
+
+
+def test_weather_is_nested_by_tasks_of_bounded_size(feeds, tmp_path, monkeypatch):
+    nest, largest = stores.documents.nest_weather, []
+
+    def measuring(weather):
+        largest.append(max(weather.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()))
+        return nest(weather)
+
+    monkeypatch.setattr(stores.documents, "nest_weather", measuring)
+    written = stores.write_document_store(feeds, str(tmp_path)).collect()
+    assert [len(document.weather) for document in written] == [len(CITIES)] * N_HOURS
+    assert largest[0] < 250
