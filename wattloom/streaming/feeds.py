@@ -15,7 +15,7 @@ from wattloom.streaming.deliveries import start
 from wattloom.streaming.tables import StreamTable, by_month, quarantine
 
 HOURLY_LOAD = StreamTable("hourly_load", by_month)
-WEATHER = StreamTable("weather", by_month)
+WEATHER = StreamTable("weather", by_month, (TS, ZONE))
 LOAD_WITH_WEATHER = StreamTable("load_with_weather", by_month)
 _READINGS = StreamTable("readings", by_month, (TS, ZONE))
 
