@@ -152,3 +152,11 @@ def test_few_rows_are_not_broadcast_if_they_hold_too_many_bytes(spark):
     short, long = (session.range(3).select(F.array_repeat("id", length).alias("ids")) for length in (2, 2000))
     assert skew.pin(short).inputFiles() == [] != skew.pin(long).inputFiles()
     assert sorted(skew.pin(long).collect()) == long.collect()
+
+
+@pytest.mark.parametrize("n_zones", [1, 600])
+def test_more_rows_are_numbered_by_more_tasks(small_tasks, n_zones):
+    rows = small_tasks.range(6000).withColumn("zone", F.col("id") % n_zones)
+    numbered = number_rows(Series.of(rows, ["zone"], ["id"])).rows.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(numbered) == 6000 and (numbered.row_no == numbered.id // n_zones + 1).all()
+    assert numbered.task.value_counts().max() < 500

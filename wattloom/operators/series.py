@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.text import all_of
 from wattloom.operators.rows import drop_null, top_per_group
-from wattloom.operators.skew import pin, sample_if_skewed
+from wattloom.operators.skew import estimate, pin, tasks_for
 from wattloom.runtime import cluster_width, materialize
 
 BLOCK = "_block"
@@ -30,13 +30,14 @@ class Series:
     """Rows that form one series per value of the non-null ``keys``, each in ascending ``order``.
 
     ``rows`` holds a block number besides the data. ``cut_filter`` is a condition on the keys that every
-    series with several blocks meets, or None if there is no such series.
+    series with several blocks meets, or None if there is no such series. ``n_rows`` is their rough number, if known.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cut_filter: Column | None = None
+    n_rows: float = 0
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], bulk: DataFrame | None = None) -> Series:
@@ -59,10 +60,14 @@ class Series:
     def block_keys(self) -> list[str]:
         return [*self.keys, BLOCK]
 
+    @property
+    def _n_tasks(self) -> int:
+        return tasks_for(self.rows.sparkSession, self.n_rows)
+
     @property
     def _task(self) -> str:
         """SQL for the task of a block. Consecutive blocks go to consecutive tasks, where hashed ones would collide."""
-        return f"int(pmod(bigint(hash({', '.join(self.keys)})) + {BLOCK}, {cluster_width(self.rows.sparkSession)}))"
+        return f"int(pmod(bigint(hash({', '.join(self.keys)})) + {BLOCK}, {self._n_tasks}))"
 
     @property
     def window_keys(self) -> list[str]:
@@ -75,7 +80,9 @@ class Series:
 
     def by_block(self, rows: DataFrame) -> DataFrame:
         """Shuffle for a window. Left to itself, Spark would merge blocks again that are few bytes but many rows."""
-        return rows.repartitionById(cluster_width(rows.sparkSession), F.expr(self._task)) if self.is_cut else rows
+        if self.is_cut:
+            return rows.repartitionById(self._n_tasks, F.expr(self._task))
+        return rows.repartition(self._n_tasks, *self.keys) if self._n_tasks > cluster_width(rows.sparkSession) else rows
 
     def with_rows(self, rows: DataFrame) -> Series:
         """The same blocks with other rows, which must keep the key, order and block columns."""
@@ -95,11 +102,12 @@ class Series:
 def _cut(df: DataFrame, keys: Sequence[str], order: Sequence[str], measured: DataFrame) -> Series:
     """Number the blocks, and give each row the position of the sampled row that ends the block before."""
     position = F.struct(*order)
-    sample = sample_if_skewed(measured.select(*keys, *order), keys)
+    n_rows, sample = estimate(measured.select(*keys, *order), keys)
     ends = None if sample is None else _block_ends(sample, keys, order)
     table = None if ends is None else ends.toArrow()
     if not table:
-        return Series.whole(df.withColumn(_PREVIOUS_END, F.when(F.lit(False), position)), keys, order)
+        whole = Series.whole(df.withColumn(_PREVIOUS_END, F.when(F.lit(False), position)), keys, order)
+        return replace(whole, n_rows=n_rows)
 
     ends = F.broadcast(df.sparkSession.createDataFrame(table, ends.schema))
     rows = df.join(ends, list(keys), "left").withColumn(BLOCK, F.lit(0))
@@ -110,7 +118,7 @@ def _cut(df: DataFrame, keys: Sequence[str], order: Sequence[str], measured: Dat
         rows = rows.withColumn(BLOCK, F.when(F.get("_ends", further - 1) < position, further).otherwise(block))
     rows = rows.select(*df.columns, BLOCK, F.get("_ends", block - 1).alias(_PREVIOUS_END))
     cut_filter = all_of(F.col(key).isin(table[key].unique().to_pylist()) for key in keys)
-    return Series(rows, tuple(keys), tuple(order), cut_filter)
+    return Series(rows, tuple(keys), tuple(order), cut_filter, n_rows)
 
 
 def _block_ends(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -155,7 +163,7 @@ def number_rows(series: Series, name: str = "row_no") -> Series:
 
 def _continue_count(series: Series, in_block: Column, block_total: str, name: str) -> Series:
     if not series.is_cut:
-        return series.with_rows(series.rows.withColumn(name, in_block))
+        return series.with_rows(series.by_block(series.rows).withColumn(name, in_block))
     rows = _across_blocks(series, [f"{block_total} AS _total"], ["sum(_total) {earlier} AS _offset"])
     return series.with_rows(rows.withColumn(name, in_block + F.coalesce("_offset", F.lit(0))).drop("_offset"))
 
