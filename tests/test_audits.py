@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
 from tests import awkward
 from tests.awkward import BUSY_TIME
 from tests.comparison import read_rows
+from wattloom.operators import profiling
 from wattloom.plans import audits
 
 
@@ -44,3 +47,13 @@ def test_every_kind_of_broken_rule_is_counted(spark, tmp_path):
         ("energy_generation", "not_in_energy_demand", 1),
         ("weather_observations", "not_in_cities", 1),
     }
+
+
+@pytest.mark.parametrize("n_copies", [2, 1000])
+def test_duplicates_are_counted_by_as_many_tasks_as_the_rows_need(small_tasks, capsys, n_copies):
+    alike = [0.0, -0.0, None, float("nan"), float("inf"), *[0.5] * n_copies]
+    rows = [(1, value) for value in alike] + [(2, float(value)) for value in range(3000)]
+    counts = profiling.duplicate_counts(small_tasks.createDataFrame(rows, "zone_id long, value double"), ["value"])
+    counts.explain()
+    assert max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out))) > 30
+    assert sorted(map(tuple, counts.collect())) == [(1, len(alike), len(alike) - 3), (2, 3000, 0)]

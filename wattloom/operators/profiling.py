@@ -12,7 +12,8 @@ from wattloom.functions.numbers import known, round_half_even
 from wattloom.functions.text import any_of
 from wattloom.operators.cleaning import energy_readings, weather_readings
 from wattloom.operators.quantiles import QUARTILES, box_stats, summarize, value_counts
-from wattloom.operators.rows import cast_by_type, drop_null, first_per_key, stack_labelled
+from wattloom.operators.rows import cast_by_type, drop_null, first_per_key, stack, stack_labelled
+from wattloom.operators.skew import estimate, pin, tasks_for
 from wattloom.runtime import cluster_width
 from wattloom.schema import CITY, PLAUSIBLE_WEATHER, SEQ, TS, ZONE
 
@@ -52,8 +53,19 @@ def null_profile(table: DataFrame) -> DataFrame:
 
 
 def duplicate_counts(table: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """Per zone, its rows and how many of them repeat another in the compared columns."""
-    distinct = _missing_as_null(table.select(ZONE, *compared)).groupBy(ZONE, *compared).count()
+    """Per zone, its rows and how many of them repeat another in the compared columns.
+
+    Most rows are unique, so merging before the shuffle would only hold each split in memory. They are dealt by a hash
+    into tasks of bounded size and compared there. Only floods of copies, which no hash divides, are merged first.
+    """
+    rows = _missing_as_null(table.select(ZONE, *compared)).withColumn("_hash", F.xxhash64(ZONE, *compared))
+    (n_rows, sample), floods = estimate(rows, ["_hash"]), []
+    if sample is not None:
+        heavy = sample.groupBy("_hash", "_samples_per_block").count().where("count >= _samples_per_block")
+        heavy = pin(heavy.select("_hash"))
+        rows, floods = rows.join(heavy, "_hash", "left_anti"), [rows.join(heavy, "_hash", "left_semi")]
+    dealt = rows.repartition(tasks_for(table.sparkSession, n_rows), "_hash")
+    distinct = stack(part.groupBy("_hash", ZONE, *compared).count() for part in (dealt, *floods))
     return distinct.groupBy(ZONE).agg(F.sum("count").alias("n_rows"), F.sum(F.col("count") - 1).alias("n_duplicates"))
 
 
