@@ -17,6 +17,7 @@ from tests.test_sources import answered_records
 from wattloom.jobs import experiments, forecasting
 from wattloom.models import boosting, forest, neural
 from wattloom.models.experiment import Experiment, fits_at_once, in_fixed_order
+from wattloom.models.folds import time_series_folds
 from wattloom.models.forecaster import Forecaster, RecurrentForecaster
 from wattloom.models.networks import DenseNetwork
 from wattloom.models.training import Schedule, train_network
@@ -272,3 +273,21 @@ def test_the_reloaded_network_forecasts_from_each_zones_last_day(spark, sample_f
 def test_fits_side_by_side_have_a_task_for_every_core(spark, n_rows):
     n_tasks = in_fixed_order(spark.range(9).toDF("ingest_seq"), n_rows).rdd.getNumPartitions()
     assert fits_at_once(spark, n_rows) * n_tasks >= spark.sparkContext.defaultParallelism
+
+
+def test_long_fits_start_first_and_small_folds_take_few_partitions(spark, monkeypatch):
+    examples = spark.range(0, 80, numPartitions=5).select(F.timestamp_seconds("id").alias("ts"))
+    grid, started = {"learning_rate": [0.1], "max_rounds": [3], "max_depth": [8, None]}, []
+
+    def record(rows, max_depth, **_) -> None:
+        started.append((max_depth, rows.count(), rows.rdd.getNumPartitions()))
+
+    monkeypatch.setattr(boosting, "_fit_while_improving", record)
+    monkeypatch.setattr("wattloom.models.experiment._PARTITION_ROWS", 25)
+    boosting.fit_folds(examples, time_series_folds(examples), grid, 1)
+    assert started == [(depth, *size) for depth in (None, 8) for size in [(60, 3), (40, 2), (20, 1)]]
+
+
+@pytest.mark.parametrize(("max_depth", "n_trees"), [(3, 10), (8, 10), (16, 1), (None, 1)])
+def test_tasks_carry_only_one_earlier_tree_when_trees_are_deep(spark, max_depth, n_trees):
+    assert boosting._learner(0.1, 300, max_depth).getCheckpointInterval() == n_trees
