@@ -9,7 +9,7 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import functions as F
 
-from wattloom.models import forest
+from wattloom.models import boosting, forest
 from wattloom.models.experiment import Experiment, split_memory_mb
 from wattloom.runtime import heap_bytes, task_heap_bytes
 from wattloom.schema import LOAD
@@ -59,3 +59,16 @@ def test_roomy_tasks_grow_the_same_forest_in_fewer_passes(spark, experiment, giv
     (cramped, many_jobs), (roomy, few_jobs) = grow(128), grow(2048)
     assert roomy == cramped and len(roomy) == 100
     assert few_jobs < many_jobs
+
+
+def test_roomy_tasks_boost_the_same_trees_with_more_histograms_at_once(experiment, give_tasks):
+    def boost(task_mb: int) -> tuple[list, list[int]]:
+        give_tasks(task_mb)
+        grid = {"learning_rate": [0.1], "max_rounds": [2], "max_depth": [3]}
+        [on_fold] = boosting.fit_folds(boosting.as_examples(experiment)[1], experiment.folds[:1], grid, 1).values()
+        fits = on_fold, boosting.tune_boosting(experiment, grid)[1].stages[1]
+        return [fit.toDebugString.splitlines()[1:] for fit in fits], [fit.getMaxMemoryInMB() for fit in fits]
+
+    (cramped, little_memory), (roomy, much_memory) = boost(128), boost(2048)
+    assert roomy == cramped
+    assert (little_memory, much_memory) == ([64, 64], [256, 256])
